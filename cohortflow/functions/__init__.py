@@ -4,7 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they run inside the
 JVM and take part in whole-stage code generation.
 """
 
-from cohortflow.functions.expressions import (  # noqa: F401
+from cohortflow.functions.expressions import (
     compact_date,
     gap_label,
     half_even_share,
@@ -14,3 +14,6 @@ from cohortflow.functions.expressions import (  # noqa: F401
     shift_date,
     split_node_key,
 )
+
+__all__ = ["compact_date", "gap_label", "half_even_share", "node_key", "node_label", "scale_units",
+           "shift_date", "split_node_key"]

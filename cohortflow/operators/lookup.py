@@ -1,8 +1,10 @@
 """Joins against small lookup tables (rules, catalogs) with a checked size.
 
-A lookup side is broadcast only after counting it; above the bound the join
-falls back to a shuffle join, which adaptive execution may still turn into a
-broadcast at run time if it proves small.
+A lookup side is broadcast only when its size is shown to be small: first by
+Catalyst's size estimate, which for a file scan is the byte size of the
+files, and if that estimate is large, by counting its rows. Above both
+bounds the join falls back to a shuffle join, which adaptive execution may
+still turn into a broadcast once it has measured the real shuffle output.
 """
 
 from __future__ import annotations
@@ -10,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is broadcast without further checks.
+# Largest lookup table broadcast on Catalyst's size estimate alone.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# Largest lookup table, in rows, broadcast after counting it.
 MAX_BROADCAST_ROWS = 100_000
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it holds at most ``max_rows`` rows."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file bytes for a plain scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                    max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``small`` with a broadcast hint if it is shown to be small."""
+    if estimated_bytes(small) <= max_bytes:
+        return F.broadcast(small)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

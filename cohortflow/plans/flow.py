@@ -17,6 +17,7 @@ from cohortflow.functions.expressions import node_key, scale_units, split_node_k
 from cohortflow.operators import nodes as N
 from cohortflow.operators import transitions as T
 from cohortflow.operators.recode import recode_columns
+from cohortflow.session import reuse
 from cohortflow.sources.catalog import save_table
 from cohortflow.sources.tables import PATH_STAGE_COLUMNS as STAGES
 from cohortflow.sources.tables import PATH_STAGE_NAMES as STAGE_NAMES
@@ -29,10 +30,18 @@ LINK_COLUMNS = ["stage_idx", "source_state", "target_state", "value", "source_to
 NODE_COLUMNS = ["node_id", "stage_idx", "stage", "state", "value", "stage_total", "pct", "label"]
 
 
-def recoded_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June-cohort path rows with every stage value recoded."""
+def recoded_cohort(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """June-cohort paths with every stage value recoded, and their summed ``cnt``.
+
+    Extract rows are first summed per distinct raw path (and ``by`` columns):
+    every job reading this only sums ``cnt`` afterwards, so this is exact,
+    and the renames then touch one row per distinct path instead of one per
+    exported row. The number of distinct paths is bounded by the state
+    vocabulary, not by the number of customers or extracts.
+    """
     rules = read_table(spark, data_dir, "recode_rules")
-    return recode_columns(cohort_extracts(spark, data_dir), STAGES, rules)
+    paths = cohort_extracts(spark, data_dir).groupBy(*by, *STAGES).agg(F.sum("cnt").alias("cnt"))
+    return recode_columns(paths, STAGES, rules)
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +49,13 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort links with totals and shares, before node ids and hiding."""
+    """Cohort links with totals and shares, before node ids and hiding.
+
+    The link table is small (bounded by the state vocabulary) and feeds both
+    the node table and the final links, so it is computed once.
+    """
     links = T.link_values(recoded_cohort(spark, data_dir), STAGES, "cnt", "sum")
-    return T.with_link_shares(links)
+    return reuse(T.with_link_shares(links))
 
 
 def graph_nodes(spark: SparkSession, data_dir: str, links: DataFrame | None = None) -> DataFrame:
@@ -51,19 +64,29 @@ def graph_nodes(spark: SparkSession, data_dir: str, links: DataFrame | None = No
                         _catalog(spark, data_dir), STAGE_NAMES)
 
 
-def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links between adjacent stages with totals, shares, rates and node ids;
-    links named by the hidden-link rules are left out afterwards."""
+def flow_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The (links, nodes) of the cohort flow graph, built from one link table.
+
+    Links carry totals, shares, rates and node ids; links named by the
+    hidden-link rules are left out after shares are computed, while nodes
+    keep every (stage, state).
+    """
     links = graph_links(spark, data_dir)
     nodes = graph_nodes(spark, data_dir, links)
     out = N.with_node_ids(links, nodes)
     out = T.hide_links(out, read_table(spark, data_dir, "hidden_links"))
-    return out.select(*LINK_COLUMNS)
+    return out.select(*LINK_COLUMNS), nodes.select(*NODE_COLUMNS)
+
+
+def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between adjacent stages with totals, shares, rates and node ids;
+    links named by the hidden-link rules are left out afterwards."""
+    return flow_graph(spark, data_dir)[0]
 
 
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (stage, state) node with value, stage share, id and label."""
-    return graph_nodes(spark, data_dir).select(*NODE_COLUMNS)
+    return flow_graph(spark, data_dir)[1]
 
 
 def rank_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +202,7 @@ def path_prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_links_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort links and transition rates computed separately per region."""
-    links = T.link_values(recoded_cohort(spark, data_dir), STAGES, "cnt", "sum", by=["region"])
+    links = T.link_values(recoded_cohort(spark, data_dir, by=("region",)), STAGES, "cnt", "sum", by=["region"])
     return T.with_link_rate(links, by=["region"]).select(
         "region", "stage_idx", "source_state", "target_state", "value", "link_pct")
 
@@ -193,7 +216,6 @@ def flow_graph_export(spark: SparkSession, data_dir: str,
     Both tables are replaced on every run. Returns a scan of the node table.
     """
     stamp = F.lit(refreshed_at).cast("timestamp_ntz").alias("refreshed_at")
-    links = flow_links(spark, data_dir)
-    nodes = flow_nodes(spark, data_dir)
+    links, nodes = flow_graph(spark, data_dir)
     save_table(links.select("*", stamp), links_table)
     return save_table(nodes.select("*", stamp), nodes_table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,6 +46,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
@@ -52,3 +57,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once for several consumers.
+
+    With a shared checkpoint folder the result is checkpointed (and its
+    lineage cut); otherwise it is persisted, keeping its lineage so that a
+    lost block is recomputed.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
