@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.features import CATEGORICAL, NUMERIC, customer_months, with_features
 from cohortflow.operators.markov import MAIN_STATES
 from cohortflow.plans.monthly import MONTHS, month_wide
-from cohortflow.session import cut_lineage
+from cohortflow.session import reuse
 from cohortflow.sources.tables import read_table
 
 OCTOBER = 9  # month index of 2024-10-01
@@ -48,7 +48,7 @@ def next_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the last training month; otherwise the unchanged segment is predicted
     with the observed rate of staying in it.
     """
-    ex = cut_lineage(_examples(spark, data_dir).where(F.col("state").isin(MAIN_STATES)))
+    ex = reuse(_examples(spark, data_dir).where(F.col("state").isin(MAIN_STATES)))
     labelled = ex.where((F.col("m") < OCTOBER) & F.col("next_state").isin(MAIN_STATES))
     label = StringIndexer(inputCol="next_state", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(family="multinomial", regParam=0.001, maxIter=100)
@@ -90,7 +90,7 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on customer-months January to September, labelled by absence the
     month after.
     """
-    ex = cut_lineage(_examples(spark, data_dir))
+    ex = reuse(_examples(spark, data_dir))
     train = ex.where(F.col("m") < OCTOBER).withColumn("label", F.col("next_state").isNull().cast("double"))
     lr = LogisticRegression(family="binomial", regParam=0.001, maxIter=100)
     model = Pipeline(stages=[*_feature_stages(), lr]).fit(train)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -80,7 +80,8 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
     return save_table(result, table)
 
 
-_SESSION_SCHEMA = "entity_id BIGINT, session_start TIMESTAMP_NTZ, last_event TIMESTAMP_NTZ, events BIGINT"
+_SESSION_SCHEMA = ("entity_id BIGINT, session_start TIMESTAMP_NTZ, last_event TIMESTAMP_NTZ, events BIGINT, "
+                   "replaced BOOLEAN")
 _SESSION_STATE = "starts ARRAY<TIMESTAMP_NTZ>, lasts ARRAY<TIMESTAMP_NTZ>, counts ARRAY<BIGINT>"
 _GAP = pd.Timedelta(minutes=30)
 
@@ -99,7 +100,11 @@ def merge_sessions(spans: list[tuple], gap: pd.Timedelta = _GAP) -> list[tuple]:
 
 def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a customer's new events into its open sessions; log changed ones."""
+    """Fold a customer's new events into its open sessions.
+
+    Logs every session created or changed, and marks each earlier session
+    that grew or merged into another as replaced.
+    """
     if state.hasTimedOut:
         state.remove()
         return
@@ -112,6 +117,8 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
         spans += [(pd.Timestamp(t), pd.Timestamp(t), 1) for t in pdf["event_ts"]]
     merged = merge_sessions(spans)
     changed = [s for s in merged if s not in before]
+    live = {(s[0], s[1]) for s in merged}
+    replaced = [s for s in before if (s[0], s[1]) not in live]
     watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
     # A session whose last event is a gap older than the watermark can no
     # longer grow; it has been logged already and leaves the state.
@@ -122,11 +129,13 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
         state.setTimeoutTimestamp(int((last + _GAP).timestamp() * 1000) + _LATENESS_MS)
     else:
         state.remove()
-    if changed:
-        yield pd.DataFrame({"entity_id": [key[0]] * len(changed),
-                            "session_start": [s[0] for s in changed],
-                            "last_event": [s[1] for s in changed],
-                            "events": [s[2] for s in changed]})
+    out = [(s, False) for s in changed] + [(s, True) for s in replaced]
+    if out:
+        yield pd.DataFrame({"entity_id": [key[0]] * len(out),
+                            "session_start": [s[0] for s, _ in out],
+                            "last_event": [s[1] for s, _ in out],
+                            "events": [s[2] for s, _ in out],
+                            "replaced": [r for _, r in out]})
 
 
 _LATENESS_MS = 30 * 24 * 3600 * 1000
@@ -138,9 +147,10 @@ def sessions(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str
 
     A custom stateful operator keeps each customer's recent sessions, merges
     new (possibly late) events into them and logs every session it creates
-    or changes. A logged session that later grew or merged is contained in
-    its successor, so the result keeps, per customer, each logged session not
-    covered by an earlier-starting one.
+    or changes, plus a "replaced" mark for a session that grew or merged
+    into another. The result keeps each logged (customer, start, last event)
+    never marked replaced, with its latest event count: a plain keyed
+    aggregation, so a very active customer is spread over many keys.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch))
     updates = (events.select("entity_id", "event_ts", "__et").groupBy("entity_id")
@@ -150,10 +160,7 @@ def sessions(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
     log = read_log(spark, log_dir, _SESSION_SCHEMA)
-    latest = log.groupBy("entity_id", "session_start", "last_event").agg(F.max("events").alias("events"))
-    w = (Window.partitionBy("entity_id").orderBy(F.col("session_start"), F.col("last_event").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    result = (latest.withColumn("__covered", F.max("last_event").over(w))
-              .where(F.col("__covered").isNull() | (F.col("last_event") > F.col("__covered")))
-              .drop("__covered"))
+    result = (log.groupBy("entity_id", "session_start", "last_event")
+              .agg(F.max("events").alias("events"), F.max(F.col("replaced").cast("int")).alias("__replaced"))
+              .where(F.col("__replaced") == 0).drop("__replaced"))
     return save_table(result, table)

@@ -90,8 +90,9 @@ def _update_states(key: tuple, batches: Iterator[pd.DataFrame],
     old = list(state.get[0]) if state.exists else [None] * len(MONTHS)
     new = list(old)
     for pdf in batches:
-        for idx, seg in zip(pdf["month_idx"], pdf["segment"]):
-            i = int(idx)
+        # The greatest segment per month of this chunk (code-point order).
+        for i, seg in pdf.groupby("month_idx")["segment"].max().items():
+            i = int(i)
             if new[i] is None or seg > new[i]:
                 new[i] = seg
     state.update((new,))
