@@ -17,16 +17,12 @@ from cohortflow.functions.expressions import node_key, scale_units, split_node_k
 from cohortflow.operators import nodes as N
 from cohortflow.operators import transitions as T
 from cohortflow.operators.recode import recode_columns
-from cohortflow.session import reuse
+from cohortflow.operators.graph import build_flow_graph
 from cohortflow.sources.catalog import save_table
 from cohortflow.sources.tables import PATH_STAGE_COLUMNS as STAGES
 from cohortflow.sources.tables import PATH_STAGE_NAMES as STAGE_NAMES
 from cohortflow.sources.tables import cohort_extracts, read_table
 
-# Timestamp stamped on a published graph when the caller gives none.
-LINK_COLUMNS = ["stage_idx", "source_state", "target_state", "value", "source_total",
-                "target_total", "pair_total", "source_pct", "target_pct", "link_pct",
-                "source_id", "target_id"]
 NODE_COLUMNS = ["node_id", "stage_idx", "stage", "state", "value", "stage_total", "pct", "label"]
 
 
@@ -48,34 +44,16 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_catalog")
 
 
-def graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort links with totals and shares, before node ids and hiding.
-
-    The link table is small (bounded by the state vocabulary) and feeds both
-    the node table and the final links, so it is computed once.
-    """
-    links = T.link_values(recoded_cohort(spark, data_dir), STAGES, "cnt", "sum")
-    return reuse(T.with_link_shares(links))
-
-
-def graph_nodes(spark: SparkSession, data_dir: str, links: DataFrame | None = None) -> DataFrame:
-    links = graph_links(spark, data_dir) if links is None else links
-    return N.flow_nodes(links.select("stage_idx", "source_state", "target_state", "value"),
-                        _catalog(spark, data_dir), STAGE_NAMES)
-
-
 def flow_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The (links, nodes) of the cohort flow graph, built from one link table.
+    """The (links, nodes) of the June-cohort flow graph.
 
-    Links carry totals, shares, rates and node ids; links named by the
-    hidden-link rules are left out after shares are computed, while nodes
-    keep every (stage, state).
+    Stages are the six monthly columns, the measure is the customer count,
+    display order comes from the segment catalog, and the hidden-link rules
+    are applied after shares are computed (nodes keep every state).
     """
-    links = graph_links(spark, data_dir)
-    nodes = graph_nodes(spark, data_dir, links)
-    out = N.with_node_ids(links, nodes)
-    out = T.hide_links(out, read_table(spark, data_dir, "hidden_links"))
-    return out.select(*LINK_COLUMNS), nodes.select(*NODE_COLUMNS)
+    return build_flow_graph(
+        recoded_cohort(spark, data_dir), dict(zip(STAGES, STAGE_NAMES)), "cnt", "sum",
+        state_order=_catalog(spark, data_dir), hidden_links=read_table(spark, data_dir, "hidden_links"))
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +64,11 @@ def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (stage, state) node with value, stage share, id and label."""
+    return flow_graph(spark, data_dir)[1].select(*NODE_COLUMNS)
+
+
+def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes with their catalog priority and in-stage rank."""
     return flow_graph(spark, data_dir)[1]
 
 
@@ -218,4 +201,4 @@ def flow_graph_export(spark: SparkSession, data_dir: str,
     stamp = F.lit(refreshed_at).cast("timestamp_ntz").alias("refreshed_at")
     links, nodes = flow_graph(spark, data_dir)
     save_table(links.select("*", stamp), links_table)
-    return save_table(nodes.select("*", stamp), nodes_table)
+    return save_table(nodes.select(*NODE_COLUMNS, stamp), nodes_table)
