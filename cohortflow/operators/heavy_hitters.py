@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cohortflow.session import reuse
+
 _NULL_KEY = "\x00<null>"
 
 
@@ -55,9 +57,9 @@ def frequent_items(df: DataFrame, columns: Sequence[str], min_share: float, capa
     fields = [df.schema[c] for c in columns]
     schema = StructType([StructField(f.name, f.dataType, True) for f in fields]
                         + [StructField("__count", LongType()), StructField("__rows", LongType())])
-    summaries = df.select(*columns).mapInPandas(_summarise(columns, capacity), schema)
+    # At most ``capacity`` rows per task: small, computed once for both uses.
+    summaries = reuse(df.select(*columns).mapInPandas(_summarise(columns, capacity), schema))
     marker = F.col("__rows") > 0
-    total = summaries.where(marker).agg(F.sum("__rows").alias("__n"))
-    items = (summaries.where(~marker).groupBy(*columns).agg(F.sum("__count").alias("weight")))
-    return (items.join(F.broadcast(total), F.col("weight") >= F.col("__n") * F.lit(min_share))
-            .select(*columns, "weight"))
+    total = summaries.where(marker).agg(F.sum("__rows")).scalar()
+    items = summaries.where(~marker).groupBy(*columns).agg(F.sum("__count").alias("weight"))
+    return items.where(F.col("weight") >= total * F.lit(min_share)).select(*columns, "weight")

@@ -16,19 +16,33 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.features import CATEGORICAL, NUMERIC, customer_months, with_features
 from cohortflow.operators.markov import MAIN_STATES
-from cohortflow.plans.monthly import MONTHS, month_wide
+from cohortflow.operators import monthly as M
+from cohortflow.plans.monthly import MONTHS
 from cohortflow.session import reuse
 from cohortflow.sources.tables import read_table
 
 OCTOBER = 9  # month index of 2024-10-01
+# Months whose snapshots the models may read: January to October 2024.
+SEEN_MONTHS = MONTHS[:OCTOBER + 1]
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = customer_months(month_wide(spark, data_dir), MONTHS)
+    """Customer-month rows with features, from snapshots up to October only."""
+    wide = M.month_state_wide(read_table(spark, data_dir, "segment_snapshots")
+                              .where(F.col("reporting_date") <= F.lit(SEEN_MONTHS[-1])),
+                              read_table(spark, data_dir, "recode_rules"), SEEN_MONTHS)
+    rows = customer_months(wide, SEEN_MONTHS)
     act = read_table(spark, data_dir, "activity_log").where(F.col("event_ts") < F.lit("2024-11-01").cast("timestamp_ntz"))
     return with_features(rows, act, read_table(spark, data_dir, "entities"))
 
 
+def _november_main(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a main state on 2024-11-01 (defines the scored set only)."""
+    nov = M.month_state_wide(read_table(spark, data_dir, "segment_snapshots"),
+                             read_table(spark, data_dir, "recode_rules"), [MONTHS[OCTOBER + 1]])
+    return nov.where(F.col("s0").isin(MAIN_STATES)).select("entity_id")
+
+
 def _feature_stages() -> list:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in CATEGORICAL],
@@ -67,7 +81,7 @@ def next_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     check = fit(labelled.where(F.col("m") < OCTOBER - 1))
     model_acc, stay_acc = accuracy(check, labelled.where(F.col("m") == OCTOBER - 1))
-    scored = ex.where((F.col("m") == OCTOBER) & F.col("next_state").isin(MAIN_STATES))
+    scored = ex.where(F.col("m") == OCTOBER).join(_november_main(spark, data_dir), "entity_id", "left_semi")
     if model_acc >= stay_acc:
         model = fit(labelled)
         labels = model.stages[-2].labels
