@@ -98,6 +98,15 @@ def merge_sessions(spans: list[tuple], gap: pd.Timedelta = _GAP) -> list[tuple]:
     return [tuple(s) for s in out]
 
 
+def chunk_spans(times: pd.Series, gap: pd.Timedelta = _GAP) -> list[tuple]:
+    """One customer's event times reduced to spans of events less than
+    ``gap`` apart, as (start, last, count); vectorised with pandas."""
+    t = times.sort_values(ignore_index=True)
+    span_id = (t.diff() >= gap).cumsum()
+    g = t.groupby(span_id)
+    return [(pd.Timestamp(a), pd.Timestamp(b), int(n)) for a, b, n in zip(g.min(), g.max(), g.size())]
+
+
 def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
                      state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold a customer's new events into its open sessions.
@@ -114,7 +123,7 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
         spans = [(pd.Timestamp(a), pd.Timestamp(b), int(c)) for a, b, c in zip(starts, lasts, counts)]
     before = set(spans)
     for pdf in batches:
-        spans += [(pd.Timestamp(t), pd.Timestamp(t), 1) for t in pdf["event_ts"]]
+        spans += chunk_spans(pdf["event_ts"])
     merged = merge_sessions(spans)
     changed = [s for s in merged if s not in before]
     live = {(s[0], s[1]) for s in merged}
