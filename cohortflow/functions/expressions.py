@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
@@ -100,6 +102,16 @@ def node_label(state: str | Column, pct: str | Column, value: str | Column,
     return F.when(show, detail).otherwise(name)
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's
+    time zone shifts it.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def compact_date(d: str | Column) -> Column:
     """A date as eight digits ``yyyyMMdd``."""
     return F.date_format(_col(d), "yyyyMMdd")

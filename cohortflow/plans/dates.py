@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.expressions import compact_date, shift_date
+from cohortflow.functions.expressions import compact_date, ntz_literal, shift_date
 from cohortflow.operators.dates import date_chunks, halving_chunk_days, outside_range
 from cohortflow.sources.tables import read_table
 
@@ -17,8 +17,7 @@ def exclude_date_range(spark: SparkSession, data_dir: str,
                        end: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
     """Activity rows whose event time is outside ``[start, end)``; NULL times drop."""
     act = read_table(spark, data_dir, "activity_log")
-    return act.where(outside_range("event_ts", F.lit(start).cast("timestamp_ntz"),
-                                   F.lit(end).cast("timestamp_ntz")))
+    return act.where(outside_range("event_ts", ntz_literal(start), ntz_literal(end)))
 
 
 def compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:

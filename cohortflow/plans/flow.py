@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.expressions import node_key, scale_units, split_node_key
+from cohortflow.functions.expressions import node_key, ntz_literal, scale_units, split_node_key
 from cohortflow.operators import nodes as N
 from cohortflow.operators import transitions as T
 from cohortflow.operators.recode import recode_columns
@@ -198,7 +198,7 @@ def flow_graph_export(spark: SparkSession, data_dir: str,
 
     Both tables are replaced on every run. Returns a scan of the node table.
     """
-    stamp = F.lit(refreshed_at).cast("timestamp_ntz").alias("refreshed_at")
+    stamp = ntz_literal(refreshed_at).alias("refreshed_at")
     links, nodes = flow_graph(spark, data_dir)
     save_table(links.select("*", stamp), links_table)
     return save_table(nodes.select(*NODE_COLUMNS, stamp), nodes_table)

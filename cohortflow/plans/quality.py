@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators.latest import latest_rows
 from cohortflow.operators.lookup import active_renames, sized_broadcast
 from cohortflow.operators.recode import recode_columns
 from cohortflow.plans.monthly import MONTHS, distinct_events
@@ -42,18 +43,6 @@ def offgrid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("entity_id").alias("entities")))
 
 
-def latest_rows(snaps: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """One row per ``keys``: the greatest by ``order`` (NULL lowest).
-
-    Expressed as an aggregation of a struct whose first fields are the sort
-    keys, so partial aggregation shrinks a hot key before the shuffle.
-    """
-    rest = [c for c in columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("__best")
-    return snaps.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c)
-                                                         for c in columns if c not in keys])
-
-
 SNAPSHOT_COLUMNS = ["entity_id", "reporting_date", "segment", "product", "branch_code",
                     "balance", "loaded_at", "source_file"]
 # Tie-break order for the latest load of a customer-date.

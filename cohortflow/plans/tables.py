@@ -8,7 +8,6 @@ stopped at any point and started again ends with the same table.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,11 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.dates import outside_range
 from cohortflow.operators.recode import replace_values
-from cohortflow.sources.catalog import drop_table, refresh_table, save_table
+from cohortflow.sources.catalog import drop_table, refresh_table, save_table, stage, staging_name
 from cohortflow.sources.csv import read_csv, write_csv
 from cohortflow.sources.jdbc import read_jdbc
 from cohortflow.sources.tables import SCHEMAS
 
-_COMPLETE = "cohortflow.staging.complete"
-
 # Whole-value rename applied to exported path files: the long active label
 # becomes its short form.
 PATH_FILE_RENAMES = {"1-Active Customer": "1-Active"}
@@ -32,27 +29,6 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def _staging_name(table: str, *parts) -> str:
-    digest = hashlib.sha1("|".join(map(str, (table, *parts))).encode()).hexdigest()[:10]
-    return f"{table.replace('.', '_')}__staging_{digest}"
-
-
-def _is_complete(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return props.get(_COMPLETE) == "true"
-
-
-def _stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to staging table ``name`` unless a complete copy exists."""
-    spark = df.sparkSession
-    if not _is_complete(spark, name):
-        save_table(df, name)
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_COMPLETE}' = 'true')")
-    return spark.table(name)
-
-
 def _in_range_partitions(spark: SparkSession, table: str, column: str, start, end) -> list[str]:
     """Partition values of ``column`` lying in ``[start, end)``."""
     values = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
@@ -82,7 +58,7 @@ def delete_date_range(spark: SparkSession, table: str, column: str, start, end)
         values = _in_range_partitions(spark, table, column, start, end)
         if values:
             data_schema = spark.table(table).drop(column).schema
-            empty = f"{_staging_name(table, 'empty')}_view"
+            empty = f"{staging_name(table, 'empty')}_view"
             spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
             for v in values:
                 # Overwriting the partition with no rows removes its files even
@@ -93,11 +69,11 @@ def delete_date_range(spark: SparkSession, table: str, column: str, start, end)
             spark.catalog.dropTempView(empty)
         spark.catalog.refreshTable(table)
         return spark.table(table)
-    staging = _staging_name(table, column, start, end)
+    staging = staging_name(table, column, start, end)
     dtype = spark.table(table).schema[column].dataType.simpleString()
     lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
     survivors = spark.table(table).where(F.col(column).isNull() | outside_range(column, lo, hi))
-    staged = _stage(survivors, staging)
+    staged = stage(survivors, staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
@@ -122,8 +98,8 @@ def reload_date_range(spark: SparkSession, table: str, source: DataFrame, column
     dtype = spark.table(table).schema[column].dataType.simpleString()
     lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
     fresh = source.where((F.col(column) >= lo) & (F.col(column) < hi)).distinct()
-    staging = _staging_name(table, "reload", column, start, end)
-    staged = _stage(fresh, staging)
+    staging = staging_name(table, "reload", column, start, end)
+    staged = stage(fresh, staging)
     delete_date_range(spark, table, column, start, end)
     staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)
     drop_table(spark, staging)

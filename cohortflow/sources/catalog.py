@@ -7,10 +7,15 @@ stale output and never appends to an earlier run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.session import table_location
 
+_COMPLETE = "cohortflow.staging.complete"
+
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                fmt: str = "parquet") -> DataFrame:
@@ -40,3 +45,73 @@ def refresh_table(spark: SparkSession, name: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def staging_name(table: str, *parts) -> str:
+    """A deterministic staging table name for one operation on ``table``,
+    so that a rerun after a stop finds the staging of the stopped run."""
+    digest = hashlib.sha1("|".join(map(str, (table, *parts))).encode()).hexdigest()[:10]
+    return f"{table.replace('.', '_')}__staging_{digest}"
+
+
+def is_complete(spark: SparkSession, name: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    return table_property(spark, name, _COMPLETE) == "true"
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return props.get(key)
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to staging table ``name`` unless a complete copy exists."""
+    spark = df.sparkSession
+    if not is_complete(spark, name):
+        save_table(df, name)
+        set_table_property(spark, name, _COMPLETE, "true")
+    return spark.table(name)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[str],
+                  partition_col: str) -> DataFrame:
+    """Merge ``updates`` into ``table`` by ``keys``, keeping the greatest row by
+    ``order`` (NULL lowest).
+
+    Only the partitions (values of ``partition_col``) that the updates touch
+    are read and rewritten. Keeping the greatest row is idempotent, so a rerun
+    after a stop at any point gives the same table.
+    """
+    from cohortflow.operators.latest import latest_rows
+    from cohortflow.operators.lookup import sized_broadcast
+    spark = updates.sparkSession
+    columns = updates.columns
+    if not spark.catalog.tableExists(table):
+        latest = latest_rows(updates, keys, order, columns).select(*columns)
+        return save_table(latest, table, partition_by=[partition_col])
+    touched = sized_broadcast(updates.select(partition_col).distinct())
+    current = spark.table(table).select(*columns).join(touched, partition_col, "left_semi")
+    merged = latest_rows(current.unionByName(updates), keys, order, columns).select(*columns)
+    name = staging_name(table, "upsert")
+    drop_table(spark, name)
+    staged = save_table(merged, name)
+    overwrite_partitions(staged, table)
+    drop_table(spark, name)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

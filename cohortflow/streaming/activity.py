@@ -84,6 +84,7 @@ _SESSION_SCHEMA = ("entity_id BIGINT, session_start TIMESTAMP_NTZ, last_event TI
                    "replaced BOOLEAN")
 _SESSION_STATE = "starts ARRAY<TIMESTAMP_NTZ>, lasts ARRAY<TIMESTAMP_NTZ>, counts ARRAY<BIGINT>"
 _GAP = pd.Timedelta(minutes=30)
+_MARGIN = pd.Timedelta(days=1)
 
 
 def merge_sessions(spans: list[tuple], gap: pd.Timedelta = _GAP) -> list[tuple]:
@@ -130,12 +131,14 @@ def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
     replaced = [s for s in before if (s[0], s[1]) not in live]
     watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
     # A session whose last event is a gap older than the watermark can no
-    # longer grow; it has been logged already and leaves the state.
-    kept = [s for s in merged if s[1] + _GAP > watermark]
+    # longer grow; it has been logged already and leaves the state. A day of
+    # margin covers any offset between the session time zone and wall-clock
+    # event times.
+    kept = [s for s in merged if s[1] + _GAP + _MARGIN > watermark]
     if kept:
         state.update(([s[0] for s in kept], [s[1] for s in kept], [s[2] for s in kept]))
         last = max(s[1] for s in kept)
-        state.setTimeoutTimestamp(int((last + _GAP).timestamp() * 1000) + _LATENESS_MS)
+        state.setTimeoutTimestamp(int((last + _GAP + _MARGIN).timestamp() * 1000) + _LATENESS_MS)
     else:
         state.remove()
     out = [(s, False) for s in changed] + [(s, True) for s in replaced]

@@ -9,6 +9,7 @@ row changes one of them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,8 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortflow.operators.lookup import active_renames
 from cohortflow.plans.monthly import MONTHS
-from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS, latest_rows
-from cohortflow.sources.catalog import save_table
+from cohortflow.operators.latest import latest_rows
+from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
+from cohortflow.sources.catalog import save_table, set_table_property, table_property, upsert_latest
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import read_log, read_stream, run_available
 
@@ -70,9 +72,33 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     run_available(q)
     bad = read_log(spark, quarantine_dir, SCHEMAS["segment_snapshots"] + ", reason STRING")
     save_table(bad.drop("batch_id"), quarantine_table)
-    log = read_log(spark, log_dir, SCHEMAS["segment_snapshots"]).drop("batch_id")
-    curated = latest_rows(log, ["entity_id", "reporting_date"], LATEST_ORDER, SNAPSHOT_COLUMNS)
-    return save_table(curated.select(*SNAPSHOT_COLUMNS), table)
+    return fold_into(spark, log_dir, table)
+
+
+def _folded_key(log_dir: str) -> str:
+    """Table property holding the last batch of ``log_dir`` folded into a table."""
+    return "cohortflow.folded." + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
+
+
+def fold_into(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
+    """Upsert the logged batches not yet folded into the curated table.
+
+    The table remembers, per log, the last batch it holds; only later batches
+    are read, and only the date partitions they touch are rewritten. Folding a batch
+    twice changes nothing, so a stop between the upsert and the bookkeeping
+    is harmless.
+    """
+    folded = -1
+    if spark.catalog.tableExists(table):
+        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    log = read_log(spark, log_dir, SCHEMAS["segment_snapshots"]).where(F.col("batch_id") > folded)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.table(table).select(*SNAPSHOT_COLUMNS)
+    out = upsert_latest(log.drop("batch_id"), table, ["entity_id", "reporting_date"], LATEST_ORDER,
+                        "reporting_date")
+    set_table_property(spark, table, _folded_key(log_dir), str(last))
+    return out.select(*SNAPSHOT_COLUMNS)
 
 
 _DELTA_SCHEMA = "month DATE, source_state STRING, target_state STRING, delta BIGINT"

@@ -50,3 +50,36 @@ def test_forecast_matches_matrix_power(spark):
     start = spark.createDataFrame([("1-Active", 100)], "state string, customers long")
     got = {(r.horizon, r.state): r.expected for r in forecast(probs, start, dt.date(2025, 1, 1), 2).collect()}
     assert abs(got[(2, "1-Active")] - 64) < 1e-9 and abs(got[(2, "2-Onboarding")] - 36) < 1e-9
+
+
+def _matrix(rows):
+    idx = {s: i for i, s in enumerate(MAIN_STATES)}
+    m = np.zeros((4, 4))
+    for r in rows:
+        m[idx[r.source_state], idx[r.target_state]] = r.probability
+    return m
+
+
+def test_steady_state_matches_eigenvector(spark, sf001):
+    m = _matrix(markov.transition_probabilities(spark, sf001).collect())
+    vals, vecs = np.linalg.eig(m.T)
+    v = np.real(vecs[:, np.argmin(np.abs(vals - 1))])
+    v = v / v.sum()
+    got = {r.state: r.share for r in markov.steady_state_distribution(spark, sf001).collect()}
+    for i, s in enumerate(MAIN_STATES):
+        assert abs(got[s] - v[i]) <= 1e-6 * abs(v[i])
+
+
+def test_forecast_matches_matrix_powers(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cohortflow.plans.monthly import month_wide
+    m = _matrix(markov.transition_probabilities(spark, sf001).collect())
+    dec = {r[0]: r[1] for r in month_wide(spark, sf001).where(F.col("s11").isin(MAIN_STATES))
+           .groupBy("s11").count().collect()}
+    v = np.array([dec.get(s, 0) for s in MAIN_STATES], dtype=float)
+    got = {(r.horizon, r.state): r.expected for r in markov.segment_forecast(spark, sf001).collect()}
+    for h in range(1, 7):
+        v = v @ m
+        for i, s in enumerate(MAIN_STATES):
+            assert abs(got[(h, s)] - v[i]) <= 1e-9 * max(1.0, abs(v[i]))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.plans import tables as J
+from cohortflow.sources import catalog as C
 from cohortflow.sources.catalog import save_table
 from cohortflow.sources.csv import read_csv, write_csv
 
@@ -51,10 +52,10 @@ def test_delete_compact_text_days(spark):
 
 def test_restart_after_stop_reuses_complete_staging(spark):
     _table(spark, "restart_delete", False)
-    staging = J._staging_name("restart_delete", "d", "2024-03-01", "2024-06-01")
+    staging = C.staging_name("restart_delete", "d", "2024-03-01", "2024-06-01")
     survivors = spark.table("restart_delete").where((F.col("d") < "2024-03-01") | (F.col("d") >= "2024-06-01")
                                                      | F.col("d").isNull())
-    J._stage(survivors, staging)  # a run that stopped right after staging
+    C.stage(survivors, staging)  # a run that stopped right after staging
     got = J.delete_date_range(spark, "restart_delete", "d", "2024-03-01", "2024-06-01")
     assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5]
     assert not spark.catalog.tableExists(staging)
