@@ -1,0 +1,48 @@
+"""Order-preserving integer codes for a small vocabulary of labels.
+
+Spark's hash aggregation needs fixed-width buffers, so ``max`` over strings
+falls back to a sort-based aggregation. When the distinct labels are shown
+to be few, each label gets an integer code in code-point order; ``max`` over
+codes then runs as a hash aggregation and the result is decoded by a
+broadcast join.
+
+Codes are a rank over the distinct labels, computed in one task only after
+counting them, so the step is bounded; the rank is deterministic, so a
+recomputation after a lost executor yields the same codes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cohortflow.session import reuse
+
+# Largest vocabulary encoded; beyond it callers keep working on strings.
+MAX_LABELS = 100_000
+
+
+def label_codes(labels: DataFrame, column: str, max_labels: int = MAX_LABELS) -> DataFrame | None:
+    """``label, code`` for the distinct non-NULL values of ``column``, or
+    None when there are more than ``max_labels`` of them."""
+    distinct = reuse(labels.select(F.col(column).alias("label")).where(F.col("label").isNotNull()).distinct())
+    if distinct.limit(max_labels + 1).count() > max_labels:
+        return None
+    ranked = distinct.withColumn("code", F.row_number().over(Window.orderBy("label")).cast("long"))
+    return reuse(ranked)
+
+
+def encode(df: DataFrame, column: str, codes: DataFrame, alias: str = "__code") -> DataFrame:
+    """Add ``alias`` holding the code of ``column`` (NULL stays NULL)."""
+    lookup = F.broadcast(codes.select(F.col("label").alias("__label"), F.col("code").alias(alias)))
+    return df.join(lookup, df[column] == lookup["__label"], "left").drop("__label")
+
+
+def decode(df: DataFrame, columns: list[str], codes: DataFrame) -> DataFrame:
+    """Replace each code column in ``columns`` by its label."""
+    out = df
+    order = df.columns
+    for c in columns:
+        lookup = F.broadcast(codes.select(F.col("code").alias("__c"), F.col("label").alias("__l")))
+        out = out.join(lookup, out[c] == lookup["__c"], "left").drop(c, "__c").withColumnRenamed("__l", c)
+    return out.select(*order)

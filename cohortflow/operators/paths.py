@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import gap_label
+from cohortflow.operators.dictionary import decode, encode, label_codes
 
 # Labels for a missing month in a path: absent now but present at the next
 # stage, absent now and at the next stage, and (population paths only) absent
@@ -48,15 +49,25 @@ def pivot_states(snapshots: DataFrame, dates: Sequence[dt.date], *,
     rows all carry other dates get all-NULL rows, unless ``on_grid_only`` is
     set, which lets the date filter reach the Parquet scan (use it only when
     such entities are dropped later anyway).
+
+    When the distinct states are few, the aggregation runs on their integer
+    codes (see ``cohortflow.operators.dictionary``).
     """
     if len(dates) < 1:
         raise ValueError("need at least one stage date")
     src = snapshots.select(entity, period, state)
     if on_grid_only:
         src = src.where(F.col(period).isin(list(dates)) & F.col(state).isNotNull())
-    aggs = [F.max(F.when(F.col(period) == F.lit(d), F.col(state))).alias(f"{prefix}{i}")
-            for i, d in enumerate(dates)]
-    return src.groupBy(entity).agg(*aggs)
+    names = [f"{prefix}{i}" for i in range(len(dates))]
+    codes = label_codes(src.where(F.col(period).isin(list(dates))), state)
+    if codes is None:
+        aggs = [F.max(F.when(F.col(period) == F.lit(d), F.col(state))).alias(n) for n, d in zip(names, dates)]
+        return src.groupBy(entity).agg(*aggs)
+    # Codes follow the labels' code-point order, so the greatest code is the
+    # greatest label, and the aggregation runs on fixed-width values.
+    coded = encode(src, state, codes)
+    aggs = [F.max(F.when(F.col(period) == F.lit(d), F.col("__code"))).alias(n) for n, d in zip(names, dates)]
+    return decode(coded.groupBy(entity).agg(*aggs), names, codes)
 
 
 def label_gaps(wide: DataFrame, stages: Sequence[str], *,
