@@ -13,11 +13,10 @@ recomputation after a lost executor yields the same codes.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.session import reuse
-
 # Largest vocabulary encoded; beyond it callers keep working on strings.
 MAX_LABELS = 100_000
 
@@ -25,11 +24,14 @@ MAX_LABELS = 100_000
 def label_codes(labels: DataFrame, column: str, max_labels: int = MAX_LABELS) -> DataFrame | None:
     """``label, code`` for the distinct non-NULL values of ``column``, or
     None when there are more than ``max_labels`` of them."""
-    distinct = reuse(labels.select(F.col(column).alias("label")).where(F.col("label").isNotNull()).distinct())
-    if distinct.limit(max_labels + 1).count() > max_labels:
+    distinct = (labels.select(F.col(column).alias("label")).where(F.col("label").isNotNull()).distinct()
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    if distinct.count() > max_labels:
+        distinct.unpersist()
         return None
-    ranked = distinct.withColumn("code", F.row_number().over(Window.orderBy("label")).cast("long"))
-    return reuse(ranked)
+    # Deterministic, so a recomputed block gives the same codes: persisting
+    # (not checkpointing) is enough.
+    return distinct.withColumn("code", F.row_number().over(Window.orderBy("label")).cast("long"))
 
 
 def encode(df: DataFrame, column: str, codes: DataFrame, alias: str = "__code") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import gap_label
 from cohortflow.operators.dictionary import decode, encode, label_codes
+from cohortflow.operators.lookup import estimated_bytes
 
 # Labels for a missing month in a path: absent now but present at the next
 # stage, absent now and at the next stage, and (population paths only) absent
@@ -24,6 +25,10 @@ NEXT_LABEL = "New Signed next month"
 LATER_LABEL = "Signed in the Future"
 FIRST_NEXT_LABEL = "New Signed in Jul"
 
+# Inputs smaller than this (Catalyst's estimate) pivot on strings directly:
+# below it the dictionary's two extra passes cost more than they save.
+DICTIONARY_MIN_BYTES = 64 * 1024 * 1024
+
 
 def month_starts(first: dt.date, count: int) -> list[dt.date]:
     """``count`` consecutive first-of-month dates starting at ``first``."""
@@ -50,8 +55,8 @@ def pivot_states(snapshots: DataFrame, dates: Sequence[dt.date], *,
     set, which lets the date filter reach the Parquet scan (use it only when
     such entities are dropped later anyway).
 
-    When the distinct states are few, the aggregation runs on their integer
-    codes (see ``cohortflow.operators.dictionary``).
+    On large inputs whose distinct states are few, the aggregation runs on
+    their integer codes (see ``cohortflow.operators.dictionary``).
     """
     if len(dates) < 1:
         raise ValueError("need at least one stage date")
@@ -59,7 +64,9 @@ def pivot_states(snapshots: DataFrame, dates: Sequence[dt.date], *,
     if on_grid_only:
         src = src.where(F.col(period).isin(list(dates)) & F.col(state).isNotNull())
     names = [f"{prefix}{i}" for i in range(len(dates))]
-    codes = label_codes(src.where(F.col(period).isin(list(dates))), state)
+    codes = None
+    if estimated_bytes(src) >= DICTIONARY_MIN_BYTES:
+        codes = label_codes(src.where(F.col(period).isin(list(dates))), state)
     if codes is None:
         aggs = [F.max(F.when(F.col(period) == F.lit(d), F.col(state))).alias(n) for n, d in zip(names, dates)]
         return src.groupBy(entity).agg(*aggs)
