@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import monthly as M
 from cohortflow.operators.paths import month_starts, stage_names
-from cohortflow.operators.recode import recode_columns
 from cohortflow.sources.tables import read_table
 
 # The twelve reporting months of 2024.
@@ -92,21 +91,25 @@ def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean balance per month and state, one balance per customer-month.
 
     A customer's month balance is the non-NULL balance of its latest-loaded
-    row that month (ties to the larger balance).
+    row that month (ties to the larger balance). It is found with hash
+    aggregations only: the latest load time per customer-month, then the
+    largest balance among the rows loaded then (a join on customer, month
+    and load time, which spreads a very active customer over its loads).
     """
     snaps = read_table(spark, data_dir, "segment_snapshots").select(
-        "entity_id", "reporting_date", "segment", "balance", "loaded_at").where(
-        F.col("reporting_date").isin(MONTHS))
-    snaps = recode_columns(snaps, ["segment"], read_table(spark, data_dir, "recode_rules"))
-    latest = F.max(F.when(F.col("balance").isNotNull(), F.struct("loaded_at", "balance")))
-    per_month = (snaps.groupBy("entity_id", "reporting_date")
-                 .agg(F.max("segment").alias("state"), latest.alias("__latest"))
-                 .where(F.col("state").isNotNull()))
-    bal = F.col("__latest.balance")
-    return (per_month.groupBy(F.col("reporting_date").alias("month"), "state")
+        "entity_id", "reporting_date", "balance", "loaded_at").where(
+        F.col("reporting_date").isin(MONTHS) & F.col("balance").isNotNull())
+    keys = ["entity_id", "reporting_date"]
+    last = snaps.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
+    at_last = snaps.join(last, [*keys, "loaded_at"], "left_semi")
+    balances = at_last.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
+        F.max("balance").alias("balance"))
+    states = M.month_states_long(month_wide(spark, data_dir), MONTHS).select("entity_id", "month", "state")
+    joined = states.join(balances, ["entity_id", "month"], "left")
+    return (joined.groupBy("month", "state")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count(bal).alias("with_balance"),
-                 F.sum(bal).alias("total_balance"))
+                 F.count("balance").alias("with_balance"),
+                 F.sum("balance").alias("total_balance"))
             .withColumn("mean_balance", F.try_divide(F.col("total_balance"), F.col("with_balance"))))
 
 
