@@ -44,15 +44,15 @@ def month_states_long(wide: DataFrame, months: Sequence[dt.date]) -> DataFrame:
 
 
 def consecutive_pairs(wide: DataFrame, months: Sequence[dt.date],
-                      keep_absent_target: bool = False) -> DataFrame:
+                      keep_absent_target: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """``entity_id, month, source_state, target_state`` for each month m and
     the next, for customers present at m (and at m+1 unless
-    ``keep_absent_target``)."""
+    ``keep_absent_target``), plus the ``keep`` columns."""
     stages = stage_names(len(months))
     structs = [F.struct(F.lit(months[i]).alias("month"), F.col(stages[i]).alias("source_state"),
                         F.col(stages[i + 1]).alias("target_state"))
                for i in range(len(months) - 1)]
-    pairs = wide.select("entity_id", F.inline(F.array(*structs))).where(F.col("source_state").isNotNull())
+    pairs = wide.select("entity_id", *keep, F.inline(F.array(*structs))).where(F.col("source_state").isNotNull())
     if not keep_absent_target:
         pairs = pairs.where(F.col("target_state").isNotNull())
     return pairs

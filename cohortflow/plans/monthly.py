@@ -42,6 +42,22 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("rate", F.col("customers") / F.sum("customers").over(w))
 
 
+def transition_matrix_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month transition counts and rates per primary product.
+
+    The product comes from the customer record (NULL when missing). Rates are
+    within (month, product, source state). The customer-record join happens
+    on the per-customer rows, one per customer on each side.
+    """
+    ent = read_table(spark, data_dir, "entities").select("entity_id", F.col("primary_product").alias("product"))
+    wide = month_wide(spark, data_dir).join(ent, "entity_id", "left")
+    pairs = M.consecutive_pairs(wide, MONTHS, keep=["product"])
+    counts = pairs.groupBy("month", "product", "source_state", "target_state").agg(
+        F.count(F.lit(1)).alias("customers"))
+    w = Window.partitionBy("month", "product", "source_state")
+    return counts.withColumn("rate", F.col("customers") / F.sum("customers").over(w))
+
+
 def churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's customers per state who are absent the next month."""
     pairs = M.consecutive_pairs(month_wide(spark, data_dir), MONTHS, keep_absent_target=True)

@@ -91,6 +91,18 @@ def cohort_links_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def cohort_paths_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """June-cohort six-month paths counted per customer region.
+
+    The region comes from the customer record; customers without a record or
+    with no region form the NULL group. This is the source of regional path
+    exports. Both join sides hold one row per customer.
+    """
+    wide = P.cohort_wide(_snapshots(spark, data_dir), FLOW_MONTHS)
+    ent = read_table(spark, data_dir, "entities").select("entity_id", "region")
+    return P.count_paths(wide.join(ent, "entity_id", "left"), ["region", *FLOW_STAGES])
+
+
 def segment_flow_report(spark: SparkSession, data_dir: str, prefix: str = "segment_flow") -> DataFrame:
     """Monthly report: raw snapshots to cohort paths, recoded paths, links and nodes.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import half_even_share, node_key, scale_units, split_node_key
 from cohortflow.operators import nodes as N

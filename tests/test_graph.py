@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cohortflow.operators.graph import build_flow_graph, distinct_nodes
