@@ -103,6 +103,24 @@ def cohort_paths_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.count_paths(wide.join(ent, "entity_id", "left"), ["region", *FLOW_STAGES])
 
 
+def flow_links_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """June-cohort flow links built from the snapshots themselves.
+
+    Cohort paths as in ``cohort_paths``, stage values recoded with the active
+    rules, then the same graph as the exported-path flow links: totals,
+    shares, rates, node ids in catalog order, hidden links removed. Lets a
+    report compare the exports with their source.
+    """
+    from cohortflow.operators.graph import build_flow_graph
+    from cohortflow.sources.tables import PATH_STAGE_NAMES
+    paths = P.cohort_paths(_snapshots(spark, data_dir), FLOW_MONTHS)
+    recoded = recode_columns(paths, FLOW_STAGES, read_table(spark, data_dir, "recode_rules"))
+    links, _ = build_flow_graph(recoded, dict(zip(FLOW_STAGES, PATH_STAGE_NAMES)), "weight", "sum",
+                                state_order=read_table(spark, data_dir, "segment_catalog"),
+                                hidden_links=read_table(spark, data_dir, "hidden_links"))
+    return links
+
+
 def segment_flow_report(spark: SparkSession, data_dir: str, prefix: str = "segment_flow") -> DataFrame:
     """Monthly report: raw snapshots to cohort paths, recoded paths, links and nodes.
 
