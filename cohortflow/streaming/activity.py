@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortflow.operators.lookup import sized_broadcast
 from cohortflow.sources.catalog import save_table
-from cohortflow.streaming.common import (batch_log_writer, read_log, read_stream,
-                                         run_available, with_event_time)
+from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_log, read_stream,
+                                         replace_partitions, run_available, with_event_time)
 
 
 
@@ -37,9 +38,9 @@ def daily_counts(spark: SparkSession, source_dir: str, log_dir: str, checkpoint:
                  table: str = "activity_daily_counts", files_per_batch: int | None = None) -> DataFrame:
     """Events, customers and amount per event day and type.
 
-    The stream keeps one aggregate per (day, type, customer); the result
-    table resolves the latest value of each and rolls them up per day and
-    type.
+    The stream keeps one aggregate per (day, type, customer). Each run folds
+    the new batches into a per-customer table (latest batch wins) and
+    rebuilds the result only for the days those batches touched.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch))
     agg = (events.groupBy(F.window("__et", "1 day").alias("w"), "event_type", "entity_id")
@@ -48,22 +49,26 @@ def daily_counts(spark: SparkSession, source_dir: str, log_dir: str, checkpoint:
         return b.select(F.to_date(F.col("w.start")).alias("day"), "event_type", "entity_id", "events", "amount")
 
     run_available(_start(agg, log_dir, checkpoint, prepare))
-    log = read_log(spark, log_dir, "day DATE, event_type STRING, entity_id BIGINT, events BIGINT, amount DOUBLE")
-    latest = log.groupBy("day", "event_type", "entity_id").agg(
-        F.max_by(F.struct("events", "amount"), "batch_id").alias("v"))
-    result = latest.groupBy("day", "event_type").agg(
-        F.sum("v.events").alias("events"), F.count(F.lit(1)).alias("customers"),
-        F.sum("v.amount").alias("amount_total"))
-    return save_table(result, table)
+    schema = "day DATE, event_type STRING, entity_id BIGINT, events BIGINT, amount DOUBLE"
+    grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_customer",
+                                    ["day", "event_type", "entity_id"], "day")
+    if touched is not None:
+        rows = grain.join(sized_broadcast(touched), "day", "left_semi")
+        result = rows.groupBy("event_type", "day").agg(
+            F.sum("events").alias("events"), F.count(F.lit(1)).alias("customers"),
+            F.sum("amount").alias("amount_total"))
+        replace_partitions(result.select("event_type", "events", "customers", "amount_total", "day"), table, "day")
+        mark_folded(spark, f"{table}_by_customer", log_dir, last)
+    return spark.table(table).select("day", "event_type", "events", "customers", "amount_total")
 
 
 def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
                    table: str = "activity_payment_totals", files_per_batch: int | None = None) -> DataFrame:
     """Per customer and month: distinct payments and their summed amount.
 
-    The stream keeps daily totals per customer; the summary table holds their
-    latest values rolled up to months and is replaced, key by key, on every
-    run.
+    The stream keeps daily totals per customer. Each run folds the new
+    batches into a per-day table (latest batch wins) and replaces the summary
+    rows of the months those batches touched.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch)
                            .where(F.col("event_type") == "PAYMENT"))
@@ -73,11 +78,16 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
         return b.select(F.to_date(F.col("w.start")).alias("day"), "entity_id", "payments", "amount")
 
     run_available(_start(agg, log_dir, checkpoint, prepare))
-    log = read_log(spark, log_dir, "day DATE, entity_id BIGINT, payments BIGINT, amount DOUBLE")
-    latest = log.groupBy("day", "entity_id").agg(F.max_by(F.struct("payments", "amount"), "batch_id").alias("v"))
-    result = latest.groupBy("entity_id", F.trunc("day", "month").alias("month")).agg(
-        F.sum("v.payments").alias("payments"), F.sum("v.amount").alias("amount"))
-    return save_table(result, table)
+    schema = "day DATE, entity_id BIGINT, payments BIGINT, amount DOUBLE"
+    grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_day", ["day", "entity_id"], "day")
+    if touched is not None:
+        months = touched.select(F.trunc("day", "month").alias("month")).distinct()
+        rows = grain.withColumn("month", F.trunc("day", "month")).join(sized_broadcast(months), "month", "left_semi")
+        result = rows.groupBy("entity_id", "month").agg(F.sum("payments").alias("payments"),
+                                                        F.sum("amount").alias("amount"))
+        replace_partitions(result.select("entity_id", "payments", "amount", "month"), table, "month")
+        mark_folded(spark, f"{table}_by_day", log_dir, last)
+    return spark.table(table).select("entity_id", "month", "payments", "amount")
 
 
 _SESSION_SCHEMA = ("entity_id BIGINT, session_start TIMESTAMP_NTZ, last_event TIMESTAMP_NTZ, events BIGINT, "

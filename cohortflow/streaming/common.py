@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +50,52 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def _folded_key(log_dir: str) -> str:
+    """Table property holding the last batch of ``log_dir`` folded into a table."""
+    return "cohortflow.folded." + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
+
+
+def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: list[str],
+             partition_col: str) -> tuple[DataFrame, DataFrame | None, int | None]:
+    """Upsert the log batches not yet folded into ``table`` (latest batch wins).
+
+    ``table`` keeps, per ``keys``, the row of the latest batch that logged it,
+    partitioned by ``partition_col``; only partitions touched by new batches
+    are rewritten. Returns the table, the distinct touched partition values
+    (None if nothing was new) and the last new batch id. Call ``mark_folded``
+    after the derived tables are updated; folding a batch twice changes
+    nothing, so a stop in between is harmless.
+    """
+    from cohortflow.sources.catalog import table_property, upsert_latest
+    folded = -1
+    if spark.catalog.tableExists(table):
+        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    new = read_log(spark, log_dir, schema).where(F.col("batch_id") > folded)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.table(table), None, None
+    touched = new.select(partition_col).distinct()
+    merged = upsert_latest(new, table, keys, ["batch_id"], partition_col)
+    return merged, touched, last
+
+
+def mark_folded(spark: SparkSession, table: str, log_dir: str, last: int) -> None:
+    from cohortflow.sources.catalog import set_table_property
+    set_table_property(spark, table, _folded_key(log_dir), str(last))
+
+
+def replace_partitions(result: DataFrame, table: str, partition_col: str) -> None:
+    """Create ``table`` from ``result``, or replace the partitions it has rows for."""
+    from cohortflow.sources.catalog import overwrite_partitions, save_table, stage, staging_name, drop_table
+    spark = result.sparkSession
+    if not spark.catalog.tableExists(table):
+        save_table(result, table, partition_by=[partition_col])
+        return
+    name = staging_name(table, "partitions")
+    drop_table(spark, name)
+    staged = stage(result, name)
+    overwrite_partitions(staged, table)
+    drop_table(spark, name)
+    spark.catalog.refreshTable(table)
