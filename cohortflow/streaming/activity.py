@@ -170,19 +170,29 @@ def sessions(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str
     A custom stateful operator keeps each customer's recent sessions, merges
     new (possibly late) events into them and logs every session it creates
     or changes, plus a "replaced" mark for a session that grew or merged
-    into another. The result keeps each logged (customer, start, last event)
-    never marked replaced, with its latest event count: a plain keyed
-    aggregation, so a very active customer is spread over many keys.
+    into another. Each run folds the new batches into a table of session
+    versions keyed by (customer, start, last event), where a replaced mark
+    outranks the live version; the result keeps the versions never replaced
+    and is rebuilt only for the start days the new batches touched. Both
+    steps are keyed aggregations, so a very active customer is spread over
+    many keys.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch))
     updates = (events.select("entity_id", "event_ts", "__et").groupBy("entity_id")
                .applyInPandasWithState(_update_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))
-    q = (updates.writeStream.outputMode("append").foreachBatch(batch_log_writer(log_dir))
+    def prepare(b: DataFrame) -> DataFrame:
+        return b.withColumn("day", F.to_date("session_start"))
+
+    q = (updates.writeStream.outputMode("append").foreachBatch(batch_log_writer(log_dir, prepare))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
-    log = read_log(spark, log_dir, _SESSION_SCHEMA)
-    result = (log.groupBy("entity_id", "session_start", "last_event")
-              .agg(F.max("events").alias("events"), F.max(F.col("replaced").cast("int")).alias("__replaced"))
-              .where(F.col("__replaced") == 0).drop("__replaced"))
-    return save_table(result, table)
+    grain, touched, last = fold_log(
+        spark, log_dir, _SESSION_SCHEMA + ", day DATE", f"{table}_versions",
+        ["entity_id", "session_start", "last_event"], "day")
+    if touched is not None:
+        rows = grain.join(sized_broadcast(touched), "day", "left_semi").where(~F.col("replaced"))
+        replace_partitions(rows.select("entity_id", "session_start", "last_event", "events", "day"),
+                           table, "day", touched)
+        mark_folded(spark, f"{table}_versions", log_dir, last)
+    return spark.table(table).select("entity_id", "session_start", "last_event", "events")

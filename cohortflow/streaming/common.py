@@ -86,9 +86,14 @@ def mark_folded(spark: SparkSession, table: str, log_dir: str, last: int) -> Non
     set_table_property(spark, table, _folded_key(log_dir), str(last))
 
 
-def replace_partitions(result: DataFrame, table: str, partition_col: str) -> None:
-    """Create ``table`` from ``result``, or replace the partitions it has rows for."""
-    from cohortflow.sources.catalog import overwrite_partitions, save_table, stage, staging_name, drop_table
+def replace_partitions(result: DataFrame, table: str, partition_col: str,
+                       touched: DataFrame | None = None) -> None:
+    """Create ``table`` from ``result``, or replace the partitions it has rows for.
+
+    With ``touched`` (the partition values that were recomputed), partitions
+    left without rows are dropped as well.
+    """
+    from cohortflow.sources.catalog import drop_table, overwrite_partitions, save_table, stage, staging_name
     spark = result.sparkSession
     if not spark.catalog.tableExists(table):
         save_table(result, table, partition_by=[partition_col])
@@ -97,5 +102,9 @@ def replace_partitions(result: DataFrame, table: str, partition_col: str) -> Non
     drop_table(spark, name)
     staged = stage(result, name)
     overwrite_partitions(staged, table)
+    if touched is not None:
+        emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
+        for row in emptied.collect():
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{row[0]}')")
     drop_table(spark, name)
     spark.catalog.refreshTable(table)

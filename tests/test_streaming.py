@@ -92,3 +92,24 @@ def test_ingest_quarantines_and_keeps_latest(spark, scratch_dir):
     reasons = sorted(r.reason for r in spark.table("ingest_quarantine").collect())
     assert reasons == ["reporting_date not a 2024 month start", "segment missing", "segment not a catalog state"]
     assert spark.table("ingest_quarantine").where(F.col("entity_id") == 1).count() == 0
+
+
+def test_late_event_moves_session_to_previous_day(spark, scratch_dir):
+    # Made-up events: a session starting just after midnight, then a late
+    # event 15 minutes before it that pulls the session into the prior day.
+    midnight = dt.datetime(2024, 3, 2)
+
+    def ev(eid, ts, shift_days=0):
+        return (eid, 20, ts, ts.strftime("%Y%m%d"), "APP_LOGIN", "APP", None, None,
+                ts + dt.timedelta(days=shift_days, minutes=1))
+    first = [ev(1, midnight + dt.timedelta(minutes=10))]
+    second = [ev(2, midnight - dt.timedelta(minutes=5), shift_days=1)]
+    src, log, ck = f"{scratch_dir}/src", f"{scratch_dir}/log", f"{scratch_dir}/ck"
+    _deliver(spark, src, [first])
+    activity.sessions(spark, src, log, ck, table="midnight_sessions", files_per_batch=1)
+    _deliver(spark, src + "2", [second])
+    for f in os.listdir(src + "2"):
+        os.rename(f"{src}2/{f}", f"{src}/late-{f}")
+    got = [tuple(r) for r in activity.sessions(spark, src, log, ck, table="midnight_sessions",
+                                               files_per_batch=1).collect()]
+    assert got == [(20, midnight - dt.timedelta(minutes=5), midnight + dt.timedelta(minutes=10), 2)]
