@@ -60,12 +60,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate result once for several consumers.
+    """Compute an intermediate result once for several consumers.
 
-    With a shared checkpoint folder the result is checkpointed (and its
-    lineage cut); otherwise it is persisted, keeping its lineage so that a
-    lost block is recomputed.
+    The result is persisted in memory and on local disk, keeping its lineage:
+    a block lost with an executor is recomputed, which is safe because the
+    intermediates passed here are deterministic aggregates. Long pipelines
+    cut lineage instead by writing tables (or with ``cut_lineage``).
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return cut_lineage(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
