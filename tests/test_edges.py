@@ -144,3 +144,8 @@ def test_latest_rows_keeps_keys_with_null_order(spark):
     df = spark.createDataFrame(rows, "k long, t long, v string")
     got = sorted(tuple(r) for r in latest_rows(df, ["k"], ["t", "v"], ["k", "t", "v"]).collect())
     assert got == [(1, None, "b"), (2, 7, "z")]
+
+
+def test_job_registry_covers_plans():
+    from cohortflow.jobs import JOBS
+    assert len(JOBS) >= 60 and all(callable(f) for f in JOBS.values())
