@@ -23,7 +23,7 @@ from cohortflow.operators.latest import latest_rows
 from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
 from cohortflow.sources.catalog import save_table, set_table_property, table_property, upsert_latest
 from cohortflow.sources.tables import SCHEMAS
-from cohortflow.streaming.common import read_log, read_stream, run_available
+from cohortflow.streaming.common import read_log, read_stream, replace_partitions, run_available
 
 
 def _recode_stream(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,8 +70,15 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     q = (checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_available(q)
+    folded = -1
+    if spark.catalog.tableExists(table):
+        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    # The quarantine keeps its batch id as partition: new batches replace only
+    # their own partitions, so a rerun rewrites them identically.
     bad = read_log(spark, quarantine_dir, SCHEMAS["segment_snapshots"] + ", reason STRING")
-    save_table(bad.drop("batch_id"), quarantine_table)
+    new_bad = bad.where(F.col("batch_id") > folded)
+    if not spark.catalog.tableExists(quarantine_table) or new_bad.limit(1).count() > 0:
+        replace_partitions(new_bad, quarantine_table, "batch_id")
     return fold_into(spark, log_dir, table)
 
 
