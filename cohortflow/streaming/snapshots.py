@@ -21,7 +21,8 @@ from cohortflow.operators.lookup import active_renames
 from cohortflow.plans.monthly import MONTHS
 from cohortflow.operators.latest import latest_rows
 from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
-from cohortflow.sources.catalog import save_table, set_table_property, table_property, upsert_latest
+from cohortflow.sources.catalog import (drop_table, save_table, set_table_property, stage, staging_name,
+                                        table_property, upsert_latest)
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import read_log, read_stream, replace_partitions, run_available
 
@@ -164,7 +165,46 @@ def transition_counts(spark: SparkSession, source_dir: str, rules: DataFrame,
     q = (deltas.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
-    log = read_log(spark, log_dir, _DELTA_SCHEMA)
-    result = (log.groupBy("month", "source_state", "target_state").agg(F.sum("delta").alias("customers"))
-              .where(F.col("customers") > 0))
-    return save_table(result, table)
+    return add_corrections(spark, log_dir, table)
+
+
+def add_corrections(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
+    """Add the corrections of batches not yet counted to the result table.
+
+    Sums are not idempotent, so the new totals are first written to a
+    staging table named after the last batch they include and marked
+    complete; the result is overwritten from it, then the batch is recorded.
+    A run stopped after the overwrite reuses the complete staging table
+    instead of adding the same batches again.
+    """
+    keys = ["month", "source_state", "target_state"]
+    folded = -1
+    if spark.catalog.tableExists(table):
+        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    new = read_log(spark, log_dir, _DELTA_SCHEMA).where(F.col("batch_id") > folded)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.table(table)
+    deltas = new.groupBy(*keys).agg(F.sum("delta").alias("__delta"))
+    if spark.catalog.tableExists(table):
+        current = spark.table(table).select(*keys, "customers")
+        merged = _add(current, deltas, keys)
+    else:
+        merged = deltas.select(*keys, F.col("__delta").alias("customers"))
+    name = staging_name(table, "through", last)
+    staged = stage(merged.where(F.col("customers") > 0), name)
+    if spark.catalog.tableExists(table):
+        staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    else:
+        save_table(staged, table)
+    set_table_property(spark, table, _folded_key(log_dir), str(last))
+    drop_table(spark, name)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _add(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the current count plus the new corrections: a union and a sum,
+    which also groups NULL keys together."""
+    both = current.select(*keys, F.col("customers").alias("__delta")).unionByName(deltas)
+    return both.groupBy(*keys).agg(F.sum("__delta").alias("customers"))

@@ -113,3 +113,22 @@ def test_late_event_moves_session_to_previous_day(spark, scratch_dir):
     got = [tuple(r) for r in activity.sessions(spark, src, log, ck, table="midnight_sessions",
                                                files_per_batch=1).collect()]
     assert got == [(20, midnight - dt.timedelta(minutes=5), midnight + dt.timedelta(minutes=10), 2)]
+
+
+def test_corrections_are_added_once(spark, scratch_dir):
+    from cohortflow.sources import catalog as C
+    log = f"{scratch_dir}/deltas"
+    rows = [(dt.date(2024, 1, 1), "A", "B", 2), (dt.date(2024, 1, 1), "A", "A", 1)]
+    spark.createDataFrame(rows, snapshots._DELTA_SCHEMA).write.parquet(f"{log}/batch_id=0")
+    first = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
+    again = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
+    assert first == again == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 2)]
+    # A run that stopped after staging batch 1 but before recording it: the
+    # complete staging table is reused, so batch 1 is counted once.
+    spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", -1)], snapshots._DELTA_SCHEMA) \
+        .write.parquet(f"{log}/batch_id=1")
+    staged = spark.createDataFrame([(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 1)],
+                                   "month date, source_state string, target_state string, customers bigint")
+    C.stage(staged, C.staging_name("delta_probe", "through", 1))
+    got = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
+    assert got == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 1)]
