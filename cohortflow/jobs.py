@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "segment_history": monthly.segment_history,
     "segment_tenure": monthly.segment_tenure,
     "balance_by_segment_month": monthly.balance_by_segment_month,
+    "segment_balance_migration": monthly.segment_balance_migration,
     "activity_by_segment": monthly.activity_by_segment,
     "transition_probabilities": markov.transition_probabilities,
     "steady_state_distribution": markov.steady_state_distribution,

@@ -103,14 +103,14 @@ def segment_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs")))
 
 
-def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and mean balance per month and state, one balance per customer-month.
-
-    A customer's month balance is the non-NULL balance of its latest-loaded
-    row that month (ties to the larger balance). It is found with hash
-    aggregations only: the latest load time per customer-month, then the
-    largest balance among the rows loaded then (a join on customer, month
-    and load time, which spreads a very active customer over its loads).
+def month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``entity_id, month, balance``: one balance per customer and 2024 month.
+
+    The non-NULL balance of the customer's latest-loaded row dated exactly
+    that month (ties to the larger balance), found with hash aggregations
+    only: the latest load time per customer-month, then the largest balance
+    among the rows loaded then (a join on customer, month and load time,
+    which spreads a very active customer over its loads).
     """
     snaps = read_table(spark, data_dir, "segment_snapshots").select(
         "entity_id", "reporting_date", "balance", "loaded_at").where(
@@ -118,10 +118,14 @@ def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["entity_id", "reporting_date"]
     last = snaps.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
     at_last = snaps.join(last, [*keys, "loaded_at"], "left_semi")
-    balances = at_last.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
+    return at_last.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
         F.max("balance").alias("balance"))
+
+
+def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean balance per month and state, one balance per customer-month."""
     states = M.month_states_long(month_wide(spark, data_dir), MONTHS).select("entity_id", "month", "state")
-    joined = states.join(balances, ["entity_id", "month"], "left")
+    joined = states.join(month_balances(spark, data_dir), ["entity_id", "month"], "left")
     return (joined.groupBy("month", "state")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count("balance").alias("with_balance"),
@@ -129,6 +133,31 @@ def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("mean_balance", F.try_divide(F.col("total_balance"), F.col("with_balance"))))
 
 
+def segment_balance_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance carried along each month-over-month segment transition.
+
+    For customers present in both months of a consecutive pair: customers
+    per (month, source state, target state), and the sums of their month
+    balances in the first month (``balance_from``) and the second
+    (``balance_to``); NULL where no customer has one. Balances are pivoted to
+    one row per customer and joined to the month states on the customer, so
+    every join side holds one row per customer.
+    """
+    bal = month_balances(spark, data_dir).groupBy("entity_id").agg(
+        *[F.max(F.when(F.col("month") == F.lit(m), F.col("balance"))).alias(f"b{i}")
+          for i, m in enumerate(MONTHS)])
+    wide = month_wide(spark, data_dir).join(bal, "entity_id", "left")
+    structs = [F.struct(F.lit(MONTHS[i]).alias("month"), F.col(f"s{i}").alias("source_state"),
+                        F.col(f"s{i + 1}").alias("target_state"), F.col(f"b{i}").alias("b_from"),
+                        F.col(f"b{i + 1}").alias("b_to"))
+               for i in range(len(MONTHS) - 1)]
+    pairs = wide.select(F.inline(F.array(*structs))).where(
+        F.col("source_state").isNotNull() & F.col("target_state").isNotNull())
+    return pairs.groupBy("month", "source_state", "target_state").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("b_from").alias("balance_from"),
+        F.sum("b_to").alias("balance_to"))
+
+
 def distinct_events(activity: DataFrame) -> DataFrame:
     """Each event once: repeated deliveries are exact copies of one row."""
     return activity.dropDuplicates(["event_id"])
