@@ -138,8 +138,11 @@ def test_prefix_rollup_is_consistent(spark, sf001):
             assert w == sum(v for (d2, p2), v in weights.items() if d2 == depth + 1 and p2[:depth] == prefix)
 
 
-def test_latest_rows_keeps_keys_with_null_order(spark):
+@pytest.mark.parametrize("threshold", [0, 1 << 60])
+def test_latest_rows_keeps_keys_with_null_order(spark, threshold, monkeypatch):
+    from cohortflow.operators import paths as path_ops
     from cohortflow.operators.latest import latest_rows
+    monkeypatch.setattr(path_ops, "DICTIONARY_MIN_BYTES", threshold)
     rows = [(1, None, "a"), (1, None, "b"), (2, 5, "x"), (2, 7, "y"), (2, 7, "z")]
     df = spark.createDataFrame(rows, "k long, t long, v string")
     got = sorted(tuple(r) for r in latest_rows(df, ["k"], ["t", "v"], ["k", "t", "v"]).collect())
