@@ -152,3 +152,10 @@ def test_latest_rows_keeps_keys_with_null_order(spark, threshold, monkeypatch):
 def test_job_registry_covers_plans():
     from cohortflow.jobs import JOBS
     assert len(JOBS) >= 60 and all(callable(f) for f in JOBS.values())
+
+
+def test_command_line_runner_saves_a_table(spark, sf001):
+    from cohortflow.__main__ import main
+    main(["pair_transitions", sf001, "--save", "cli_pair_transitions"])
+    from cohortflow.plans.flow import pair_transitions
+    assert spark.table("cli_pair_transitions").count() == pair_transitions(spark, sf001).count()
