@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "cohort_links_by_product": paths.cohort_links_by_product,
     "cohort_paths_by_region": paths.cohort_paths_by_region,
     "flow_links_from_snapshots": paths.flow_links_from_snapshots,
+    "flow_nodes_from_snapshots": paths.flow_nodes_from_snapshots,
     "segment_flow_report": paths.segment_flow_report,
     # flow graphs from exported paths
     "flow_links": flow.flow_links,

@@ -103,22 +103,33 @@ def cohort_paths_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.count_paths(wide.join(ent, "entity_id", "left"), ["region", *FLOW_STAGES])
 
 
-def flow_links_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """June-cohort flow links built from the snapshots themselves.
+def snapshot_flow_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(links, nodes) of the June-cohort flow graph built from the snapshots.
 
     Cohort paths as in ``cohort_paths``, stage values recoded with the active
-    rules, then the same graph as the exported-path flow links: totals,
-    shares, rates, node ids in catalog order, hidden links removed. Lets a
-    report compare the exports with their source.
+    rules, then the same graph as the one built from the exported paths:
+    totals, shares, rates, node ids in catalog order, hidden links removed
+    from the links. Lets a report compare the exports with their source.
     """
     from cohortflow.operators.graph import build_flow_graph
     from cohortflow.sources.tables import PATH_STAGE_NAMES
     paths = P.cohort_paths(_snapshots(spark, data_dir), FLOW_MONTHS)
     recoded = recode_columns(paths, FLOW_STAGES, read_table(spark, data_dir, "recode_rules"))
-    links, _ = build_flow_graph(recoded, dict(zip(FLOW_STAGES, PATH_STAGE_NAMES)), "weight", "sum",
-                                state_order=read_table(spark, data_dir, "segment_catalog"),
-                                hidden_links=read_table(spark, data_dir, "hidden_links"))
-    return links
+    return build_flow_graph(recoded, dict(zip(FLOW_STAGES, PATH_STAGE_NAMES)), "weight", "sum",
+                            state_order=read_table(spark, data_dir, "segment_catalog"),
+                            hidden_links=read_table(spark, data_dir, "hidden_links"))
+
+
+def flow_links_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of the June-cohort flow graph built from the snapshots."""
+    return snapshot_flow_graph(spark, data_dir)[0]
+
+
+def flow_nodes_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes (value, stage share, id, label) of the June-cohort flow graph
+    built from the snapshots."""
+    nodes = snapshot_flow_graph(spark, data_dir)[1]
+    return nodes.select("node_id", "stage_idx", "stage", "state", "value", "stage_total", "pct", "label")
 
 
 def segment_flow_report(spark: SparkSession, data_dir: str, prefix: str = "segment_flow") -> DataFrame:
