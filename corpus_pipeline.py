@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import bpe, jaccard_join, line_dedup, mixing, quality
+from cohortflow.llm import bpe, jaccard_join, line_dedup, mixing, quality_rules
 from cohortflow.llm.frames import free_name, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.keep_good(docs, bpe.load_vocabulary())
+    return quality_rules.keep_good(docs, bpe.load_vocabulary())
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
