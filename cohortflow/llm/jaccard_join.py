@@ -25,8 +25,9 @@ from cohortflow.llm.components import components
 from cohortflow.llm.frames import saved
 from cohortflow.llm.words import blocks, mix, shingles
 
-# Share of the hash range in which sets are first searched for shingles of their own.
-SCREEN = 0.3
+# Sets are first searched for shingles of their own in a part of the hash range
+# that is this many times the share of a set in which similar sets may differ.
+SCREEN = 1.6
 # Parts of the hash range whose sizes outline a set.
 _PARTS = 32
 
@@ -158,7 +159,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     included, are linked with nothing. A row without an id links others but
     gives no component its name. Rows that repeat an id stand for themselves.
     """
-    sets = saved(shingle_sets(docs, id_col, text_col, words, SCREEN).drop("outline"), "shingle-sets")
+    sets = saved(shingle_sets(docs, id_col, text_col, words, SCREEN * (1 - percent / 100)).drop("outline"), "shingle-sets")
     candidates = saved(_candidates(docs, sets, id_col, text_col, words, percent), "candidates")
     roots = _linked_classes(candidates, percent).toDF("key", "root")
     classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
