@@ -25,9 +25,9 @@ from cohortflow.llm.components import components
 from cohortflow.llm.frames import saved
 from cohortflow.llm.words import blocks, mix, shingles
 
-# Sets are first searched for shingles of their own in a part of the hash range
-# that is this many times the share of a set in which similar sets may differ.
-SCREEN = 1.6
+# Sets are first searched for shingles of their own in a part of the hash range:
+# the share in which similar sets may differ, and this much more.
+SCREEN_MARGIN = 0.12
 # Parts of the hash range whose sizes outline a set.
 _PARTS = 32
 
@@ -78,18 +78,20 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, keep:
 def _candidates(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Whole sets of all classes that may have a partner.
 
-    ``sets`` holds part of each set's shingles. A set that alone owns as many
-    of them as a prefix is long shares too little with any other.
+    A set that alone owns as many shingles as a prefix is long shares too
+    little with any other, and part of the hash range is enough to see it.
     """
+    part = shingle_sets(docs, id_col, text_col, words, 1 - percent / 100 + SCREEN_MARGIN)
     filled = sets.where("key is not null")
-    own = (filled.select("key", F.explode("shingles").alias("shingle"))
+    own = (part.select("key", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
            .where("key = other").groupBy("key").agg(F.count("*").alias("own")))
     chosen = (filled.groupBy("key", "n").agg(F.min("id").alias("id")).join(own, "key", "left")
               .where(F.coalesce("own", F.lit(0)) < _prefix(F.col("n"), percent)).select("key", "id"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-    found = shingle_sets(texts.select("id", "text"), "id", "text", words)
-    return found.join(chosen.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+             .withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "key", "copy"]))
+    # Rows that repeat an id may have another text than the class's.
+    return shingle_sets(texts, "key", "text", words).where("id = key").drop("id")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -159,7 +161,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     included, are linked with nothing. A row without an id links others but
     gives no component its name. Rows that repeat an id stand for themselves.
     """
-    sets = saved(shingle_sets(docs, id_col, text_col, words, SCREEN * (1 - percent / 100)).drop("outline"), "shingle-sets")
+    sets = saved(shingle_sets(docs, id_col, text_col, words, 0).select("id", "n", "key"), "shingle-sets")
     candidates = saved(_candidates(docs, sets, id_col, text_col, words, percent), "candidates")
     roots = _linked_classes(candidates, percent).toDF("key", "root")
     classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))

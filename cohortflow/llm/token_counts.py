@@ -12,6 +12,7 @@ up to its number of tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.bpe import Encoder, Vocabulary, load_vocabulary, shared
 
-OUTSIDE = -1
-
 
 def token_starts(text: str, ids: np.ndarray, lengths: np.ndarray, blanks: np.ndarray) -> np.ndarray:
     """The character that decides where each token belongs.
@@ -72,9 +71,18 @@ def section_tokens(text: Column, sections: Column, vocabulary: Vocabulary) -> Co
 
 
 def line_sections(text: Column) -> Column:
-    """The lines of a text as sections; each holds the line feed that ends it."""
-    sizes = F.transform(F.split(text, "\n"), lambda line: F.length(line) + 1)
-    return sizes
+    """The lines of a text as sections; each holds the line feed that ends it. Null for null."""
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def run(texts: pa.Array) -> pa.Array:
+        rows = []
+        for value in texts:
+            ends = [0] if value.is_valid else None
+            for line in value.as_py().split("\n") if value.is_valid else ():
+                ends.append(ends[-1] + len(line) + 1)
+            rows.append(ends and [{"start": a, "end": b} for a, b in pairwise(ends)])
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    return run(text)
 
 
 def section_token_counts(docs: DataFrame, vocabulary: Vocabulary, sections: Column, id_col: str = "doc_id",

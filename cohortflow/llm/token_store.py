@@ -20,16 +20,14 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortflow.llm.frames import shared_folder
+from cohortflow.llm.frames import open_folder, shared_folder
 from cohortflow.llm.perfect_hash import PerfectHash
 from cohortflow.llm.words import mix
 
@@ -42,11 +40,6 @@ END_ID = 2
 _MANIFEST = "shard string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint"
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a URI or a plain path."""
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
-
-
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span a blank.
 
@@ -151,17 +144,12 @@ def write_store(docs: DataFrame, folder: str, definition: str, key_col: str = "d
      .mapInArrow(run, _MANIFEST).write.parquet(f"{folder}/manifest"))
 
 
-@lru_cache(maxsize=2)
-def _index(folder: str, shard: str) -> tuple[PerfectHash, dict[str, np.ndarray]]:
+def find(folder: str, shard: str, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """For each stored document with one of ``keys``: the key's place in ``keys``, first id and end in the shard."""
     files, path = open_folder(folder)
     with files.open_input_file(f"{path}/{shard}.npz") as source:
         parts = dict(np.load(source))
-    return PerfectHash(parts["sizes"], parts["bits"], parts["rank"]), parts
-
-
-def find(folder: str, shard: str, keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """For each stored document with one of ``keys``: the key's place in ``keys``, first id and end in the shard."""
-    index, parts = _index(folder, shard)
+    index = PerfectHash(parts["sizes"], parts["bits"], parts["rank"])
     slots = index.slots(keys.view(np.uint64))
     hit = np.flatnonzero(slots >= 0)
     hit = hit[parts["fingerprints"][slots[hit]] == fingerprint(keys[hit].view(np.uint64))]
