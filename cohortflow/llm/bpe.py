@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -72,6 +73,11 @@ class Vocabulary:
         return [i if slot >= 0 and self.tokens[i] == piece else -1
                 for piece, slot, i in zip(pieces, slots.tolist(), self.ids[slots].tolist(), strict=True)]
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """An encoder that later tasks of the same worker process go on using, with the words it knows."""
+        return Encoder(self)
+
     def pairs(self) -> dict[int, int]:
         """Id of the joined token for every two tokens that together are one; key ``left << 32 | right``."""
         ids = {token: i for i, token in enumerate(self.tokens)}
@@ -114,7 +120,7 @@ class Encoder:
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         wanted = set().union(*group)
-        new = wanted - self.known.keys()
+        new = {word for word in wanted if word not in self.known}
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, wanted
         self._learn(new)
@@ -122,13 +128,16 @@ class Encoder:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<i4")
 
     def _learn(self, chunks: Iterable[str]) -> None:
-        cut = {chunk: self.pieces(chunk) for chunk in chunks}
-        pieces = list({p for found in cut.values() for p in found} - self.known.keys())
+        # Letters after at most one space are one piece.
+        cut = {chunk: [chunk] if chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha()) else self.pieces(chunk)
+               for chunk in chunks}
+        pieces = list({p for found in cut.values() for p in found if p not in self.known})
         data = [p.encode() for p in pieces]
         for piece, raw, token in zip(pieces, data, self.vocabulary.lookup(data), strict=True):
             self.known[piece] = pack("<i", token) if token >= 0 else pack(f"<{len(m := self.merge(raw))}i", *m)
         for chunk, found in cut.items():
-            self.known[chunk] = b"".join(map(self.known.__getitem__, found))
+            if len(found) > 1:
+                self.known[chunk] = b"".join(map(self.known.__getitem__, found))
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair of lowest id, the leftmost of equals, until no pair is a token.
@@ -140,9 +149,10 @@ class Encoder:
         shift = end.bit_length()
         here = (1 << shift) - 1
         ids = [self.bytes[b] for b in piece]
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        joined = [joins(a << 32 | b) for a, b in pairwise(ids)] + [None]
-        heap = [pair << shift | i for i, pair in enumerate(joined) if pair is not None]
+        after, before = list(range(1, end + 1)), list(range(-1, end))
+        joined = [joins(a << 32 | b, -1) for a, b in pairwise(ids)]
+        joined.append(-1)
+        heap = [pair << shift | i for i, pair in enumerate(joined) if pair >= 0]
         heapify(heap)
         while heap:
             entry = heappop(heap)
@@ -151,16 +161,16 @@ class Encoder:
                 continue
             gone = after[i]
             right = after[i] = after[gone]
-            ids[i], joined[gone], joined[i] = token, None, None
-            if right < end:
-                before[right] = i
-                pair = joined[i] = joins(token << 32 | ids[right])
-                if pair is not None:
-                    heappush(heap, pair << shift | i)
-            left = before[i]
-            if left >= 0:
-                pair = joined[left] = joins(ids[left] << 32 | token)
-                if pair is not None:
+            before[right] = i
+            ids[i] = token
+            joined[gone] = joined[i] = -1
+            if right < end and (pair := joins(token << 32 | ids[right], -1)) >= 0:
+                joined[i] = pair
+                heappush(heap, pair << shift | i)
+            if i:
+                left = before[i]
+                pair = joined[left] = joins(ids[left] << 32 | token, -1)
+                if pair >= 0:
                     heappush(heap, pair << shift | left)
         out, i = [], 0
         while i < end:
@@ -188,7 +198,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(known.value)
+        encoder = known.value.encoder
         for texts in batches:
             yield id_lists((t.as_py() for t in texts), encoder)
 

@@ -64,7 +64,7 @@ class WordEncoder:
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         wanted = set().union(*group)
-        new = wanted - self.known.keys()
+        new = {word for word in wanted if word not in self.known}
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, wanted
         words = list(new)
