@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "pair_transitions": flow.pair_transitions,
     "transition_measures": flow.transition_measures,
     "custom_measure": flow.custom_measure,
+    "first_last_measures": flow.first_last_measures,
     "distinct_states": flow.distinct_states,
     "stack_stages": flow.stack_stages,
     "qualify_states": flow.qualify_states,
@@ -51,6 +52,7 @@ JOBS: dict[str, Job] = {
     "retention_curve": monthly.retention_curve,
     "segment_history": monthly.segment_history,
     "segment_tenure": monthly.segment_tenure,
+    "returns_after_gap": monthly.returns_after_gap,
     "balance_by_segment_month": monthly.balance_by_segment_month,
     "segment_balance_migration": monthly.segment_balance_migration,
     "activity_by_segment": monthly.activity_by_segment,

@@ -4,29 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType, DateType
 
 
 def latest_rows(snaps: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
     """One row per ``keys``: the greatest by ``order`` (NULL lowest).
 
-    On large inputs whose first sort column is fixed-width (a time or a
-    number), its maximum per key is found by a hash aggregation first and only the rows
-    holding it are kept (a join on the keys plus that column, which also
-    spreads a key with very many rows over its distinct values); the
-    remaining ties are broken by aggregating a struct whose first fields are
-    the sort keys. Partial aggregation shrinks a hot key before each shuffle.
+    The greatest struct whose first fields are the sort keys; partial
+    aggregation shrinks a hot key before the shuffle.
     """
-    from cohortflow.operators import paths as path_ops
-    from cohortflow.operators.lookup import estimated_bytes
     rest = [c for c in columns if c not in keys and c not in order]
-    first = order[0]
-    rows = snaps
-    fixed_width = isinstance(snaps.schema[first].dataType, (NumericType, TimestampType, TimestampNTZType, DateType))
-    if fixed_width and estimated_bytes(snaps) >= path_ops.DICTIONARY_MIN_BYTES:
-        top = snaps.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.max(first).alias("__top"))
-        cond = [snaps[k] == top[f"__k_{k}"] for k in keys] + [snaps[first].eqNullSafe(top["__top"])]
-        rows = snaps.join(top, cond, "left_semi")
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("__best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c)
-                                                         for c in columns if c not in keys])
+    return snaps.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c)
+                                                          for c in columns if c not in keys])

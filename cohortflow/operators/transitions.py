@@ -40,10 +40,22 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def resolve_aggregate(agg: Aggregate) -> Callable[[Column], Column]:
-    """A named aggregate, or the caller's ``Column -> Column`` function."""
+# Aggregates that depend on the order of rows.
+ORDERED = {"first": F.min_by, "last": F.max_by}
+
+
+def resolve_aggregate(agg: Aggregate, order: str | None = None) -> Callable[[Column], Column]:
+    """A named aggregate, or the caller's ``Column -> Column`` function.
+
+    ``first`` and ``last`` take the non-NULL value at the lowest and highest
+    ``order``, a column with distinct values.
+    """
     if callable(agg):
         return agg
+    if agg in ORDERED:
+        if order is None:
+            raise ValueError(f"{agg!r} needs an order column")
+        return lambda c: ORDERED[agg](c, F.when(c.isNotNull(), F.col(order)))
     if agg not in AGGREGATES:
         raise ValueError(f"unknown aggregate {agg!r}; known: {sorted(AGGREGATES)}")
     return AGGREGATES[agg]
@@ -80,14 +92,15 @@ def pair_values(df: DataFrame, source: str, target: str, measure: str,
 
 
 def link_values(df: DataFrame, stages: Sequence[str], measure: str,
-                agg: Aggregate = "sum", by: Sequence[str] = ()) -> DataFrame:
+                agg: Aggregate = "sum", by: Sequence[str] = (), order: str | None = None) -> DataFrame:
     """Aggregate ``measure`` per observed link between adjacent stages.
 
     Only observed pairs appear. The aggregate applies to the input rows as
-    given, so repeated paths each count.
+    given, so repeated paths each count. ``order`` is the column that
+    ``first`` and ``last`` go by.
     """
-    fn = resolve_aggregate(agg)
-    pairs = stage_pairs(df, stages, carry=[*by, measure])
+    fn = resolve_aggregate(agg, order)
+    pairs = stage_pairs(df, stages, carry=list(dict.fromkeys([*by, measure, *([order] if order else [])])))
     keys = [*by, "stage_idx", "source_state", "target_state"]
     return pairs.groupBy(*keys).agg(fn(F.col(measure)).alias("value"))
 

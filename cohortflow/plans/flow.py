@@ -110,6 +110,14 @@ def transition_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.link_values(cohort_extracts(spark, data_dir), STAGES, "balance_sum", "mean")
 
 
+def first_last_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last known exported balance per link, by export date and then extract."""
+    rows = cohort_extracts(spark, data_dir).withColumn("exported", F.struct("export_date", "extract_id"))
+    pairs = T.stage_pairs(rows, STAGES, carry=["balance_sum", "exported"])
+    ends = [T.resolve_aggregate(end, "exported")(F.col("balance_sum")).alias(f"{end}_value") for end in ("first", "last")]
+    return pairs.groupBy("stage_idx", "source_state", "target_state").agg(*ends)
+
+
 def count_spread(c: Column) -> Column:
     """Largest minus smallest value of a group: a caller-defined link aggregate."""
     return F.max(c) - F.min(c)

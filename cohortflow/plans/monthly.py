@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators import monthly as M
-from cohortflow.operators import paths as path_ops
-from cohortflow.operators.lookup import estimated_bytes
 from cohortflow.operators.paths import month_starts, stage_names
 from cohortflow.sources.tables import read_table
 
@@ -105,29 +103,29 @@ def segment_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs")))
 
 
+def returns_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who were absent for some months and came back, by state before and after."""
+    by_customer = Window.partitionBy("entity_id").orderBy("month_idx")
+    steps = M.month_states_long(month_wide(spark, data_dir), MONTHS).select(
+        "entity_id", F.lag("state").over(by_customer).alias("left_state"),
+        (F.col("month_idx") - F.lag("month_idx").over(by_customer) - 1).alias("months_away"),
+        F.col("state").alias("return_state"))
+    return (steps.where(F.col("months_away") > 0).groupBy("left_state", "months_away", "return_state")
+            .agg(F.count(F.lit(1)).alias("returns"), F.count_distinct("entity_id").alias("customers")))
+
+
 def month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """``entity_id, month, balance``: one balance per customer and 2024 month.
 
     The non-NULL balance of the customer's latest-loaded row dated exactly
-    that month (ties to the larger balance). On large inputs it is found
-    with hash aggregations only: the latest load time per customer-month,
-    then the largest balance among the rows loaded then (a join on customer,
-    month and load time, which spreads a very active customer over its
-    loads); small inputs use one aggregation of (load time, balance) pairs.
+    that month (ties to the larger balance).
     """
     snaps = read_table(spark, data_dir, "segment_snapshots").select(
         "entity_id", "reporting_date", "balance", "loaded_at").where(
         F.col("reporting_date").isin(MONTHS) & F.col("balance").isNotNull())
-    keys = ["entity_id", "reporting_date"]
-    if estimated_bytes(snaps) < path_ops.DICTIONARY_MIN_BYTES:
-        # Small input: one aggregation of (load time, balance) pairs.
-        latest = F.max(F.struct("loaded_at", "balance"))
-        return snaps.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
-            latest["balance"].alias("balance"))
-    last = snaps.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
-    at_last = snaps.join(last, [*keys, "loaded_at"], "left_semi")
-    return at_last.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
-        F.max("balance").alias("balance"))
+    latest = F.max(F.struct("loaded_at", "balance"))
+    return snaps.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
+        latest["balance"].alias("balance"))
 
 
 def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:

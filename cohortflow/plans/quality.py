@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.dictionary import decode, encode, label_codes
 from cohortflow.operators.latest import latest_rows
-from cohortflow.operators import paths as path_ops
-from cohortflow.operators.lookup import active_renames, estimated_bytes, sized_broadcast
+from cohortflow.operators.lookup import active_renames, sized_broadcast
 from cohortflow.operators.recode import recode_columns
 from cohortflow.plans.monthly import MONTHS, distinct_events
 from cohortflow.sources.tables import read_table
@@ -27,26 +25,13 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-dates whose rows disagree on the segment, with the value kept.
 
     Rows are first counted per (customer, date, segment), which collapses
-    repeated loads before the second, per-(customer, date) aggregation. On
-    large inputs the greatest label is taken through its order-preserving
-    code, so that aggregation hashes instead of sorting.
+    repeated loads before the second, per-(customer, date) aggregation.
     """
     snaps = read_table(spark, data_dir, "segment_snapshots")
     per_value = snaps.groupBy("entity_id", "reporting_date", "segment").agg(F.count(F.lit(1)).alias("__n"))
-    keys = ["entity_id", "reporting_date"]
-    codes = None
-    if estimated_bytes(snaps) >= path_ops.DICTIONARY_MIN_BYTES:
-        codes = label_codes(snaps, "segment")
-    if codes is None:
-        return (per_value.groupBy(*keys)
-                .agg(F.sum("__n").alias("rows"), F.count("segment").alias("segments"),
-                     F.max("segment").alias("kept"))
-                .where(F.col("segments") >= 2))
-    coded = encode(per_value, "segment", codes, alias="kept")
-    out = (coded.groupBy(*keys)
-           .agg(F.sum("__n").alias("rows"), F.count("segment").alias("segments"), F.max("kept").alias("kept"))
-           .where(F.col("segments") >= 2))
-    return decode(out, ["kept"], codes)
+    return (per_value.groupBy("entity_id", "reporting_date")
+            .agg(F.sum("__n").alias("rows"), F.count("segment").alias("segments"), F.max("segment").alias("kept"))
+            .where(F.col("segments") >= 2))
 
 
 def offgrid_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.dates import outside_range
 from cohortflow.operators.recode import replace_values
-from cohortflow.sources.catalog import drop_table, refresh_table, save_table, stage, staging_name
+from cohortflow.sources.catalog import (drop_table, refresh_table, save_table, set_table_property, stage,
+                                        staging_name, table_property)
 from cohortflow.sources.csv import read_csv, write_csv
 from cohortflow.sources.jdbc import read_jdbc
 from cohortflow.sources.tables import SCHEMAS
@@ -24,6 +25,9 @@ from cohortflow.sources.tables import SCHEMAS
 # becomes its short form.
 PATH_FILE_RENAMES = {"1-Active Customer": "1-Active"}
 
+# Table property naming the staging table that is being written over the table.
+_OVERWRITING = "cohortflow.overwriting.from"
+
 
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
@@ -50,8 +54,9 @@ def delete_date_range(spark: SparkSession, table: str, column: str, start, end)
     else is touched. Otherwise the surviving rows are staged in a table and
     written back over ``table`` with a static overwrite (so emptied
     partitions disappear); the staging table is dropped only after that
-    succeeds, and a rerun after a stop reuses a complete staging table.
-    Returns a scan of the table.
+    succeeds. The table is marked before it is overwritten: a rerun after a
+    stop finishes from the staged rows if the mark is set, and otherwise
+    starts anew from the table. Returns a scan of the table.
     """
     parts = _partition_columns(spark, table)
     if parts == [column]:
@@ -72,14 +77,19 @@ def delete_date_range(spark: SparkSession, table: str, column: str, start, end)
     staging = staging_name(table, column, start, end)
     dtype = spark.table(table).schema[column].dataType.simpleString()
     lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
+    if table_property(spark, table, _OVERWRITING) != staging:
+        # The table is still whole, and may have new rows since a stopped run staged it.
+        drop_table(spark, staging)
     survivors = spark.table(table).where(F.col(column).isNull() | outside_range(column, lo, hi))
     staged = stage(survivors, staging)
+    set_table_property(spark, table, _OVERWRITING, staging)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
         staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    set_table_property(spark, table, _OVERWRITING, "")
     drop_table(spark, staging)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -99,6 +109,7 @@ def reload_date_range(spark: SparkSession, table: str, source: DataFrame, column
     lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
     fresh = source.where((F.col(column) >= lo) & (F.col(column) < hi)).distinct()
     staging = staging_name(table, "reload", column, start, end)
+    drop_table(spark, staging)
     staged = stage(fresh, staging)
     delete_date_range(spark, table, column, start, end)
     staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)

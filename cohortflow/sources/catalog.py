@@ -54,9 +54,7 @@ def staging_name(table: str, *parts) -> str:
 
 
 def is_complete(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    return table_property(spark, name, _COMPLETE) == "true"
+    return completed(spark, name) is not None
 
 
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
@@ -68,15 +66,25 @@ def set_table_property(spark: SparkSession, name: str, key: str, value: str) ->
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to staging table ``name`` unless a complete copy exists."""
+def stage(df: DataFrame, name: str, note: str = "true") -> DataFrame:
+    """Write ``df`` to staging table ``name`` unless a complete copy exists.
+
+    The table is managed by the catalog, so dropping it deletes its files.
+    ``note`` is kept with a complete copy (see ``completed``).
+    """
     spark = df.sparkSession
     if not is_complete(spark, name):
-        save_table(df, name)
-        set_table_property(spark, name, _COMPLETE, "true")
+        drop_table(spark, name)
+        df.write.format("parquet").saveAsTable(name)
+        set_table_property(spark, name, _COMPLETE, note)
     return spark.table(name)
 
 
+def completed(spark: SparkSession, name: str) -> str | None:
+    """The note of a complete staging table, None if there is none."""
+    return table_property(spark, name, _COMPLETE) if spark.catalog.tableExists(name) else None
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for."""
     spark = df.sparkSession
@@ -109,7 +117,7 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[s
     merged = latest_rows(current.unionByName(updates), keys, order, columns).select(*columns)
     name = staging_name(table, "upsert")
     drop_table(spark, name)
-    staged = save_table(merged, name)
+    staged = stage(merged, name)
     overwrite_partitions(staged, table)
     drop_table(spark, name)
     spark.catalog.refreshTable(table)

@@ -3,7 +3,9 @@
 Redeliveries are dropped with a watermarked de-duplication on ``event_id``
 (copies of an event are exact, so they share its event time). Aggregates are
 kept per day, which lets the state of a day be dropped once it is older than
-the accepted lateness.
+the accepted lateness. Windows of a day start at midnight UTC, so in other
+time zones a calendar day lies in two of them; its parts (``span``) are logged
+apart and summed when they are folded.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded
                                          replace_partitions, run_available, with_event_time)
 
 
-
 def unique_events(stream: DataFrame) -> DataFrame:
     """Timed events, each ``event_id`` once."""
     return with_event_time(stream).dropDuplicatesWithinWatermark(["event_id"])
@@ -43,17 +44,19 @@ def daily_counts(spark: SparkSession, source_dir: str, log_dir: str, checkpoint:
     rebuilds the result only for the days those batches touched.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch))
-    agg = (events.groupBy(F.window("__et", "1 day").alias("w"), "event_type", "entity_id")
+    agg = (events.groupBy(F.window("__et", "1 day").alias("w"), F.to_date("event_ts").alias("day"), "event_type",
+                          "entity_id")
            .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount")))
     def prepare(b: DataFrame) -> DataFrame:
-        return b.select(F.to_date(F.col("w.start")).alias("day"), "event_type", "entity_id", "events", "amount")
+        return b.select("day", F.unix_seconds("w.start").alias("span"), "event_type", "entity_id", "events", "amount")
 
     run_available(_start(agg, log_dir, checkpoint, prepare))
-    schema = "day DATE, event_type STRING, entity_id BIGINT, events BIGINT, amount DOUBLE"
+    schema = "day DATE, span BIGINT, event_type STRING, entity_id BIGINT, events BIGINT, amount DOUBLE"
     grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_customer",
-                                    ["day", "event_type", "entity_id"], "day")
+                                    ["day", "span", "event_type", "entity_id"], "day", [table])
     if touched is not None:
-        rows = grain.join(sized_broadcast(touched), "day", "left_semi")
+        rows = (grain.join(sized_broadcast(touched), "day", "left_semi").groupBy("event_type", "day", "entity_id")
+                .agg(F.sum("events").alias("events"), F.sum("amount").alias("amount")))
         result = rows.groupBy("event_type", "day").agg(
             F.sum("events").alias("events"), F.count(F.lit(1)).alias("customers"),
             F.sum("amount").alias("amount_total"))
@@ -72,14 +75,15 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch)
                            .where(F.col("event_type") == "PAYMENT"))
-    agg = (events.groupBy(F.window("__et", "1 day").alias("w"), "entity_id")
+    agg = (events.groupBy(F.window("__et", "1 day").alias("w"), F.to_date("event_ts").alias("day"), "entity_id")
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
     def prepare(b: DataFrame) -> DataFrame:
-        return b.select(F.to_date(F.col("w.start")).alias("day"), "entity_id", "payments", "amount")
+        return b.select("day", F.unix_seconds("w.start").alias("span"), "entity_id", "payments", "amount")
 
     run_available(_start(agg, log_dir, checkpoint, prepare))
-    schema = "day DATE, entity_id BIGINT, payments BIGINT, amount DOUBLE"
-    grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_day", ["day", "entity_id"], "day")
+    schema = "day DATE, span BIGINT, entity_id BIGINT, payments BIGINT, amount DOUBLE"
+    grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_day", ["day", "span", "entity_id"], "day",
+                                    [table])
     if touched is not None:
         months = touched.select(F.trunc("day", "month").alias("month")).distinct()
         rows = grain.withColumn("month", F.trunc("day", "month")).join(sized_broadcast(months), "month", "left_semi")
@@ -189,7 +193,7 @@ def sessions(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str
     run_available(q)
     grain, touched, last = fold_log(
         spark, log_dir, _SESSION_SCHEMA + ", day DATE", f"{table}_versions",
-        ["entity_id", "session_start", "last_event"], "day")
+        ["entity_id", "session_start", "last_event"], "day", [table])
     if touched is not None:
         rows = grain.join(sized_broadcast(touched), "day", "left_semi").where(~F.col("replaced"))
         replace_partitions(rows.select("entity_id", "session_start", "last_event", "events", "day"),

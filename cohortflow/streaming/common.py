@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,21 +57,35 @@ def _folded_key(log_dir: str) -> str:
     return "cohortflow.folded." + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
 
 
+def folded_through(spark: SparkSession, table: str, log_dir: str, derived: Sequence[str] = ()) -> int:
+    """The last batch of ``log_dir`` that ``table`` holds, -1 for none.
+
+    Batch numbers mean something within one log only. A table without a mark
+    of this log belongs to another stream: it is dropped, with the ``derived``
+    tables, to be rebuilt from this log alone.
+    """
+    from cohortflow.sources.catalog import drop_table, table_property
+    mark = table_property(spark, table, _folded_key(log_dir)) if spark.catalog.tableExists(table) else None
+    if mark is None:
+        for name in (table, *derived):
+            drop_table(spark, name)
+        return -1
+    return int(mark)
+
+
 def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: list[str],
-             partition_col: str) -> tuple[DataFrame, DataFrame | None, int | None]:
+             partition_col: str, derived: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None, int | None]:
     """Upsert the log batches not yet folded into ``table`` (latest batch wins).
 
     ``table`` keeps, per ``keys``, the row of the latest batch that logged it,
     partitioned by ``partition_col``; only partitions touched by new batches
     are rewritten. Returns the table, the distinct touched partition values
     (None if nothing was new) and the last new batch id. Call ``mark_folded``
-    after the derived tables are updated; folding a batch twice changes
+    after the ``derived`` tables are updated; folding a batch twice changes
     nothing, so a stop in between is harmless.
     """
-    from cohortflow.sources.catalog import table_property, upsert_latest
-    folded = -1
-    if spark.catalog.tableExists(table):
-        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    from cohortflow.sources.catalog import upsert_latest
+    folded = folded_through(spark, table, log_dir, derived)
     new = read_log(spark, log_dir, schema).where(F.col("batch_id") > folded)
     last = new.agg(F.max("batch_id")).first()[0]
     if last is None:

@@ -9,7 +9,6 @@ row changes one of them.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,10 +20,10 @@ from cohortflow.operators.lookup import active_renames
 from cohortflow.plans.monthly import MONTHS
 from cohortflow.operators.latest import latest_rows
 from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
-from cohortflow.sources.catalog import (drop_table, save_table, set_table_property, stage, staging_name,
-                                        table_property, upsert_latest)
+from cohortflow.sources.catalog import completed, drop_table, save_table, stage, staging_name, upsert_latest
 from cohortflow.sources.tables import SCHEMAS
-from cohortflow.streaming.common import read_log, read_stream, replace_partitions, run_available
+from cohortflow.streaming.common import (folded_through, mark_folded, read_log, read_stream, replace_partitions,
+                                         run_available)
 
 
 def _recode_stream(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,9 +70,7 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     q = (checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_available(q)
-    folded = -1
-    if spark.catalog.tableExists(table):
-        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    folded = folded_through(spark, table, log_dir, [quarantine_table])
     # The quarantine keeps its batch id as partition: new batches replace only
     # their own partitions, so a rerun rewrites them identically.
     bad = read_log(spark, quarantine_dir, SCHEMAS["segment_snapshots"] + ", reason STRING")
@@ -83,11 +80,6 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     return fold_into(spark, log_dir, table)
 
 
-def _folded_key(log_dir: str) -> str:
-    """Table property holding the last batch of ``log_dir`` folded into a table."""
-    return "cohortflow.folded." + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
-
-
 def fold_into(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     """Upsert the logged batches not yet folded into the curated table.
 
@@ -96,16 +88,14 @@ def fold_into(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     twice changes nothing, so a stop between the upsert and the bookkeeping
     is harmless.
     """
-    folded = -1
-    if spark.catalog.tableExists(table):
-        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    folded = folded_through(spark, table, log_dir)
     log = read_log(spark, log_dir, SCHEMAS["segment_snapshots"]).where(F.col("batch_id") > folded)
     last = log.agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.table(table).select(*SNAPSHOT_COLUMNS)
     out = upsert_latest(log.drop("batch_id"), table, ["entity_id", "reporting_date"], LATEST_ORDER,
                         "reporting_date")
-    set_table_property(spark, table, _folded_key(log_dir), str(last))
+    mark_folded(spark, table, log_dir, last)
     return out.select(*SNAPSHOT_COLUMNS)
 
 
@@ -171,16 +161,18 @@ def transition_counts(spark: SparkSession, source_dir: str, rules: DataFrame,
 def add_corrections(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     """Add the corrections of batches not yet counted to the result table.
 
-    Sums are not idempotent, so the new totals are first written to a
-    staging table named after the last batch they include and marked
-    complete; the result is overwritten from it, then the batch is recorded.
-    A run stopped after the overwrite reuses the complete staging table
-    instead of adding the same batches again.
+    Sums are not idempotent, so the new totals are first written to the log's
+    staging table for this result, which is marked complete with the last
+    batch it includes; the result is overwritten from it, then the batch is
+    recorded. A run after a stop first finishes a complete staging table, and
+    then adds the batches that came later.
     """
     keys = ["month", "source_state", "target_state"]
-    folded = -1
-    if spark.catalog.tableExists(table):
-        folded = int(table_property(spark, table, _folded_key(log_dir)) or -1)
+    name = staging_name(table, "corrections", log_dir)
+    through = completed(spark, name)
+    if through is not None:
+        _publish_totals(spark, name, table, log_dir, int(through))
+    folded = folded_through(spark, table, log_dir)
     new = read_log(spark, log_dir, _DELTA_SCHEMA).where(F.col("batch_id") > folded)
     last = new.agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -191,16 +183,21 @@ def add_corrections(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
         merged = _add(current, deltas, keys)
     else:
         merged = deltas.select(*keys, F.col("__delta").alias("customers"))
-    name = staging_name(table, "through", last)
-    staged = stage(merged.where(F.col("customers") > 0), name)
+    stage(merged.where(F.col("customers") > 0), name, str(last))
+    _publish_totals(spark, name, table, log_dir, last)
+    return spark.table(table)
+
+
+def _publish_totals(spark: SparkSession, name: str, table: str, log_dir: str, last: int) -> None:
+    """Write complete totals over the result, record their last batch, and drop them."""
+    staged = spark.table(name)
     if spark.catalog.tableExists(table):
         staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     else:
         save_table(staged, table)
-    set_table_property(spark, table, _folded_key(log_dir), str(last))
+    mark_folded(spark, table, log_dir, last)
     drop_table(spark, name)
     spark.catalog.refreshTable(table)
-    return spark.table(table)
 
 
 def _add(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:

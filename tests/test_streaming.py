@@ -123,12 +123,42 @@ def test_corrections_are_added_once(spark, scratch_dir):
     first = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
     again = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
     assert first == again == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 2)]
-    # A run that stopped after staging batch 1 but before recording it: the
-    # complete staging table is reused, so batch 1 is counted once.
-    spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", -1)], snapshots._DELTA_SCHEMA) \
-        .write.parquet(f"{log}/batch_id=1")
+    # A run that stopped between staging batch 1 and recording it, after which
+    # batch 2 arrived: both are counted once.
+    for batch, delta in ((1, -1), (2, 5)):
+        spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", delta)], snapshots._DELTA_SCHEMA) \
+            .write.parquet(f"{log}/batch_id={batch}")
     staged = spark.createDataFrame([(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 1)],
                                    "month date, source_state string, target_state string, customers bigint")
-    C.stage(staged, C.staging_name("delta_probe", "through", 1))
+    name = C.staging_name("delta_probe", "corrections", log)
+    C.stage(staged, name, "1")
     got = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
-    assert got == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 1)]
+    assert got == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 6)]
+    assert not os.path.exists(f"{spark.conf.get('spark.sql.warehouse.dir').removeprefix('file:')}/{name}")
+
+
+def test_streams_into_the_same_table_stay_apart(spark, scratch_dir):
+    for n, events in enumerate(([_event(i, 10, i) for i in range(7)], [_event(i, 11, i) for i in range(2)])):
+        folder = f"{scratch_dir}/{n}"
+        _deliver(spark, f"{folder}/src", [events])
+        rows = activity.daily_counts(spark, f"{folder}/src", f"{folder}/log", f"{folder}/ck", table="shared_counts").collect()
+        assert [r.events for r in rows] == [len(events)]
+        log = f"{folder}/deltas"
+        spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", n + 1)], snapshots._DELTA_SCHEMA) \
+            .write.parquet(f"{log}/batch_id=0")
+        assert [r.customers for r in snapshots.add_corrections(spark, log, "shared_deltas").collect()] == [n + 1]
+
+
+def test_days_follow_the_session_time_zone(spark, scratch_dir):
+    # Made-up events: early on 2 March and late on 1 March.
+    events = [_event(1, 10, 18 * 60), _event(2, 10, 14 * 60), _event(3, 10, 19 * 60)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for n, zone in enumerate(("UTC", "Asia/Ho_Chi_Minh", "America/Lima")):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            folder = f"{scratch_dir}/{n}"
+            _deliver(spark, f"{folder}/src", [events])
+            rows = activity.daily_counts(spark, f"{folder}/src", f"{folder}/log", f"{folder}/ck", table="zoned_counts")
+            assert sorted((r.day.day, r.events, r.customers) for r in rows.collect()) == [(1, 1, 1), (2, 2, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -50,6 +50,26 @@ def test_delete_compact_text_days(spark):
     assert got == [1, 4, 5, 6]
 
 
+def test_restart_before_the_overwrite_keeps_new_rows(spark):
+    _table(spark, "late_delete", False)
+    staging = C.staging_name("late_delete", "d", "2024-03-01", "2024-06-01")
+    C.stage(spark.table("late_delete").where("id = 1"), staging)  # a run that stopped after staging
+    spark.createDataFrame([(9, dt.date(2024, 7, 1), "new")], "id long, d date, v string").write.insertInto("late_delete")
+    got = J.delete_date_range(spark, "late_delete", "d", "2024-03-01", "2024-06-01")
+    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5, 9]
+
+
+def test_restart_during_the_overwrite_finishes_from_staging(spark):
+    _table(spark, "half_delete", False)
+    staging = C.staging_name("half_delete", "d", "2024-03-01", "2024-06-01")
+    C.stage(spark.table("half_delete").where("id in (1, 4, 5)"), staging)
+    C.set_table_property(spark, "half_delete", J._OVERWRITING, staging)
+    spark.table("half_delete").limit(0).write.mode("overwrite").format("parquet").save(f"{C.table_location(spark, 'half_delete')}")
+    spark.catalog.refreshTable("half_delete")
+    got = J.delete_date_range(spark, "half_delete", "d", "2024-03-01", "2024-06-01")
+    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5]
+
+
 def test_restart_after_stop_reuses_complete_staging(spark):
     _table(spark, "restart_delete", False)
     staging = C.staging_name("restart_delete", "d", "2024-03-01", "2024-06-01")
