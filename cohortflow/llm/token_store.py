@@ -4,7 +4,8 @@ A store is a folder of shards and a manifest. Documents lie in the order of
 their keys, so a shard covers a range of keys. A shard has two files:
 
 ``<name>.bin``  the ids of its documents one after another, as little-endian
-                unsigned 32-bit integers, without header or separators;
+                unsigned integers, without header or separators; they have 16
+                bits if the vocabulary allows it, else 32;
 ``<name>.npz``  its index: a minimal perfect hash over the keys, and per slot a
                 fingerprint of the key, the first document with that key and
                 how many there are; ``offsets`` has each document's first id.
@@ -20,6 +21,9 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +41,22 @@ GROUP_CHARS = 1 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
-_MANIFEST = "shard string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint"
+_MANIFEST = "shard string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint, id_bytes int"
+
+
+@dataclass
+class Definition:
+    """A tokenizer's JSON, and the encoder that a worker process makes from it once."""
+
+    text: str
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.text)
+
+    def id_bytes(self, end_id: int | None) -> int:
+        """Bytes that hold every id."""
+        return 2 if max(Tokenizer.from_str(self.text).get_vocab_size(), (end_id or 0) + 1) <= 1 << 16 else 4
 
 
 class WordEncoder:
@@ -69,7 +88,7 @@ class WordEncoder:
             self.known, new = {}, wanted
         words = list(new)
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = pack(f"<{len(ids := found.ids)}I", *ids)
         for words in group:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
@@ -77,7 +96,8 @@ class WordEncoder:
 class _Shard:
     """One shard while it is written."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, id_bytes: int):
+        self.id_bytes = id_bytes
         self.files, self.path = open_folder(folder)
         self.files.create_dir(self.path, recursive=True)
         self.name = f"shard-{uuid.uuid4().hex}"
@@ -87,12 +107,12 @@ class _Shard:
         self.ids = 0
 
     def add(self, key: int, ids: np.ndarray) -> None:
-        self.out.write(ids.astype("<u4").tobytes())
+        self.out.write(ids.astype(f"<u{self.id_bytes}").tobytes())
         self.keys.append(key)
         self.sizes.append(len(ids))
         self.ids += len(ids)
 
-    def close(self) -> tuple[str, int, int, int, int]:
+    def close(self) -> tuple[str, int, int, int, int, int]:
         self.out.close()
         keys, first, copies = np.unique(np.array(self.keys, np.int64), return_index=True, return_counts=True)
         hashes = keys.view(np.uint64)
@@ -103,7 +123,7 @@ class _Shard:
         with self.files.open_output_stream(f"{self.path}/{self.name}.npz") as out:
             np.savez(out, sizes=index.sizes, bits=index.bits, rank=index.rank, fingerprints=fingerprints, first=starts,
                      copies=counts, offsets=np.concatenate(([0], np.cumsum(self.sizes, dtype=np.int64))))
-        return self.name, self.keys[0], self.keys[-1], len(self.keys), self.ids
+        return self.name, self.keys[0], self.keys[-1], len(self.keys), self.ids, self.id_bytes
 
 
 def fingerprint(keys: np.ndarray) -> np.ndarray:
@@ -119,15 +139,18 @@ def write_store(docs: DataFrame, folder: str, definition: str, key_col: str = "d
     without a key raise an error, rows that repeat a key are all kept, in the
     order of a hash of their texts. An empty table gives a store without shards.
     """
+    known = docs.sparkSession.sparkContext.broadcast(Definition(definition))
+    id_bytes = known.value.id_bytes(end_id)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, made = WordEncoder(definition), None, []
+        encoder, shard, made = known.value.encoder, None, []
         end = np.array([] if end_id is None else [end_id], np.uint32)
         for batch in batches:
             texts = (text.as_py() or "" for text in batch.column(1))
             for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
                 if key is None:
                     raise ValueError("a document without a key can't be stored")
-                shard = shard or _Shard(folder)
+                shard = shard or _Shard(folder, id_bytes)
                 shard.add(key, np.concatenate((ids, end)))
                 if shard.ids >= SHARD_IDS:
                     made.append(shard.close())
@@ -135,8 +158,9 @@ def write_store(docs: DataFrame, folder: str, definition: str, key_col: str = "d
         if shard:
             made.append(shard.close())
         if made:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made, strict=True)],
-                                             names=["shard", "first_key", "last_key", "n_docs", "n_ids"])
+            columns = [pa.array(c) for c in zip(*made, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns[:-1], columns[-1].cast(pa.int32())],
+                                             names=["shard", "first_key", "last_key", "n_docs", "n_ids", "id_bytes"])
 
     order = [F.col("key"), F.xxhash64("text")]
     (docs.select(F.col(key_col).cast("bigint").alias("key"), F.col(text_col).alias("text"))
@@ -168,7 +192,7 @@ def read_documents(keys: DataFrame, folder: str, take: Callable[[np.ndarray], in
     spark = keys.sparkSession
     # One row per shard, each of up to SHARD_IDS ids or one task's documents.
     shards = sorted(map(tuple, spark.read.parquet(f"{folder}/manifest").collect()), key=lambda s: (s[1], s[2], s[0]))
-    names = [s[0] for s in shards]
+    names, widths = [s[0] for s in shards], [s[5] for s in shards]
     first, last = (np.array([s[i] for s in shards], np.int64) for i in (1, 2))
     base = np.concatenate(([0], np.cumsum([s[4] for s in shards], dtype=np.int64)))
 
@@ -181,10 +205,10 @@ def read_documents(keys: DataFrame, folder: str, take: Callable[[np.ndarray], in
             low, high = np.searchsorted(last, wanted[0]), np.searchsorted(first, wanted[-1], "right")
             for i in range(low, high):
                 near = wanted[(wanted >= first[i]) & (wanted <= last[i])]
-                rows = []
+                rows, width = [], widths[i]
                 with files.open_input_file(f"{path}/{names[i]}.bin") as source:
                     for k, start, end in find(folder, names[i], near):
-                        ids = np.frombuffer(source.read_at(4 * (end - start), 4 * start), "<u4")
+                        ids = np.frombuffer(source.read_at(width * (end - start), width * start), f"<u{width}")
                         rows.append((int(near[k]), int(base[i]) + start, end - start, take(ids)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
