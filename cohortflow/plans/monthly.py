@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators import monthly as M
 from cohortflow.operators.paths import month_starts, stage_names
+from cohortflow.operators.recode import recode_columns
 from cohortflow.sources.tables import read_table
 
 # The twelve reporting months of 2024.
@@ -129,10 +130,18 @@ def month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and mean balance per month and state, one balance per customer-month."""
-    states = M.month_states_long(month_wide(spark, data_dir), MONTHS).select("entity_id", "month", "state")
-    joined = states.join(month_balances(spark, data_dir), ["entity_id", "month"], "left")
-    return (joined.groupBy("month", "state")
+    """Total and mean balance per month and state, one balance per customer-month.
+
+    State and balance come from one aggregation over the customer's rows of the month.
+    """
+    rows = read_table(spark, data_dir, "segment_snapshots").where(F.col("reporting_date").isin(MONTHS))
+    rows = recode_columns(rows.select("entity_id", "reporting_date", "segment", "balance", "loaded_at"),
+                          ["segment"], read_table(spark, data_dir, "recode_rules"))
+    latest = F.max(F.when(F.col("balance").isNotNull(), F.struct("loaded_at", "balance")))
+    per_customer = (rows.groupBy("entity_id", F.col("reporting_date").alias("month"))
+                    .agg(F.max("segment").alias("state"), latest["balance"].alias("balance"))
+                    .where(F.col("state").isNotNull()))
+    return (per_customer.groupBy("month", "state")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count("balance").alias("with_balance"),
                  F.sum("balance").alias("total_balance"))

@@ -74,11 +74,12 @@ def folded_through(spark: SparkSession, table: str, log_dir: str, derived: Seque
 
 
 def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: list[str],
-             partition_col: str, derived: Sequence[str] = ()) -> tuple[DataFrame, DataFrame | None, int | None]:
-    """Upsert the log batches not yet folded into ``table`` (latest batch wins).
+             partition_col: str, derived: Sequence[str] = (),
+             order: Sequence[str] = ("batch_id",)) -> tuple[DataFrame, DataFrame | None, int | None]:
+    """Upsert the log batches not yet folded into ``table``.
 
-    ``table`` keeps, per ``keys``, the row of the latest batch that logged it,
-    partitioned by ``partition_col``; only partitions touched by new batches
+    ``table`` keeps, per ``keys``, the greatest row by ``order`` (by default
+    that of the latest batch), partitioned by ``partition_col``; only partitions touched by new batches
     are rewritten. Returns the table, the distinct touched partition values
     (None if nothing was new) and the last new batch id. Call ``mark_folded``
     after the ``derived`` tables are updated; folding a batch twice changes
@@ -91,7 +92,7 @@ def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: l
     if last is None:
         return spark.table(table), None, None
     touched = new.select(partition_col).distinct()
-    merged = upsert_latest(new, table, keys, ["batch_id"], partition_col)
+    merged = upsert_latest(new, table, keys, list(order), partition_col)
     return merged, touched, last
 
 

@@ -2,28 +2,25 @@
 
 ``ingest`` validates rows, quarantines the bad ones and keeps the latest
 load per customer and month. ``transition_counts`` keeps month-over-month
-transition counts current: a custom stateful operator holds each customer's
-twelve month states and emits count corrections whenever a late or restated
-row changes one of them.
+transition counts current: it keeps each customer's month states in a table
+and recounts the months that late or restated rows touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortflow.operators.lookup import active_renames
+from cohortflow.operators.lookup import active_renames, sized_broadcast
+from cohortflow.operators.monthly import consecutive_pairs
+from cohortflow.operators.paths import pivot_states
 from cohortflow.plans.monthly import MONTHS
 from cohortflow.operators.latest import latest_rows
 from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
-from cohortflow.sources.catalog import completed, drop_table, save_table, stage, staging_name, upsert_latest
+from cohortflow.sources.catalog import upsert_latest
 from cohortflow.sources.tables import SCHEMAS
-from cohortflow.streaming.common import (folded_through, mark_folded, read_log, read_stream, replace_partitions,
-                                         run_available)
+from cohortflow.streaming.common import (fold_log, folded_through, mark_folded, read_log, read_stream,
+                                         replace_partitions, run_available)
 
 
 def _recode_stream(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -99,37 +96,7 @@ def fold_into(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     return out.select(*SNAPSHOT_COLUMNS)
 
 
-_DELTA_SCHEMA = "month DATE, source_state STRING, target_state STRING, delta BIGINT"
-_STATE_SCHEMA = "states ARRAY<STRING>"
-
-
-def _pairs(states: list) -> list[tuple]:
-    return [(MONTHS[i], states[i], states[i + 1]) for i in range(len(MONTHS) - 1)
-            if states[i] is not None and states[i + 1] is not None]
-
-
-def _update_states(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows into a customer's month states; emit count corrections."""
-    old = list(state.get[0]) if state.exists else [None] * len(MONTHS)
-    new = list(old)
-    for pdf in batches:
-        # The greatest segment per month of this chunk (code-point order).
-        for i, seg in pdf.groupby("month_idx")["segment"].max().items():
-            i = int(i)
-            if new[i] is None or seg > new[i]:
-                new[i] = seg
-    state.update((new,))
-    if new == old:
-        return
-    out: dict[tuple, int] = {}
-    for p in _pairs(old):
-        out[p] = out.get(p, 0) - 1
-    for p in _pairs(new):
-        out[p] = out.get(p, 0) + 1
-    rows = [(m, s, t, d) for (m, s, t), d in out.items() if d != 0]
-    if rows:
-        yield pd.DataFrame(rows, columns=["month", "source_state", "target_state", "delta"])
+_STATE_SCHEMA = "entity_id BIGINT, reporting_date DATE, segment STRING"
 
 
 def transition_counts(spark: SparkSession, source_dir: str, rules: DataFrame,
@@ -137,71 +104,40 @@ def transition_counts(spark: SparkSession, source_dir: str, rules: DataFrame,
                       table: str = "streaming_transition_counts", files_per_batch: int | None = None) -> DataFrame:
     """Month-over-month transition counts kept current as rows arrive.
 
-    Each micro-batch logs the summed corrections per (month, source, target);
-    the result table is the sum of all corrections.
+    A customer's month state is the greatest recoded segment of that month.
+    Each micro-batch logs the greatest among its rows, so a customer with very
+    many rows is one row per month from there on.
     """
     rows = read_stream(spark, source_dir, "segment_snapshots", files_per_batch).where(
         F.col("reporting_date").isin(MONTHS) & F.col("segment").isNotNull())
     rows = _recode_stream(rows.select("entity_id", "reporting_date", "segment"), rules)
-    month_idx = F.months_between(F.col("reporting_date"), F.lit(MONTHS[0])).cast("int")
-    rows = rows.select("entity_id", month_idx.alias("month_idx"), "segment")
-    deltas = rows.groupBy("entity_id").applyInPandasWithState(
-        _update_states, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("month", "source_state", "target_state").agg(F.sum("delta").alias("delta"))
+        (batch.groupBy("entity_id", "reporting_date").agg(F.max("segment").alias("segment"))
          .write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}"))
 
-    q = (deltas.writeStream.outputMode("append").foreachBatch(write)
+    q = (rows.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
-    return add_corrections(spark, log_dir, table)
+    return count_logged(spark, log_dir, table)
 
 
-def add_corrections(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
-    """Add the corrections of batches not yet counted to the result table.
+def count_logged(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
+    """Fold the logged month states not yet counted, and recount what they touch.
 
-    Sums are not idempotent, so the new totals are first written to the log's
-    staging table for this result, which is marked complete with the last
-    batch it includes; the result is overwritten from it, then the batch is
-    recorded. A run after a stop first finishes a complete staging table, and
-    then adds the batches that came later.
+    The states are kept in ``<table>_states``, partitioned by month. Only the
+    months of the new batches and their neighbours are read and counted anew.
+    Both steps can be repeated after a stop without counting anything twice.
     """
-    keys = ["month", "source_state", "target_state"]
-    name = staging_name(table, "corrections", log_dir)
-    through = completed(spark, name)
-    if through is not None:
-        _publish_totals(spark, name, table, log_dir, int(through))
-    folded = folded_through(spark, table, log_dir)
-    new = read_log(spark, log_dir, _DELTA_SCHEMA).where(F.col("batch_id") > folded)
-    last = new.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.table(table)
-    deltas = new.groupBy(*keys).agg(F.sum("delta").alias("__delta"))
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*keys, "customers")
-        merged = _add(current, deltas, keys)
-    else:
-        merged = deltas.select(*keys, F.col("__delta").alias("customers"))
-    stage(merged.where(F.col("customers") > 0), name, str(last))
-    _publish_totals(spark, name, table, log_dir, last)
-    return spark.table(table)
-
-
-def _publish_totals(spark: SparkSession, name: str, table: str, log_dir: str, last: int) -> None:
-    """Write complete totals over the result, record their last batch, and drop them."""
-    staged = spark.table(name)
-    if spark.catalog.tableExists(table):
-        staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    else:
-        save_table(staged, table)
-    mark_folded(spark, table, log_dir, last)
-    drop_table(spark, name)
-    spark.catalog.refreshTable(table)
-
-
-def _add(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the current count plus the new corrections: a union and a sum,
-    which also groups NULL keys together."""
-    both = current.select(*keys, F.col("customers").alias("__delta")).unionByName(deltas)
-    return both.groupBy(*keys).agg(F.sum("__delta").alias("customers"))
+    states = f"{table}_states"
+    grain, touched, last = fold_log(spark, log_dir, _STATE_SCHEMA, states, ["entity_id", "reporting_date"],
+                                    "reporting_date", [table], order=["segment"])
+    if touched is not None:
+        near = touched.select(F.explode(F.array(*[F.add_months("reporting_date", i) for i in (-1, 0, 1)]))
+                              .alias("reporting_date")).distinct()
+        wide = pivot_states(grain.join(sized_broadcast(near), "reporting_date", "left_semi"), MONTHS)
+        counts = (consecutive_pairs(wide, MONTHS).groupBy("source_state", "target_state", "month")
+                  .agg(F.count(F.lit(1)).alias("customers")))
+        replace_partitions(counts.select("source_state", "target_state", "customers", "month"), table, "month")
+        mark_folded(spark, states, log_dir, last)
+    return spark.table(table).select("month", "source_state", "target_state", "customers")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming import activity, snapshots
+from cohortflow.streaming.common import fold_log
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 
@@ -115,26 +116,30 @@ def test_late_event_moves_session_to_previous_day(spark, scratch_dir):
     assert got == [(20, midnight - dt.timedelta(minutes=5), midnight + dt.timedelta(minutes=10), 2)]
 
 
-def test_corrections_are_added_once(spark, scratch_dir):
-    from cohortflow.sources import catalog as C
-    log = f"{scratch_dir}/deltas"
-    rows = [(dt.date(2024, 1, 1), "A", "B", 2), (dt.date(2024, 1, 1), "A", "A", 1)]
-    spark.createDataFrame(rows, snapshots._DELTA_SCHEMA).write.parquet(f"{log}/batch_id=0")
-    first = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
-    again = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
-    assert first == again == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 2)]
-    # A run that stopped between staging batch 1 and recording it, after which
-    # batch 2 arrived: both are counted once.
-    for batch, delta in ((1, -1), (2, 5)):
-        spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", delta)], snapshots._DELTA_SCHEMA) \
-            .write.parquet(f"{log}/batch_id={batch}")
-    staged = spark.createDataFrame([(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 1)],
-                                   "month date, source_state string, target_state string, customers bigint")
-    name = C.staging_name("delta_probe", "corrections", log)
-    C.stage(staged, name, "1")
-    got = sorted(tuple(r) for r in snapshots.add_corrections(spark, log, "delta_probe").collect())
-    assert got == [(dt.date(2024, 1, 1), "A", "A", 1), (dt.date(2024, 1, 1), "A", "B", 6)]
-    assert not os.path.exists(f"{spark.conf.get('spark.sql.warehouse.dir').removeprefix('file:')}/{name}")
+def _log_states(spark, log, batch, rows):
+    states = [(e, dt.date(2024, month, 1), seg) for e, month, seg in rows]
+    spark.createDataFrame(states, snapshots._STATE_SCHEMA).write.parquet(f"{log}/batch_id={batch}")
+
+
+def _counted(spark, log, table):
+    return sorted((r.month.month, r.source_state, r.target_state, r.customers)
+                  for r in snapshots.count_logged(spark, log, table).collect())
+
+
+def test_transitions_are_counted_once(spark, scratch_dir):
+    log = f"{scratch_dir}/states"
+    _log_states(spark, log, 0, [(1, 1, "A"), (1, 2, "B"), (2, 1, "A"), (2, 2, "B"), (3, 1, "A"), (3, 2, "A"), (3, 9, "A")])
+    expected = [(1, "A", "A", 1), (1, "A", "B", 2)]
+    assert _counted(spark, log, "state_probe") == expected
+    assert _counted(spark, log, "state_probe") == expected
+    # A run that stopped after folding batch 1 and before counting it, after
+    # which batch 2 arrived: both are counted once.
+    _log_states(spark, log, 1, [(1, 2, "C"), (3, 8, "B")])
+    fold_log(spark, log, snapshots._STATE_SCHEMA, "state_probe_states", ["entity_id", "reporting_date"],
+             "reporting_date", ["state_probe"], order=["segment"])
+    _log_states(spark, log, 2, [(1, 2, "A"), (2, 3, "A"), (4, 11, "A"), (4, 12, "B")])
+    assert _counted(spark, log, "state_probe") == [(1, "A", "A", 1), (1, "A", "B", 1), (1, "A", "C", 1), (2, "B", "A", 1),
+                                                   (8, "B", "A", 1), (11, "A", "B", 1)]
 
 
 def test_streams_into_the_same_table_stay_apart(spark, scratch_dir):
@@ -143,10 +148,8 @@ def test_streams_into_the_same_table_stay_apart(spark, scratch_dir):
         _deliver(spark, f"{folder}/src", [events])
         rows = activity.daily_counts(spark, f"{folder}/src", f"{folder}/log", f"{folder}/ck", table="shared_counts").collect()
         assert [r.events for r in rows] == [len(events)]
-        log = f"{folder}/deltas"
-        spark.createDataFrame([(dt.date(2024, 1, 1), "A", "B", n + 1)], snapshots._DELTA_SCHEMA) \
-            .write.parquet(f"{log}/batch_id=0")
-        assert [r.customers for r in snapshots.add_corrections(spark, log, "shared_deltas").collect()] == [n + 1]
+        _log_states(spark, f"{folder}/states", 0, [(e, month, "A") for e in range(n + 1) for month in (1, 2)])
+        assert _counted(spark, f"{folder}/states", "shared_states") == [(1, "A", "A", n + 1)]
 
 
 def test_days_follow_the_session_time_zone(spark, scratch_dir):
