@@ -17,13 +17,14 @@ in the manifest and are never read.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from struct import pack
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from cohortflow.llm.words import mix
 
 SHARD_IDS = 64 << 20
 KNOWN_WORDS = 400_000
+LINE_WORDS = 100
+MARKS = frozenset(".,;:!?")
 GROUP_CHARS = 1 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -59,16 +62,26 @@ class Definition:
         return 2 if max(Tokenizer.from_str(self.text).get_vocab_size(), (end_id or 0) + 1) <= 1 << 16 else 4
 
 
+def of_letters(word: str) -> bool:
+    """Whether a word has letters alone, also when it is normalised and in lower case."""
+    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span a blank.
+    """Encodes texts with a tokenizer whose tokens span neither a blank nor the border of letters and marks.
 
     Texts are cut at spaces and line feeds. A word is encoded once and then
-    remembered, for the last ``KNOWN_WORDS`` different words at most.
+    remembered, for ``KNOWN_WORDS`` different words at most; when they are
+    too many, those of the texts at hand stay.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
         group: list[list[str]] = []
@@ -83,15 +96,38 @@ class WordEncoder:
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         wanted = set().union(*group)
-        new = {word for word in wanted if word not in self.known}
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, wanted
-        words = list(new)
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = pack(f"<{len(ids := found.ids)}I", *ids)
+        if len(self.known) + len(wanted) > KNOWN_WORDS:
+            self.known = {word: self.known[word] for word in wanted if word in self.known}
+        new = wanted.difference(self.known)
+        marked = {word for word in new if word[-1:] in MARKS and of_letters(word[:-1])}
+        parts = new - marked | {word[:-1] for word in marked} | {word[-1] for word in marked}
+        self._learn(parts.difference(self.known))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         for words in group:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. Words of letters go in lines, whose ids are cut where a word ends."""
+        letters = list(filter(of_letters, words))
+        single = list(words.difference(letters))
+        lines = [letters[i:i + LINE_WORDS] for i in range(0, len(letters), LINE_WORDS)]
+        for line, found in zip(lines, self._ids(map(" ".join, lines)), strict=True):
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) != len(line):
+                single += line
+                continue
+            data, start = found.tobytes(), 0
+            for word, end in zip(line, (found.itemsize * ends).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
+        for word, found in zip(single, self._ids(single), strict=True):
+            self.known[word] = found.tobytes()
+
+    def _ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False):
+            yield np.array(found.ids, "<u4")
+
 
 class _Shard:
     """One shard while it is written."""

@@ -103,6 +103,19 @@ def judge(url, rules):
     return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
 
 
+def test_word_encoder_agrees_with_the_library(monkeypatch):
+    # Made-up words: letters that change when normalised, marks in and after words, special tokens.
+    odd = ["a.b ab. Ab? x.. ... .", "\u0915\u093c. \u0958 \u0958. \u0130, \u0130", "it's 12. caf\u00e9; cafe\u0301!", "", " \n ",
+           "<|endoftext|>. <|endoftext|>", "ab ab. ab, AB"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE), encoding="utf-8") as source:
+        definition = source.read()
+    monkeypatch.setattr(token_store, "KNOWN_WORDS", 5)
+    monkeypatch.setattr(token_store, "GROUP_CHARS", 8)
+    found = token_store.WordEncoder(definition).encode(iter(odd * 2))
+    library = Tokenizer.from_str(definition)
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in odd * 2]
+
+
 def test_url_rules(spark, sf001):
     rules = [tuple(r) for r in spark.sql(url_filter.PAGE_RULES).collect()]
     odd = [(-1, None), (-2, ""), (-3, "example.org/es/"), (-4, "http://EXAMPLE.org/es/x?y"), (-5, "http://badexample.org/es/"),
