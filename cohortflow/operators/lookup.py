@@ -2,9 +2,9 @@
 
 A lookup side is broadcast only when its size is shown to be small: first by
 Catalyst's size estimate, which for a file scan is the byte size of the
-files, and if that estimate is large, by counting its rows. Above both
-bounds the join falls back to a shuffle join, which adaptive execution may
-still turn into a broadcast once it has measured the real shuffle output.
+files, and if that estimate is large, by measuring its rows. Above the bound
+the join falls back to a shuffle join, which adaptive execution may still turn
+into a broadcast once it has measured the real shuffle output.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast on Catalyst's size estimate alone.
+# Largest lookup table that is broadcast.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-# Largest lookup table, in rows, broadcast after counting it.
-MAX_BROADCAST_ROWS = 100_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -23,13 +21,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                    max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows of ``df`` written as JSON, which names every column in every row."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def sized_broadcast(small: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``small`` with a broadcast hint if it is shown to be small."""
-    if estimated_bytes(small) <= max_bytes:
-        return F.broadcast(small)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    fits = estimated_bytes(small) <= max_bytes or measured_bytes(small) <= max_bytes
+    return F.broadcast(small) if fits else small
 
 
 def active_renames(rules: DataFrame) -> DataFrame:

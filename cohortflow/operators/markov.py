@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.paths import month_starts
+
 # The four main segments of the transition matrix, in display order.
 MAIN_STATES = ["1-Active", "2-Onboarding", "3-Retention", "4-Winback"]
 
@@ -67,39 +69,28 @@ def steady_state(probabilities: DataFrame, states: Sequence[str] = MAIN_STATES)
             .groupBy(F.lit(0).alias("__matrix")).applyInPandas(solve, "state string, share double"))
 
 
-def forecast(probabilities: DataFrame, start_counts: DataFrame, first_month: dt.date,
-             horizons: int, states: Sequence[str] = MAIN_STATES) -> DataFrame:
+def forecast(moves: DataFrame, first_month: dt.date, horizons: int,
+             states: Sequence[str] = MAIN_STATES) -> DataFrame:
     """Expected counts per state ``h`` steps ahead: the start vector times P^h.
 
-    ``start_counts`` holds ``state, customers``; the projection for step ``h``
-    is dated ``first_month`` plus ``h - 1`` months.
+    ``moves`` holds ``source_state, target_state, customers``; a NULL target
+    counts the customers who are in the source state at the start. The
+    projection for step ``h`` is dated ``first_month`` plus ``h - 1`` months.
     """
     states = list(states)
-    months = []
-    y, mo = first_month.year, first_month.month
-    for _ in range(horizons):
-        months.append(dt.date(y, mo, 1))
-        y, mo = (y + 1, 1) if mo == 12 else (y, mo + 1)
-    rows = (probabilities.select(F.lit("p").alias("kind"), "source_state", "target_state",
-                                 F.col("probability").alias("x"))
-            .unionByName(start_counts.select(F.lit("v").alias("kind"), F.col("state").alias("source_state"),
-                                             F.lit(None).cast("string").alias("target_state"),
-                                             F.col("customers").cast("double").alias("x"))))
+    months = month_starts(first_month, horizons)
 
     def project(pdf: pd.DataFrame) -> pd.DataFrame:
-        p = pdf[pdf["kind"] == "p"].rename(columns={"x": "probability"})
-        m = _matrix(p, states)
-        v0 = pdf[pdf["kind"] == "v"]
-        vec = np.zeros(len(states))
-        for s, x in zip(v0["source_state"], v0["x"]):
-            if s in states:
-                vec[states.index(s)] += x
-        out = []
-        for h in range(1, horizons + 1):
-            vec = vec @ m
-            for s, e in zip(states, vec):
-                out.append((h, months[h - 1], s, float(e)))
-        return pd.DataFrame(out, columns=["horizon", "month", "state", "expected"])
-
-    return rows.groupBy(F.lit(0).alias("__matrix")).applyInPandas(
+        counts = pdf.pivot(index="source_state", columns="target_state", values="customers")
+        moved = counts.reindex(index=states, columns=states).fillna(0.0).to_numpy(float)
+        totals = moved.sum(axis=1, keepdims=True)
+        step = np.divide(moved, totals, out=np.zeros_like(moved), where=totals > 0)
+        start = pdf[pdf["target_state"].isna()].set_index("source_state")["customers"]
+        expected, rows = start.reindex(states).fillna(0.0).to_numpy(float), []
+        for h, month in enumerate(months, 1):
+            expected = expected @ step
+            rows += [(h, month, state, float(x)) for state, x in zip(states, expected)]
+        return pd.DataFrame(rows, columns=["horizon", "month", "state", "expected"])
+
+    return moves.groupBy(F.lit(0).alias("__matrix")).applyInPandas(
         project, "horizon int, month date, state string, expected double")

@@ -24,8 +24,7 @@ from cohortflow.operators.paths import pivot_states, stage_names
 from cohortflow.operators.recode import recode_columns
 
 
-def month_state_wide(snapshots: DataFrame, rules: DataFrame, months: Sequence[dt.date],
-                     extra_aggs: Sequence[Column] = ()) -> DataFrame:
+def month_state_wide(snapshots: DataFrame, rules: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """``entity_id, s0..s{n-1}``: recoded month states of customers present in
     at least one of ``months``."""
     rows = (snapshots.select("entity_id", "reporting_date", "segment")

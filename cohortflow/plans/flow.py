@@ -17,7 +17,7 @@ from cohortflow.functions.expressions import node_key, ntz_literal, scale_units,
 from cohortflow.operators import nodes as N
 from cohortflow.operators import transitions as T
 from cohortflow.operators.recode import recode_columns
-from cohortflow.operators.graph import build_flow_graph
+from cohortflow.operators.graph import FlowSettings, graph_of_links
 from cohortflow.sources.catalog import save_table
 from cohortflow.sources.tables import PATH_STAGE_COLUMNS as STAGES
 from cohortflow.sources.tables import PATH_STAGE_NAMES as STAGE_NAMES
@@ -26,20 +26,32 @@ from cohortflow.sources.tables import cohort_extracts, read_table
 NODE_COLUMNS = ["node_id", "stage_idx", "stage", "state", "value", "stage_total", "pct", "label"]
 
 
-def recoded_cohort(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+def recoded_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """June-cohort paths with every stage value recoded, and their summed ``cnt``.
 
-    Extract rows are first summed per distinct raw path (and ``by`` columns):
+    Extract rows are first summed per distinct raw path:
     every job reading this only sums ``cnt`` afterwards, so this is exact,
     and the renames then touch one row per distinct path instead of one per
     exported row. The number of distinct paths is bounded by the state
     vocabulary, not by the number of customers or extracts.
     """
     rules = read_table(spark, data_dir, "recode_rules")
-    paths = cohort_extracts(spark, data_dir).groupBy(*by, *STAGES).agg(F.sum("cnt").alias("cnt"))
+    paths = cohort_extracts(spark, data_dir).groupBy(*STAGES).agg(F.sum("cnt").alias("cnt"))
     return recode_columns(paths, STAGES, rules)
 
 
+def recoded_links(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Customers per link of the June-cohort paths, with both states recoded.
+
+    Links are summed with their raw states first, so the renames touch one
+    row per distinct link.
+    """
+    raw = T.link_values(cohort_extracts(spark, data_dir), STAGES, "cnt", "sum", by=by)
+    ends = ["source_state", "target_state"]
+    return (recode_columns(raw, ends, read_table(spark, data_dir, "recode_rules"))
+            .groupBy(*by, "stage_idx", *ends).agg(F.sum("value").alias("value")))
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_catalog")
 
@@ -51,9 +63,8 @@ def flow_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     display order comes from the segment catalog, and the hidden-link rules
     are applied after shares are computed (nodes keep every state).
     """
-    return build_flow_graph(
-        recoded_cohort(spark, data_dir), dict(zip(STAGES, STAGE_NAMES)), "cnt", "sum",
-        state_order=_catalog(spark, data_dir), hidden_links=read_table(spark, data_dir, "hidden_links"))
+    return graph_of_links(recoded_links(spark, data_dir), STAGE_NAMES, FlowSettings(
+        state_order=_catalog(spark, data_dir), hidden_links=read_table(spark, data_dir, "hidden_links")))
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +96,9 @@ def node_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One color per state of the cohort graph: catalog color or palette slot."""
-    states = T.stack_stages(recoded_cohort(spark, data_dir), STAGES).select("state").distinct()
-    return N.state_attributes(states, _catalog(spark, data_dir))
+    states = T.stack_stages(cohort_extracts(spark, data_dir), STAGES).select("state").distinct()
+    recoded = recode_columns(states, ["state"], read_table(spark, data_dir, "recode_rules"))
+    return N.state_attributes(recoded, _catalog(spark, data_dir))
 
 
 def ordered_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +205,7 @@ def path_prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_links_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort links and transition rates computed separately per region."""
-    links = T.link_values(recoded_cohort(spark, data_dir, by=("region",)), STAGES, "cnt", "sum", by=["region"])
-    return T.with_link_rate(links, by=["region"]).select(
+    return T.with_link_rate(recoded_links(spark, data_dir, by=("region",)), by=["region"]).select(
         "region", "stage_idx", "source_state", "target_state", "value", "link_pct")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators import markov as K
 from cohortflow.operators import monthly as M
+from cohortflow.operators.paths import stage_names
 from cohortflow.plans.monthly import MONTHS, month_wide
 
 
@@ -25,7 +27,13 @@ def steady_state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_forecast(spark: SparkSession, data_dir: str, horizons: int = 6) -> DataFrame:
     """December 2024 main-segment counts projected one to six months ahead."""
-    wide = month_wide(spark, data_dir)
-    start = (wide.where(F.col("s11").isin(K.MAIN_STATES))
-             .groupBy(F.col("s11").alias("state")).agg(F.count(F.lit(1)).alias("customers")))
-    return K.forecast(transition_probabilities(spark, data_dir), start, dt.date(2025, 1, 1), horizons)
+    stages = stage_names(len(MONTHS))
+    steps = [F.struct(F.col(a).alias("source_state"), F.col(b).alias("target_state"), F.lit(False).alias("latest"))
+             for a, b in pairwise(stages)]
+    latest = F.struct(F.col(stages[-1]).alias("source_state"), F.lit(None).cast("string").alias("target_state"),
+                      F.lit(True).alias("latest"))
+    moves = (month_wide(spark, data_dir).select(F.inline(F.array(*steps, latest)))
+             .where(F.col("source_state").isin(K.MAIN_STATES)
+                    & (F.col("latest") | F.col("target_state").isin(K.MAIN_STATES)))
+             .groupBy("source_state", "target_state").agg(F.count(F.lit(1)).alias("customers")))
+    return K.forecast(moves, dt.date(2025, 1, 1), horizons)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.operators import monthly as M
@@ -115,18 +115,16 @@ def returns_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("returns"), F.count_distinct("entity_id").alias("customers")))
 
 
-def month_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``entity_id, month, balance``: one balance per customer and 2024 month.
+def month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows dated exactly a 2024 month, with recoded segments."""
+    rows = read_table(spark, data_dir, "segment_snapshots").where(F.col("reporting_date").isin(MONTHS))
+    return recode_columns(rows.select("entity_id", "reporting_date", "segment", "balance", "loaded_at"),
+                          ["segment"], read_table(spark, data_dir, "recode_rules"))
 
-    The non-NULL balance of the customer's latest-loaded row dated exactly
-    that month (ties to the larger balance).
-    """
-    snaps = read_table(spark, data_dir, "segment_snapshots").select(
-        "entity_id", "reporting_date", "balance", "loaded_at").where(
-        F.col("reporting_date").isin(MONTHS) & F.col("balance").isNotNull())
-    latest = F.max(F.struct("loaded_at", "balance"))
-    return snaps.groupBy(F.col("entity_id"), F.col("reporting_date").alias("month")).agg(
-        latest["balance"].alias("balance"))
+
+def latest_balance(rows: Column) -> Column:
+    """The known balance loaded last among those ``rows`` holds for (ties to the larger balance)."""
+    return F.max(F.when(rows & F.col("balance").isNotNull(), F.struct("loaded_at", "balance")))["balance"]
 
 
 def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +132,8 @@ def balance_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     State and balance come from one aggregation over the customer's rows of the month.
     """
-    rows = read_table(spark, data_dir, "segment_snapshots").where(F.col("reporting_date").isin(MONTHS))
-    rows = recode_columns(rows.select("entity_id", "reporting_date", "segment", "balance", "loaded_at"),
-                          ["segment"], read_table(spark, data_dir, "recode_rules"))
-    latest = F.max(F.when(F.col("balance").isNotNull(), F.struct("loaded_at", "balance")))
-    per_customer = (rows.groupBy("entity_id", F.col("reporting_date").alias("month"))
-                    .agg(F.max("segment").alias("state"), latest["balance"].alias("balance"))
+    per_customer = (month_rows(spark, data_dir).groupBy("entity_id", F.col("reporting_date").alias("month"))
+                    .agg(F.max("segment").alias("state"), latest_balance(F.lit(True)).alias("balance"))
                     .where(F.col("state").isNotNull()))
     return (per_customer.groupBy("month", "state")
             .agg(F.count(F.lit(1)).alias("customers"),
@@ -154,14 +148,13 @@ def segment_balance_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     For customers present in both months of a consecutive pair: customers
     per (month, source state, target state), and the sums of their month
     balances in the first month (``balance_from``) and the second
-    (``balance_to``); NULL where no customer has one. Balances are pivoted to
-    one row per customer and joined to the month states on the customer, so
-    every join side holds one row per customer.
+    (``balance_to``); NULL where no customer has one. States and balances of
+    all months come from one aggregation per customer.
     """
-    bal = month_balances(spark, data_dir).groupBy("entity_id").agg(
-        *[F.max(F.when(F.col("month") == F.lit(m), F.col("balance"))).alias(f"b{i}")
-          for i, m in enumerate(MONTHS)])
-    wide = month_wide(spark, data_dir).join(bal, "entity_id", "left")
+    months = [(i, F.col("reporting_date") == F.lit(m)) for i, m in enumerate(MONTHS)]
+    wide = month_rows(spark, data_dir).groupBy("entity_id").agg(
+        *[F.max(F.when(at, F.col("segment"))).alias(f"s{i}") for i, at in months],
+        *[latest_balance(at).alias(f"b{i}") for i, at in months])
     structs = [F.struct(F.lit(MONTHS[i]).alias("month"), F.col(f"s{i}").alias("source_state"),
                         F.col(f"s{i + 1}").alias("target_state"), F.col(f"b{i}").alias("b_from"),
                         F.col(f"b{i + 1}").alias("b_to"))

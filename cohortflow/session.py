@@ -1,15 +1,11 @@
-"""Where jobs keep their tables and scratch data.
+"""Where jobs keep their tables, and how they reuse results.
 
 Outputs are catalog tables stored under the session's warehouse folder, the
-shared location the cluster configures for tables. Stream checkpoints and
-lineage cuts use the shared folder named by ``spark.checkpoint.dir``. Neither
-location is ever a machine-local temporary folder chosen by the library.
+shared location the cluster configures for tables.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,47 +20,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name.replace('.', '/')}"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder named by ``spark.checkpoint.dir``.
-
-    Raises when the cluster names none: scratch data must live on storage that
-    every executor and a restarted driver can reach.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root, unique per call."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
-
-    A reliable checkpoint survives the loss of executors, unlike a local one.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Compute an intermediate result once for several consumers.
 
     The result is persisted in memory and on local disk, keeping its lineage:
     a block lost with an executor is recomputed, which is safe because the
     intermediates passed here are deterministic aggregates. Long pipelines
-    cut lineage instead by writing tables (or with ``cut_lineage``).
+    cut lineage instead by writing tables.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)

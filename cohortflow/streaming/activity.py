@@ -10,17 +10,15 @@ apart and summed when they are folded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortflow.functions.expressions import ntz_literal
 from cohortflow.operators.lookup import sized_broadcast
-from cohortflow.sources.catalog import save_table
-from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_log, read_stream,
-                                         replace_partitions, run_available, with_event_time)
+from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_stream, replace_partitions,
+                                         run_available, with_event_time)
 
 
 def unique_events(stream: DataFrame) -> DataFrame:
@@ -94,109 +92,65 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
     return spark.table(table).select("entity_id", "month", "payments", "amount")
 
 
-_SESSION_SCHEMA = ("entity_id BIGINT, session_start TIMESTAMP_NTZ, last_event TIMESTAMP_NTZ, events BIGINT, "
-                   "replaced BOOLEAN")
-_SESSION_STATE = "starts ARRAY<TIMESTAMP_NTZ>, lasts ARRAY<TIMESTAMP_NTZ>, counts ARRAY<BIGINT>"
-_GAP = pd.Timedelta(minutes=30)
-_MARGIN = pd.Timedelta(days=1)
+SESSION_GAP = dt.timedelta(minutes=30)
 
 
-def merge_sessions(spans: list[tuple], gap: pd.Timedelta = _GAP) -> list[tuple]:
-    """Merge (start, last, count) spans whose events lie less than ``gap`` apart."""
-    out: list[list] = []
-    for start, last, n in sorted(spans, key=lambda s: (s[0], s[1])):
-        if out and start < out[-1][1] + gap:
-            out[-1][1] = max(out[-1][1], last)
-            out[-1][2] += n
-        else:
-            out.append([start, last, n])
-    return [tuple(s) for s in out]
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Join spans (``entity_id, first, last, events``) less than the session gap apart into sessions."""
+    by_customer = Window.partitionBy("entity_id").orderBy("first", "last")
+    before = F.max("last").over(by_customer.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first") < before + F.lit(SESSION_GAP), 0).otherwise(1)
+    number = F.sum("opens").over(by_customer.rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("opens", opens).withColumn("number", number).groupBy("entity_id", "number")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("last_event"),
+                 F.sum("events").alias("events"))
+            .select("entity_id", "session_start", "last_event", "events", F.to_date("session_start").alias("day")))
 
 
-def chunk_spans(times: pd.Series, gap: pd.Timedelta = _GAP) -> list[tuple]:
-    """One customer's event times reduced to spans of events less than
-    ``gap`` apart, as (start, last, count); vectorised with pandas."""
-    t = times.sort_values(ignore_index=True)
-    span_id = (t.diff() >= gap).cumsum()
-    g = t.groupby(span_id)
-    return [(pd.Timestamp(a), pd.Timestamp(b), int(n)) for a, b, n in zip(g.min(), g.max(), g.size())]
+def _rebuild_sessions(spans: DataFrame, touched: DataFrame, table: str) -> None:
+    """Bring the session table up to date after spans changed on the ``touched`` days.
 
-
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a customer's new events into its open sessions.
-
-    Logs every session created or changed, and marks each earlier session
-    that grew or merged into another as replaced.
+    Only sessions that reach the first of these days can have changed. They
+    are built anew from the day on which the earliest of them began.
     """
-    if state.hasTimedOut:
-        state.remove()
+    spark = spans.sparkSession
+    if not spark.catalog.tableExists(table):
+        replace_partitions(merge_spans(spans), table, "day")
         return
-    spans: list[tuple] = []
-    if state.exists:
-        starts, lasts, counts = state.get
-        spans = [(pd.Timestamp(a), pd.Timestamp(b), int(c)) for a, b, c in zip(starts, lasts, counts)]
-    before = set(spans)
-    for pdf in batches:
-        spans += chunk_spans(pdf["event_ts"])
-    merged = merge_sessions(spans)
-    changed = [s for s in merged if s not in before]
-    live = {(s[0], s[1]) for s in merged}
-    replaced = [s for s in before if (s[0], s[1]) not in live]
-    watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-    # A session whose last event is a gap older than the watermark can no
-    # longer grow; it has been logged already and leaves the state. A day of
-    # margin covers any offset between the session time zone and wall-clock
-    # event times.
-    kept = [s for s in merged if s[1] + _GAP + _MARGIN > watermark]
-    if kept:
-        state.update(([s[0] for s in kept], [s[1] for s in kept], [s[2] for s in kept]))
-        last = max(s[1] for s in kept)
-        state.setTimeoutTimestamp(int((last + _GAP + _MARGIN).timestamp() * 1000) + _LATENESS_MS)
-    else:
-        state.remove()
-    out = [(s, False) for s in changed] + [(s, True) for s in replaced]
-    if out:
-        yield pd.DataFrame({"entity_id": [key[0]] * len(out),
-                            "session_start": [s[0] for s, _ in out],
-                            "last_event": [s[1] for s, _ in out],
-                            "events": [s[2] for s, _ in out],
-                            "replaced": [r for _, r in out]})
-
-
-_LATENESS_MS = 30 * 24 * 3600 * 1000
+    first = touched.agg(F.min("day")).first()[0]
+    edge = ntz_literal(dt.datetime.combine(first, dt.time()) - SESSION_GAP)
+    known = spark.table(table)
+    began = known.where(F.col("last_event") > edge).agg(F.min("day")).first()[0]
+    recent = F.col("day") >= F.lit(min(first, began or first))
+    rebuilt = merge_spans(spans.where(recent)).where(F.col("last_event") > edge)
+    replace_partitions(rebuilt.unionByName(known.where(recent & (F.col("last_event") <= edge))), table, "day",
+                       spans.where(recent).select("day").distinct())
 
 
 def sessions(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
              table: str = "activity_sessions", files_per_batch: int | None = None) -> DataFrame:
     """Per-customer sessions: events less than 30 minutes apart.
 
-    A custom stateful operator keeps each customer's recent sessions, merges
-    new (possibly late) events into them and logs every session it creates
-    or changes, plus a "replaced" mark for a session that grew or merged
-    into another. Each run folds the new batches into a table of session
-    versions keyed by (customer, start, last event), where a replaced mark
-    outranks the live version; the result keeps the versions never replaced
-    and is rebuilt only for the start days the new batches touched. Both
-    steps are keyed aggregations, so a very active customer is spread over
-    many keys.
+    Events of one half hour always belong together, so the stream keeps only
+    their first and last time and number. Each run folds the new batches into
+    a table of these spans (latest batch wins) and joins spans into sessions.
+    However active a customer is, a day has 48 spans at most, or a few more
+    where the time zone's days are not those of UTC.
     """
     events = unique_events(read_stream(spark, source_dir, "activity_log", files_per_batch))
-    updates = (events.select("entity_id", "event_ts", "__et").groupBy("entity_id")
-               .applyInPandasWithState(_update_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append",
-                                       GroupStateTimeout.EventTimeTimeout))
+    half_hour = (F.hour("event_ts") * 2 + F.floor(F.minute("event_ts") / 30)).cast("int")
+    agg = (events.groupBy(F.window("__et", "1 day").alias("w"), F.to_date("event_ts").alias("day"),
+                          half_hour.alias("half_hour"), "entity_id")
+           .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("events")))
     def prepare(b: DataFrame) -> DataFrame:
-        return b.withColumn("day", F.to_date("session_start"))
-
-    q = (updates.writeStream.outputMode("append").foreachBatch(batch_log_writer(log_dir, prepare))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_available(q)
-    grain, touched, last = fold_log(
-        spark, log_dir, _SESSION_SCHEMA + ", day DATE", f"{table}_versions",
-        ["entity_id", "session_start", "last_event"], "day", [table])
+        return b.select("day", F.unix_seconds("w.start").alias("span"), "half_hour", "entity_id", "first", "last", "events")
+
+    run_available(_start(agg, log_dir, checkpoint, prepare))
+    schema = ("day DATE, span BIGINT, half_hour INT, entity_id BIGINT, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, "
+              "events BIGINT")
+    spans, touched, last = fold_log(spark, log_dir, schema, f"{table}_spans", ["day", "span", "half_hour", "entity_id"],
+                                    "day", [table])
     if touched is not None:
-        rows = grain.join(sized_broadcast(touched), "day", "left_semi").where(~F.col("replaced"))
-        replace_partitions(rows.select("entity_id", "session_start", "last_event", "events", "day"),
-                           table, "day", touched)
-        mark_folded(spark, f"{table}_versions", log_dir, last)
+        _rebuild_sessions(spans, touched, table)
+        mark_folded(spark, f"{table}_spans", log_dir, last)
     return spark.table(table).select("entity_id", "session_start", "last_event", "events")

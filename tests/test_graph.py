@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.functions import pandas_udf
 
 from cohortflow.operators.graph import build_flow_graph, distinct_nodes
+from cohortflow.operators.transitions import link_values
 
 ROWS = [("A", "A", "B", 10, 1.0), ("A", "B", "B", 5, 3.0), ("B", "B", None, 1, None), ("A", "A", "B", 4, 5.0)]
 STAGES = {"m1": "JAN", "m2": "FEB", "m3": "MAR"}
@@ -64,3 +65,27 @@ def test_pandas_udf_aggregate(paths):
 def test_distinct_nodes(paths):
     got = {tuple(r) for r in distinct_nodes(paths, list(STAGES)).collect()}
     assert got == {(0, "A"), (0, "B"), (1, "A"), (1, "B"), (2, "B"), (2, None)}
+
+
+def test_nodes_have_one_color_per_state(spark, paths):
+    _, nodes = build_flow_graph(paths, STAGES, "n", state_order={"B": 0, "A": 1}, palette=["red", "blue"])
+    colors = {(r.state, r.color) for r in nodes.collect()}
+    assert {("B", "red"), ("A", "blue")} <= colors
+    assert len(colors) == len({state for state, _ in colors})
+
+
+def test_small_nodes_show_the_state_alone(spark):
+    rows = spark.createDataFrame([("A", "A", 90), ("B", "A", 10)], "m1 string, m2 string, n int")
+    _, nodes = build_flow_graph(rows, {"m1": "JAN", "m2": "FEB"}, "n", min_detail_pct=20, unit=1)
+    labels = {r.state: r.label for r in nodes.where("stage_idx = 0").collect()}
+    assert labels["B"] == "B" and labels["A"].startswith("A ") and "90" in labels["A"]
+
+
+@pytest.mark.parametrize("name, expected", [
+    ("sum", 9), ("prod", 20), ("count", 3), ("size", 4), ("nunique", 2), ("mean", 3), ("median", 2), ("min", 2),
+    ("max", 5), ("std", 3 ** 0.5), ("var", 3), ("first", 5), ("last", 2)])
+def test_named_aggregates(spark, name, expected):
+    rows = [("A", "B", v, i) for i, v in enumerate([None, 5, 2, 2])]
+    links = link_values(spark.createDataFrame(rows, "m1 string, m2 string, x int, at int"), ["m1", "m2"], "x", name,
+                        order="at")
+    assert links.first().value == pytest.approx(expected)

@@ -44,11 +44,11 @@ def test_probabilities_sum_to_one(spark, sf001):
 
 
 def test_forecast_matches_matrix_power(spark):
-    probs = spark.createDataFrame([("1-Active", "1-Active", 0.8), ("1-Active", "2-Onboarding", 0.2),
-                                   ("2-Onboarding", "2-Onboarding", 1.0)],
-                                  "source_state string, target_state string, probability double")
-    start = spark.createDataFrame([("1-Active", 100)], "state string, customers long")
-    got = {(r.horizon, r.state): r.expected for r in forecast(probs, start, dt.date(2025, 1, 1), 2).collect()}
+    # 80 of 100 customers stay; another 100 are in the first state now.
+    moves = spark.createDataFrame([("1-Active", "1-Active", 80), ("1-Active", "2-Onboarding", 20),
+                                   ("2-Onboarding", "2-Onboarding", 5), ("1-Active", None, 100)],
+                                  "source_state string, target_state string, customers long")
+    got = {(r.horizon, r.state): r.expected for r in forecast(moves, dt.date(2025, 1, 1), 2).collect()}
     assert abs(got[(2, "1-Active")] - 64) < 1e-9 and abs(got[(2, "2-Onboarding")] - 36) < 1e-9
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortflow.plans import flow, monthly, paths
+from cohortflow.plans import flow, markov, monthly, paths
 
 
 def _plan(df) -> str:
@@ -43,3 +43,13 @@ def test_month_pivot_has_one_shuffle_before_pairs(spark, sf001):
     # target) counts, one for the rate window; the rule lookup is broadcast.
     assert text.count("Exchange hashpartitioning") <= 3
     assert "BroadcastHashJoin" in text
+
+
+@pytest.mark.parametrize("job", [markov.segment_forecast, monthly.segment_balance_migration,
+                                 monthly.balance_by_segment_month])
+def test_snapshots_are_scanned_once(spark, sf001, job):
+    assert _formatted(job(spark, sf001)).count("segment_snapshots.parquet") == 1
+
+
+def test_only_the_two_ends_of_links_are_renamed(spark, sf001):
+    assert _plan(flow.recoded_links(spark, sf001)).count("BroadcastHashJoin") == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -116,6 +117,31 @@ def test_late_event_moves_session_to_previous_day(spark, scratch_dir):
     assert got == [(20, midnight - dt.timedelta(minutes=5), midnight + dt.timedelta(minutes=10), 2)]
 
 
+def _sessions(events):
+    """Sessions of (entity, time) pairs, one event at a time."""
+    found = []
+    for entity, at in sorted(events):
+        if found and found[-1][0] == entity and at < found[-1][2] + dt.timedelta(minutes=30):
+            found[-1][2:] = [at, found[-1][3] + 1]
+        else:
+            found.append([entity, at, at, 1])
+    return sorted(map(tuple, found))
+
+
+def test_sessions_match_single_events_with_one_dominant_customer(spark, scratch_dir):
+    # Made-up events over four days; customer 1 has most of them and sessions across midnight.
+    draw = random.Random(3)
+    events = [_event(i, 1 if i % 4 else draw.randrange(2, 6), draw.randrange(4 * 24 * 60)) for i in range(900)]
+    draw.shuffle(events)
+    src, log, ck = (f"{scratch_dir}/{name}" for name in ("src", "log", "ck"))
+    for n, end in enumerate((500, 890, 900)):
+        _deliver(spark, f"{src}-{n}", [events[(0, 500, 890)[n]:end]])
+        os.makedirs(src, exist_ok=True)
+        os.rename(f"{src}-{n}/part-000.parquet", f"{src}/part-{n}.parquet")
+        rows = activity.sessions(spark, src, log, ck, table="dominant_sessions").collect()
+        assert sorted(map(tuple, rows)) == _sessions([(e[1], e[2]) for e in events[:end]])
+
+
 def _log_states(spark, log, batch, rows):
     states = [(e, dt.date(2024, month, 1), seg) for e, month, seg in rows]
     spark.createDataFrame(states, snapshots._STATE_SCHEMA).write.parquet(f"{log}/batch_id={batch}")
