@@ -37,7 +37,7 @@ from cohortflow.llm.perfect_hash import PerfectHash
 from cohortflow.llm.words import mix
 
 SHARD_IDS = 64 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 LINE_WORDS = 100
 MARKS = frozenset(".,;:!?")
 GROUP_CHARS = 1 << 20
@@ -71,13 +71,15 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens span neither a blank nor the border of letters and marks.
 
     Texts are cut at spaces and line feeds. A word is encoded once and then
-    remembered, for ``KNOWN_WORDS`` different words at most; when they are
-    too many, those of the texts at hand stay.
+    remembered, for about ``KNOWN_WORDS`` different words at most: when the
+    newer half is full it becomes the older one, whose words are forgotten
+    unless they are used again.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -96,17 +98,24 @@ class WordEncoder:
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         wanted = set().union(*group)
-        if len(self.known) + len(wanted) > KNOWN_WORDS:
-            self.known = {word: self.known[word] for word in wanted if word in self.known}
-        new = wanted.difference(self.known)
+        if len(self.known) + len(wanted.difference(self.known)) > KNOWN_WORDS // 2:
+            self.known, self.older = {}, self.known
+        new = self._unknown(wanted)
         marked = {word for word in new if word[-1:] in MARKS and of_letters(word[:-1])}
         parts = new - marked | {word[:-1] for word in marked} | {word[-1] for word in marked}
-        self._learn(parts.difference(self.known))
+        self._learn(self._unknown(parts))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         for words in group:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """The words that are not remembered; those in the older half move to the newer one."""
+        missing = words.difference(self.known)
+        again = {word: self.older[word] for word in missing if word in self.older}
+        self.known.update(again)
+        return missing.difference(again)
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words. Words of letters go in lines, whose ids are cut where a word ends."""
         letters = list(filter(of_letters, words))
