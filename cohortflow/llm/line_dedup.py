@@ -1,67 +1,112 @@
-"""Delete passages that repeat earlier ones, by winnowing over line hashes.
-
-A window is the shortest run of lines, from a given line forwards or
-backwards, that holds at least ``min_words`` words. Each window names its
-smallest line hash as fingerprint, so two documents sharing a run of that many
-words share a fingerprint. Positions are joined on fingerprints that occur
-more than once; around them, windows equal line by line extend the match in
-both directions. A line goes if a window that covers it occurred before, so
-the first occurrence of every line stays.
+"""Delete passages that repeat earlier ones, wherever they begin or end in a line.
+
+Every run of ``min_words`` words is a window, and a word goes if a window that
+covers it stands in an earlier place. To compare few windows, some short word
+groups, chosen by their content, serve as anchors. A window with an anchor that
+stands nowhere else cannot repeat; all others are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.frames import free_name, saved
 
 MIN_WORDS = 50
+# Words of an anchor, and one in how many word groups is one.
+ANCHOR_WORDS = 12
+ANCHOR_EVERY = 8
+_BLANK = " \\t-\\r"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(text: str) -> Column:
+    return F.filter(F.split(text, f"[{_BLANK}]+"), lambda word: word != "")
+
+
+def _anchors(words: Column, size: int) -> Column:
+    """Place and hash of each anchor: the word groups that begin with a low hash."""
+    places = F.array_compact(F.transform(words, lambda word, i: F.when(
+        (F.xxhash64(word, *[F.get(words, i + 1)][:size - 1]) % ANCHOR_EVERY == 0) & (i <= F.size(words) - size), i)))
+    return F.transform(places, lambda at: F.struct(
+        at.alias("at"), F.xxhash64(F.slice(words, at + 1, F.lit(size))).alias("hash")))
+
+
+def _spans(found: DataFrame, firsts: DataFrame, size: int, min_words: int) -> DataFrame:
+    """Where windows without an anchor of their own begin, for the first document of each text."""
+    single = (found.select("body", F.explode("anchors").alias("anchor")).groupBy("anchor.hash")
+              .agg(F.min("body").alias("body"), F.max("body").alias("other"),
+                   F.min("anchor.at").alias("at"), F.max("anchor.at").alias("last"))
+              .where("body = other and at = last")
+              .groupBy("body").agg(F.sort_array(F.collect_list("at")).alias("single")))
+    marks = F.concat(F.array(F.lit(-1)), F.coalesce("single", F.array().cast("array<int>")), F.array(F.col("n") - size + 1))
+    spans = _with(marks, lambda m: F.filter(F.zip_with(m, F.slice(m, F.lit(2), F.size(m)), lambda p, q: F.struct(
+        (p + 1).alias("a"), (q - min_words + size - 1).alias("b"))), lambda span: span.a <= span.b))
+    return firsts.join(single, "body", "left").select("first.doc", spans.alias("spans")).where(F.size("spans") > 0)
+
+
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  min_words: int = MIN_WORDS) -> DataFrame:
+    """Documents that lose words: the hash of id and text, and the ``runs`` lost, from word ``a`` up to before ``b``."""
+    size = min(ANCHOR_WORDS, min_words)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    made = F.transform(F.filter(F.array(_words("text")), lambda words: F.size(words) >= min_words), lambda words: F.struct(
+        F.size(words).alias("n"), _anchors(words, size).alias("anchors")))
+    found = saved(texts.select("id", "doc", F.xxhash64("text").alias("body"), F.explode(made).alias("made"))
+                  .select("id", "doc", "body", "made.*"), "anchors")
+    firsts = found.groupBy("body", "n").agg(F.min(F.struct("id", "doc")).alias("first"))
+
+    hashed = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: F.transform(
+        F.sequence(span.a, span.b), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(words, at + 1, F.lit(min_words))).alias("content"))))))
+    windows = saved(texts.join(_spans(found, firsts, size, min_words), "doc")
+                    .select("id", "doc", F.explode(hashed).alias("window")).select("id", "doc", "window.*"), "windows")
+    place = F.struct("id", "doc", "at")
+    earliest = (windows.groupBy("content").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
+                .where("kept <> latest").select("content", "kept"))
+    # A loop of words overlaps itself: its first window stays.
+    later = (windows.join(earliest, "content").where((F.col("doc") != F.col("kept.doc")) | (F.col("at") - F.col("kept.at") >= min_words))
+             .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lost")))
+    begins = F.filter("lost", lambda at, i: (i == 0) | (at - F.get("lost", i - 1) > min_words))
+    ends = F.filter("lost", lambda at, i: F.coalesce(F.get("lost", i + 1) - at > min_words, F.lit(True)))
+    runs = later.select("doc", F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("a"), (b + min_words).alias("b"))).alias("runs"))
+    copies = (found.join(firsts.select("body", "first"), "body").where("doc <> first.doc").select("doc", "n").distinct()
+              .select("doc", F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b"))).alias("runs")))
+    return runs.union(copies)
+
+
+def _without(text: str, runs: str) -> Column:
+    """``text`` without ``runs`` of words, and the number of lines these reach into.
+
+    Where a run goes, one of the breaks beside it stays: a line break if there is one.
+    """
+    def edited(pieces: Column) -> Column:
+        def kept(run: Column, i: Column) -> Column:
+            start = F.when(i == 0, 0).otherwise(F.get(runs, i - 1)["b"])
+            last, lost = F.get(pieces, run.a - 1), F.get(pieces, run.b - 1)
+            bare = F.regexp_replace(last, f"[{_BLANK}]+\\z", "")
+            end = (F.when(run.b == F.size(pieces), bare)
+                   .when(lost.rlike(f"\\n[{_BLANK}]*\\z") & ~last.rlike(f"\\n[{_BLANK}]*\\z"),
+                         F.concat(bare, F.regexp_extract(lost, f"[{_BLANK}]+\\z", 0))).otherwise(last))
+            return F.when(run.a > start, F.concat(F.array_join(F.slice(pieces, start + 1, run.a - start - 1), ""), end)).otherwise("")
+
+        def lines(run: Column) -> Column:
+            inside = F.array_join(F.slice(pieces, run.a + 1, run.b - run.a - 1), "")
+            return F.length(inside) - F.length(F.replace(inside, F.lit("\n"), F.lit(""))) + 1
 
+        after = F.element_at(runs, -1)["b"]
+        rest = F.array_join(F.slice(pieces, after + 1, F.size(pieces) - after), "")
+        return F.struct(F.concat(F.array_join(F.transform(runs, kept), ""), rest).alias("text"),
+                        F.aggregate(F.transform(runs, lines), F.lit(0), lambda total, n: total + n).alias("lines"))
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with a word: its document, place, hash and number of words."""
-    line = F.col("line")
-    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-            .select("id", "doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .select("id", "doc", "at", F.xxhash64(line).alias("hash"), F.trim(line).alias("line"))
-            .where("line <> ''")
-            .select("id", "doc", "at", "hash", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words")))
-
-
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """Every line's forward and backward window: first and last line, fingerprint and content hash."""
-    by_doc = Window.partitionBy("doc", "id")
-    placed = (lines.dropDuplicates(["doc", "id", "at"])
-              .withColumn("upto", F.sum("words").over(by_doc.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("before", F.col("upto") - F.col("words")))
-    made = []
-    for order, span in (("before", (0, min_words - 1)), ("upto", (1 - min_words, 0))):
-        run = by_doc.orderBy(order).rangeBetween(*span)
-        made.append(F.struct(F.min("at").over(run).alias("first"), F.max("at").over(run).alias("last"),
-                             F.sum("words").over(run).alias("words"), F.collect_list("hash").over(run).alias("hashes")))
-    return (placed.select("id", "doc", F.array(*made).alias("runs")).select("id", "doc", F.explode("runs").alias("run"))
-            .where(F.col("run.words") >= min_words)
-            .select("id", "doc", "run.first", "run.last", F.array_min("run.hashes").alias("fingerprint"),
-                    F.xxhash64("run.hashes").alias("content"))
-            .distinct())
-
-
-def kept_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               min_words: int = MIN_WORDS) -> DataFrame:
-    """Documents that lose lines: the hash of id and text, and for each line up to the last lost one if it stays."""
-    windows = saved(_windows(_lines(docs, id_col, text_col), min_words), "line-windows")
-    place = F.struct("id", "doc", "first")
-    shared = (windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("fingerprint"))
-    met = windows.join(shared, "fingerprint", "left_semi")
-    earliest = met.groupBy("content").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).where("kept <> latest")
-    return (met.join(earliest.select("content", "kept"), "content").where(place != F.col("kept"))
-            .select("doc", F.explode(F.sequence("first", "last")).alias("at")).distinct()
-            .groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("lost"))
-            .select("doc", F.flatten(F.zip_with(
-                "lost", F.concat(F.array(F.lit(-1)), F.slice("lost", 1, F.size("lost") - 1)),
-                lambda at, last: F.concat(F.array_repeat(F.lit(True), at - last - 1), F.array(F.lit(False)))))
-                .alias("stays")))
+    return _with(F.regexp_extract_all(text, F.lit(f"[{_BLANK}]*[^{_BLANK}]+[{_BLANK}]*"), F.lit(0)), edited)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,21 +115,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Documents are ordered by id, then by a hash of id and text; rows that
     repeat an id and its text count as one document and are edited alike.
-    Lines without words go when the lines around them in a deleted run go.
+    Passages may begin and end inside lines and differ in their blanks and line
+    breaks. Of a loop of words, the first ``min_words`` or few more stay.
     Null and empty texts stay as they are, and a text may become empty. Words
-    are counted between spaces. ``removed_col`` receives the number of deleted
-    lines, replacing a column of that name.
+    lie between blanks (space, tab, line feed, vertical tab, form feed,
+    carriage return). ``removed_col`` receives the number of lines that deleted
+    passages reach into, added up over passages, replacing a column of that name.
     """
-    key, stays = free_name(docs, "text_key"), free_name(docs, "stays")
-    marks = kept_lines(docs, id_col, text_col, min_words).toDF(key, stays)
-    rest = F.zip_with(F.split(text_col, "\n"), stays, lambda line, stay: F.when(F.coalesce(stay, F.lit(True)), line))
-    edited = F.when(F.col(stays).isNull(), F.col(text_col)).otherwise(F.array_join(rest, "\n"))
-    removed = F.coalesce(F.size(F.filter(stays, lambda stay: ~stay)), F.lit(0))
-    out = docs.withColumn(key, F.xxhash64(id_col, text_col)).join(marks, key, "left")
-    columns = {text_col: edited} | ({removed_col: removed} if removed_col else {})
-    return out.withColumns(columns).drop(key, stays)
+    key, runs, edit = (free_name(docs, name) for name in ("text_key", "lost_runs", "edited_text"))
+    marks = repeated_runs(docs, id_col, text_col, min_words).toDF(key, runs)
+    out = (docs.withColumn(key, F.xxhash64(id_col, text_col)).join(marks, key, "left")
+           .withColumn(edit, F.when(F.col(runs).isNotNull(), _without(text_col, runs))))
+    columns = {text_col: F.when(F.col(edit).isNull(), F.col(text_col)).otherwise(F.col(edit)["text"])}
+    columns |= {removed_col: F.coalesce(F.col(edit)["lines"], F.lit(0))} if removed_col else {}
+    return out.withColumns(columns).drop(key, runs, edit)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with passages deleted that an earlier document or line already holds."""
+    """All documents with passages deleted that an earlier place already holds."""
     return drop_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -117,43 +117,44 @@ def test_empty_tables(odd_rows, vocabulary):
 # ------------------------------------------------------------- line dedup
 
 def without_repeats(rows, min_words=50):
-    runs, first = [], {}
-    for key, text in rows:
-        lines = [(at, line) for at, line in enumerate((text or "").split("\n")) if line.strip(" ")]
-        sizes = [len(line.strip(" ").split(" ")) for _, line in lines]
-        spans = set()
-        for i in range(len(lines)):
-            for step in (1, -1):
-                total, j = 0, i
-                while 0 <= j < len(lines):
-                    total += sizes[j]
-                    if total >= min_words:
-                        spans.add((min(i, j), max(i, j)))
-                        break
-                    j += step
-        runs += [(tuple(line for _, line in lines[a:b + 1]), key, lines[a][0], lines[b][0]) for a, b in spans]
-    for content, key, a, _ in runs:
-        first[content] = min(first.get(content, (key, a)), (key, a))
-    lost = defaultdict(set)
-    for content, key, a, b in runs:
-        if first[content] != (key, a):
-            lost[key] |= set(range(a, b + 1))
-    return {key: "\n".join(line for at, line in enumerate(text.split("\n")) if at not in lost[key]) if lost[key] else text
-            for key, text in rows}
+    """The words that stay of each text, comparing every run of ``min_words`` words."""
+    texts = {key: WORD.findall(text or "") for key, text in rows}
+    first, kept = {}, {}
+    for key, words in sorted(texts.items()):
+        lost = set()
+        for at in range(len(words) - min_words + 1):
+            there, begin = first.setdefault(tuple(words[at:at + min_words]), (key, at))
+            if there != key or at - begin >= min_words:
+                lost |= set(range(at, at + min_words))
+        kept[key] = [word for at, word in enumerate(words) if at not in lost]
+    return kept
 
 
 def test_line_dedup_matches_brute_force(documents):
     expected = without_repeats([(r.doc_id, r.text) for r in documents.collect()])
-    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents).collect()}
+    got = {r.doc_id: WORD.findall(r.text or "") for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert got == expected
 
 
+def test_line_dedup_inside_lines(spark):
+    # Made up for this test: one passage, broken into lines in different places.
+    passage = [f"w{i}" for i in range(60)]
+    rows = [(1, f"start {' '.join(passage)} end"),
+            (2, f"above\nbefore {' '.join(passage[:30])}\n{' '.join(passage[30:])} after\nbelow"),
+            (3, f"other {' '.join(passage)}\nnext line"),
+            (4, f"next line\n{' '.join(passage[:49])} too short")]
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("above\nbefore after\nbelow", 2), 3: ("other\nnext line", 1), 4: (rows[3][1], 0)}
+
+
 def test_line_dedup_of_odd_rows(odd_rows):
     rows = line_dedup.drop_repeated_lines(odd_rows, removed_col="removed").collect()
     got = Counter((r.doc_id, r.text, r.removed) for r in rows)
     assert got[(7, "other end", 4)] == 1
     assert got[(8, "", 5)] == 2
-    assert sum(n for (_, _, removed), n in got.items() if removed) == 3
+    assert got[(9, " ".join(["la"] * 50), 1)] == 1
+    assert sum(n for (_, _, removed), n in got.items() if removed) == 4
 
 
 # ------------------------------------------------------------- quality
