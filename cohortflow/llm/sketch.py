@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.frames import free_name
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
 
 
 def _limit(fraction: float) -> int:

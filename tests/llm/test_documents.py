@@ -220,6 +220,16 @@ def test_sketches_estimate_overlap(spark):
     assert row.merged
 
 
+def test_sketches_of_short_texts(documents):
+    short = documents.where(F.size(F.split("text", " ")) < 100).select("text", F.expr(
+        "concat(left(text, length(text) - int(length(text) / 3)), ' and another end')").alias("edited"))
+    for name in ("text", "edited"):
+        short = sketch.with_sketch(short, name, f"s_{name}")
+        short = sketch.with_sketch(short, name, f"all_{name}", fraction=1)
+    error = F.abs(sketch.likeness("s_text", "s_edited") - sketch.likeness("all_text", "all_edited"))
+    assert short.agg(F.avg(error)).first()[0] < 0.1
+
+
 def test_sketches_of_odd_rows(odd_rows):
     sizes = {(r.doc_id, r.text): len(r.sketch) for r in sketch.with_sketch(odd_rows).collect()}
     assert sizes[(1, None)] == sizes[(2, "")] == sizes[(3, " \n\t\n ")] == 0
