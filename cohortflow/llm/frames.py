@@ -28,15 +28,20 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{(root or f'{warehouse_root(spark)}/_scratch').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_folder(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write an intermediate table once to shared storage; the table read back, and its folder."""
+    folder = shared_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once to shared storage and read it back.
 
     Later steps then start from files that survive lost executors, and read
     only the columns they use.
     """
-    folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return saved_folder(df, name)[0]
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
