@@ -8,15 +8,15 @@ stopped at any point and started again ends with the same table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.dates import outside_range
 from cohortflow.operators.recode import replace_values
-from cohortflow.sources.catalog import (drop_table, refresh_table, save_table, set_table_property, stage,
-                                        staging_name, table_property)
+from cohortflow.sources.catalog import partition_columns, refresh_table, replace_partitions, replace_rows, save_table
 from cohortflow.sources.csv import read_csv, write_csv
 from cohortflow.sources.jdbc import read_jdbc
 from cohortflow.sources.tables import SCHEMAS
@@ -25,13 +25,6 @@ from cohortflow.sources.tables import SCHEMAS
 # becomes its short form.
 PATH_FILE_RENAMES = {"1-Active Customer": "1-Active"}
 
-# Table property naming the staging table that is being written over the table.
-_OVERWRITING = "cohortflow.overwriting.from"
-
-
-def _partition_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-
 
 def _in_range_partitions(spark: SparkSession, table: str, column: str, start, end) -> list[str]:
     """Partition values of ``column`` lying in ``[start, end)``."""
@@ -45,54 +38,53 @@ def _in_range_partitions(spark: SparkSession, table: str, column: str, start, en
     return [v for v in values if v != "__HIVE_DEFAULT_PARTITION__" and lo <= v < hi]
 
 
+def _bounds(spark: SparkSession, table: str, column: str, start, end) -> tuple[Column, Column]:
+    dtype = spark.table(table).schema[column].dataType.simpleString()
+    return F.lit(start).cast(dtype), F.lit(end).cast(dtype)
+
+
+def _without_range(spark: SparkSession, table: str, column: str, start, end, fresh: DataFrame | None = None) -> DataFrame:
+    """Remove a range from ``table``, and add the rows of ``fresh`` in the same step."""
+    lo, hi = _bounds(spark, table, column, start, end)
+    rows, parts = spark.table(table), partition_columns(spark, table)
+    kept = rows.where(F.col(column).isNull() | outside_range(column, lo, hi))
+    if not parts:
+        return replace_rows(kept if fresh is None else kept.unionByName(fresh), table)
+    touched = rows.where((F.col(column) >= lo) & (F.col(column) < hi)).select(*parts)
+    if fresh is not None:
+        touched = touched.union(fresh.select(*parts))
+    touched = touched.distinct()
+    same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"touched.{c}")) for c in parts]
+    kept = kept.alias("kept").join(touched.alias("touched"), same, "left_semi")
+    return replace_partitions(kept if fresh is None else kept.unionByName(fresh), table, touched)
+
+
 def delete_date_range(spark: SparkSession, table: str, column: str, start, end) -> DataFrame:
     """Remove rows with ``start <= column < end`` from catalog table ``table``.
 
     Rows with a NULL ``column`` stay. Bounds are compared with the column's
     own type, so compact text days compare as text. When ``column`` is the
     table's only partition column, whole partitions are dropped and nothing
-    else is touched. Otherwise the surviving rows are staged in a table and
-    written back over ``table`` with a static overwrite (so emptied
-    partitions disappear); the staging table is dropped only after that
-    succeeds. The table is marked before it is overwritten: a rerun after a
-    stop finishes from the staged rows if the mark is set, and otherwise
-    starts anew from the table. Returns a scan of the table.
+    else is touched. Otherwise the rows that stay are written to a new folder,
+    to which the table, or each partition that loses rows, is then pointed: a
+    stop leaves it as it was or without the range, and any job may run next.
+    Returns a scan of the table.
     """
-    parts = _partition_columns(spark, table)
-    if parts == [column]:
-        values = _in_range_partitions(spark, table, column, start, end)
-        if values:
-            data_schema = spark.table(table).drop(column).schema
-            empty = f"{staging_name(table, 'empty')}_view"
-            spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
-            for v in values:
-                # Overwriting the partition with no rows removes its files even
-                # for an external table; the drop then removes it from the catalog.
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{v}') "
-                          f"SELECT * FROM {empty}")
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{v}')")
-            spark.catalog.dropTempView(empty)
-        spark.catalog.refreshTable(table)
-        return spark.table(table)
-    staging = staging_name(table, column, start, end)
-    dtype = spark.table(table).schema[column].dataType.simpleString()
-    lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
-    if table_property(spark, table, _OVERWRITING) != staging:
-        # The table is still whole, and may have new rows since a stopped run staged it.
-        drop_table(spark, staging)
-    survivors = spark.table(table).where(F.col(column).isNull() | outside_range(column, lo, hi))
-    staged = stage(survivors, staging)
-    set_table_property(spark, table, _OVERWRITING, staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    set_table_property(spark, table, _OVERWRITING, "")
-    drop_table(spark, staging)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    if partition_columns(spark, table) != [column]:
+        return _without_range(spark, table, column, start, end)
+    values = _in_range_partitions(spark, table, column, start, end)
+    if values:
+        data_schema = spark.table(table).drop(column).schema
+        empty = f"no_rows_{uuid.uuid4().hex[:10]}"
+        spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
+        for v in values:
+            # Overwriting the partition with no rows removes its files even
+            # for an external table; the drop then removes it from the catalog.
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{v}') "
+                      f"SELECT * FROM {empty}")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{v}')")
+        spark.catalog.dropTempView(empty)
+    return refresh_table(spark, table)
 
 
 def reload_date_range(spark: SparkSession, table: str, source: DataFrame, column: str,
@@ -100,22 +92,13 @@ def reload_date_range(spark: SparkSession, table: str, source: DataFrame, column
     """Replace ``[start, end)`` of ``table`` with the distinct rows of ``source``
     in that range.
 
-    The fresh rows are staged first (exact repeats collapse), then the range
-    is deleted from the target and the staged rows appended. A run stopped
-    anywhere and started again repeats the delete, which also removes a
-    partial append, so the final table is always the same.
+    Exact repeats among the fresh rows collapse. The table, or each of its
+    partitions, changes from the old rows to the fresh ones at once, so a run
+    stopped anywhere can be started again.
     """
-    dtype = spark.table(table).schema[column].dataType.simpleString()
-    lo, hi = F.lit(start).cast(dtype), F.lit(end).cast(dtype)
+    lo, hi = _bounds(spark, table, column, start, end)
     fresh = source.where((F.col(column) >= lo) & (F.col(column) < hi)).distinct()
-    staging = staging_name(table, "reload", column, start, end)
-    drop_table(spark, staging)
-    staged = stage(fresh, staging)
-    delete_date_range(spark, table, column, start, end)
-    staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=False)
-    drop_table(spark, staging)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return _without_range(spark, table, column, start, end, fresh.select(*spark.table(table).columns))
 
 
 def refresh_snapshot_table(spark: SparkSession, table: str) -> DataFrame:

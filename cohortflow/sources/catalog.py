@@ -1,35 +1,80 @@
-"""Catalog table helpers: overwrite, append, refresh, scan.
+"""Catalog tables whose content changes all at once.
 
-Tables written here are external tables whose files live under the session
-warehouse folder; overwriting one replaces its files, so a rerun never finds
-stale output and never appends to an earlier run.
+New rows always go to a new folder, a version, below the session's warehouse.
+The catalog then points at it with a single change, for a whole table or for a
+partition. A job that stops at any moment leaves the old rows or the new ones,
+whatever runs next, and running readers keep the files they began with.
+
+Earlier versions are not deleted. They stay until they are cleared from the
+warehouse's ``_versions`` folder; ``version_of`` names the one in use.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortflow.session import warehouse_root
+
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def new_version(spark: SparkSession, name: str) -> str:
+    """A folder for new rows of table ``name``."""
+    return f"{warehouse_root(spark)}/_versions/{name.replace('.', '/')}/{uuid.uuid4().hex}"
+
+
+def _described(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
 
-from cohortflow.session import table_location
+def version_of(spark: SparkSession, name: str) -> str:
+    """The folder that table ``name`` reads."""
+    return _described(spark, name)["Location"]
 
-_COMPLETE = "cohortflow.staging.complete"
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
-def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-               fmt: str = "parquet") -> DataFrame:
-    """Replace table ``name`` with the rows of ``df`` and return a scan of it."""
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in df.schema]
+
+
+def replace_rows(df: DataFrame, name: str) -> DataFrame:
+    """Give the existing table ``name``, without partitions, the rows of ``df``, which may be read from it."""
     spark = df.sparkSession
-    w = df.write.mode("overwrite").format(fmt).option("path", table_location(spark, name))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
-    return spark.table(name)
+    folder = new_version(spark, name)
+    df.select(*spark.table(name).columns).write.format(_described(spark, name)["Provider"]).save(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    return refresh_table(spark, name)
 
 
-def append_table(df: DataFrame, name: str) -> None:
-    """Append the rows of ``df`` to the existing table ``name``."""
-    df.write.mode("append").insertInto(name)
+def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+               properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace table ``name`` with the rows of ``df`` and return a scan of it.
+
+    A table that has partitions, or gets other columns, is built under another
+    name first. It then takes the old one's place in two changes of the
+    catalog; a job stopped between them leaves no table, and its rerun makes it.
+    """
+    spark = df.sparkSession
+    exists = spark.catalog.tableExists(name)
+    if (exists and not partition_by and not properties and not partition_columns(spark, name)
+            and _described(spark, name).get("Provider") == fmt and _columns(spark.table(name)) == _columns(df)):
+        return replace_rows(df, name)
+    made = f"{name}__{uuid.uuid4().hex[:10]}"
+    writer = df.write.format(fmt).option("path", new_version(spark, name))
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(made)
+    for key, value in (properties or {}).items():
+        set_table_property(spark, made, key, value)
+    drop_table(spark, name)
+    spark.sql(f"ALTER TABLE {made} RENAME TO {name}")
+    return refresh_table(spark, name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -42,68 +87,68 @@ def refresh_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
-def staging_name(table: str, *parts) -> str:
-    """A deterministic staging table name for one operation on ``table``,
-    so that a rerun after a stop finds the staging of the stopped run."""
-    digest = hashlib.sha1("|".join(map(str, (table, *parts))).encode()).hexdigest()[:10]
-    return f"{table.replace('.', '_')}__staging_{digest}"
-
-
-def is_complete(spark: SparkSession, name: str) -> bool:
-    return completed(spark, name) is not None
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    return table_properties(spark, name).get(key)
 
 
-def table_property(spark: SparkSession, name: str, key: str) -> str | None:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return props.get(key)
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
 def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
-def stage(df: DataFrame, name: str, note: str = "true") -> DataFrame:
-    """Write ``df`` to staging table ``name`` unless a complete copy exists.
+def _partition(values: Mapping[str, str | None]) -> str:
+    """A partition in SQL."""
+    quoted = {c: "NULL" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for c, v in values.items()}
+    return f"PARTITION ({', '.join(f'`{c}` = {v}' for c, v in quoted.items())})"
 
-    The table is managed by the catalog, so dropping it deletes its files.
-    ``note`` is kept with a complete copy (see ``completed``).
-    """
-    spark = df.sparkSession
-    if not is_complete(spark, name):
-        drop_table(spark, name)
-        df.write.format("parquet").saveAsTable(name)
-        set_table_property(spark, name, _COMPLETE, note)
-    return spark.table(name)
 
+def _partitions(spark: SparkSession, name: str) -> dict[str, str]:
+    """Each partition of a table as its folder's name, and in SQL."""
+    out = {}
+    for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        pairs = (part.split("=", 1) for part in folder.split("/"))
+        out[folder] = _partition({unquote(c): None if v == _NO_VALUE else unquote(v) for c, v in pairs})
+    return out
 
-def completed(spark: SparkSession, name: str) -> str | None:
-    """The note of a complete staging table, None if there is none."""
-    return table_property(spark, name, _COMPLETE) if spark.catalog.tableExists(name) else None
 
+def replace_partitions(df: DataFrame, name: str, recomputed: DataFrame | None = None) -> DataFrame:
+    """Replace the partitions of table ``name`` that ``df`` has rows for, each at once.
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for."""
+    ``recomputed`` lists partitions that ``df`` covers; those it has no rows
+    for are dropped. ``df`` may be read from the table.
+    """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[str],
-                  partition_col: str) -> DataFrame:
+    columns = partition_columns(spark, name)
+    folder, made = new_version(spark, name), f"{name}__{uuid.uuid4().hex[:10]}"
+    (df.select(*spark.table(name).columns).write.format(_described(spark, name)["Provider"]).partitionBy(*columns)
+     .option("path", folder).saveAsTable(made))
+    emptied = []
+    if recomputed is not None:
+        present = spark.table(made).select(*[F.col(c).alias(f"in_{c}") for c in columns]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"in_{c}")) for c in columns]
+        emptied = recomputed.select(*[F.col(c).cast("string") for c in columns]).distinct().join(
+            present.select(*[F.col(c).cast("string") for c in present.columns]), same, "left_anti").collect()
+    known = _partitions(spark, name)
+    for part, sql in _partitions(spark, made).items():
+        change = f"{sql} SET LOCATION" if part in known else f"ADD {sql} LOCATION"
+        spark.sql(f"ALTER TABLE {name} {change} '{folder}/{part}'")
+    for row in emptied:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(row.asDict())}")
+    drop_table(spark, made)
+    return refresh_table(spark, name)
+
+
+def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[str], partition_col: str,
+                  properties: Mapping[str, str] | None = None) -> DataFrame:
     """Merge ``updates`` into ``table`` by ``keys``, keeping the greatest row by
     ``order`` (NULL lowest).
 
     Only the partitions (values of ``partition_col``) that the updates touch
     are read and rewritten. Keeping the greatest row is idempotent, so a rerun
-    after a stop at any point gives the same table.
+    after a stop at any point gives the same table. ``properties`` are set on a new table.
     """
     from cohortflow.operators.latest import latest_rows
     from cohortflow.operators.lookup import sized_broadcast
@@ -111,14 +156,7 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[s
     columns = updates.columns
     if not spark.catalog.tableExists(table):
         latest = latest_rows(updates, keys, order, columns).select(*columns)
-        return save_table(latest, table, partition_by=[partition_col])
+        return save_table(latest, table, partition_by=[partition_col], properties=properties)
     touched = sized_broadcast(updates.select(partition_col).distinct())
     current = spark.table(table).select(*columns).join(touched, partition_col, "left_semi")
-    merged = latest_rows(current.unionByName(updates), keys, order, columns).select(*columns)
-    name = staging_name(table, "upsert")
-    drop_table(spark, name)
-    staged = stage(merged, name)
-    overwrite_partitions(staged, table)
-    drop_table(spark, name)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return replace_partitions(latest_rows(current.unionByName(updates), keys, order, columns), table)

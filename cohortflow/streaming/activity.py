@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import ntz_literal
 from cohortflow.operators.lookup import sized_broadcast
-from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_stream, replace_partitions,
+from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_stream, update_partitions,
                                          run_available, with_event_time)
 
 
@@ -58,7 +58,7 @@ def daily_counts(spark: SparkSession, source_dir: str, log_dir: str, checkpoint:
         result = rows.groupBy("event_type", "day").agg(
             F.sum("events").alias("events"), F.count(F.lit(1)).alias("customers"),
             F.sum("amount").alias("amount_total"))
-        replace_partitions(result.select("event_type", "events", "customers", "amount_total", "day"), table, "day")
+        update_partitions(result.select("event_type", "events", "customers", "amount_total", "day"), table, "day")
         mark_folded(spark, f"{table}_by_customer", log_dir, last)
     return spark.table(table).select("day", "event_type", "events", "customers", "amount_total")
 
@@ -87,7 +87,7 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
         rows = grain.withColumn("month", F.trunc("day", "month")).join(sized_broadcast(months), "month", "left_semi")
         result = rows.groupBy("entity_id", "month").agg(F.sum("payments").alias("payments"),
                                                         F.sum("amount").alias("amount"))
-        replace_partitions(result.select("entity_id", "payments", "amount", "month"), table, "month")
+        update_partitions(result.select("entity_id", "payments", "amount", "month"), table, "month")
         mark_folded(spark, f"{table}_by_day", log_dir, last)
     return spark.table(table).select("entity_id", "month", "payments", "amount")
 
@@ -115,7 +115,7 @@ def _rebuild_sessions(spans: DataFrame, touched: DataFrame, table: str) -> None:
     """
     spark = spans.sparkSession
     if not spark.catalog.tableExists(table):
-        replace_partitions(merge_spans(spans), table, "day")
+        update_partitions(merge_spans(spans), table, "day")
         return
     first = touched.agg(F.min("day")).first()[0]
     edge = ntz_literal(dt.datetime.combine(first, dt.time()) - SESSION_GAP)
@@ -123,7 +123,7 @@ def _rebuild_sessions(spans: DataFrame, touched: DataFrame, table: str) -> None:
     began = known.where(F.col("last_event") > edge).agg(F.min("day")).first()[0]
     recent = F.col("day") >= F.lit(min(first, began or first))
     rebuilt = merge_spans(spans.where(recent)).where(F.col("last_event") > edge)
-    replace_partitions(rebuilt.unionByName(known.where(recent & (F.col("last_event") <= edge))), table, "day",
+    update_partitions(rebuilt.unionByName(known.where(recent & (F.col("last_event") <= edge))), table, "day",
                        spans.where(recent).select("day").distinct())
 
 

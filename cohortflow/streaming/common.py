@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.sources.catalog import (drop_table, replace_partitions, save_table, set_table_property, table_properties,
+                                        upsert_latest)
 from cohortflow.sources.tables import SCHEMAS
 
 # Events may arrive up to 21 days after their event time; 30 days of
@@ -41,8 +44,14 @@ def batch_log_writer(log_dir: str, prepare: Callable[[DataFrame], DataFrame] | N
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
-    """All batches written to ``log_dir``, with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(log_dir)
+    """All batches written to ``log_dir``, with their ``batch_id``; none if there has been no batch yet."""
+    columns = f"{schema}, batch_id BIGINT"
+    try:
+        return spark.read.schema(columns).parquet(log_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -52,25 +61,33 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# Marks tables that a stream made.
+_FOLDED = "cohortflow.folded."
+MADE_BY_STREAM = {f"{_FOLDED}by": "stream"}
+
+
 def _folded_key(log_dir: str) -> str:
     """Table property holding the last batch of ``log_dir`` folded into a table."""
-    return "cohortflow.folded." + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
+    return _FOLDED + hashlib.sha1(log_dir.encode()).hexdigest()[:12]
 
 
 def folded_through(spark: SparkSession, table: str, log_dir: str, derived: Sequence[str] = ()) -> int:
     """The last batch of ``log_dir`` that ``table`` holds, -1 for none.
 
     Batch numbers mean something within one log only. A table without a mark
-    of this log belongs to another stream: it is dropped, with the ``derived``
-    tables, to be rebuilt from this log alone.
+    of this log that another stream made is dropped, with the ``derived``
+    tables, to be rebuilt from this log alone. Tables that no stream made are
+    never dropped: they raise ``ValueError``.
     """
-    from cohortflow.sources.catalog import drop_table, table_property
-    mark = table_property(spark, table, _folded_key(log_dir)) if spark.catalog.tableExists(table) else None
-    if mark is None:
-        for name in (table, *derived):
-            drop_table(spark, name)
-        return -1
-    return int(mark)
+    marks = {name: table_properties(spark, name) for name in (table, *derived) if spark.catalog.tableExists(name)}
+    if mark := marks.get(table, {}).get(_folded_key(log_dir)):
+        return int(mark)
+    for name, found in marks.items():
+        if not any(key.startswith(_FOLDED) for key in found):
+            raise ValueError(f"table {name} was not made by a stream; choose another name for the stream's table")
+    for name in marks:
+        drop_table(spark, name)
+    return -1
 
 
 def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: list[str],
@@ -83,43 +100,30 @@ def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: l
     are rewritten. Returns the table, the distinct touched partition values
     (None if nothing was new) and the last new batch id. Call ``mark_folded``
     after the ``derived`` tables are updated; folding a batch twice changes
-    nothing, so a stop in between is harmless.
+    nothing, so a stop in between is harmless. A log without rows gives an
+    empty table.
     """
-    from cohortflow.sources.catalog import upsert_latest
     folded = folded_through(spark, table, log_dir, derived)
     new = read_log(spark, log_dir, schema).where(F.col("batch_id") > folded)
     last = new.agg(F.max("batch_id")).first()[0]
-    if last is None:
+    if last is None and spark.catalog.tableExists(table):
         return spark.table(table), None, None
-    touched = new.select(partition_col).distinct()
-    merged = upsert_latest(new, table, keys, list(order), partition_col)
-    return merged, touched, last
+    rows = new if "batch_id" in order else new.drop("batch_id")
+    merged = upsert_latest(rows, table, keys, list(order), partition_col, MADE_BY_STREAM)
+    return merged, new.select(partition_col).distinct(), folded if last is None else last
 
 
 def mark_folded(spark: SparkSession, table: str, log_dir: str, last: int) -> None:
-    from cohortflow.sources.catalog import set_table_property
     set_table_property(spark, table, _folded_key(log_dir), str(last))
 
 
-def replace_partitions(result: DataFrame, table: str, partition_col: str,
-                       touched: DataFrame | None = None) -> None:
+def update_partitions(result: DataFrame, table: str, partition_col: str, touched: DataFrame | None = None) -> None:
     """Create ``table`` from ``result``, or replace the partitions it has rows for.
 
     With ``touched`` (the partition values that were recomputed), partitions
     left without rows are dropped as well.
     """
-    from cohortflow.sources.catalog import drop_table, overwrite_partitions, save_table, stage, staging_name
-    spark = result.sparkSession
-    if not spark.catalog.tableExists(table):
-        save_table(result, table, partition_by=[partition_col])
-        return
-    name = staging_name(table, "partitions")
-    drop_table(spark, name)
-    staged = stage(result, name)
-    overwrite_partitions(staged, table)
-    if touched is not None:
-        emptied = touched.join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-        for row in emptied.collect():
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{row[0]}')")
-    drop_table(spark, name)
-    spark.catalog.refreshTable(table)
+    if result.sparkSession.catalog.tableExists(table):
+        replace_partitions(result, table, touched)
+    else:
+        save_table(result, table, partition_by=[partition_col], properties=MADE_BY_STREAM)

@@ -20,7 +20,7 @@ from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
 from cohortflow.sources.catalog import upsert_latest
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import (fold_log, folded_through, mark_folded, read_log, read_stream,
-                                         replace_partitions, run_available)
+                                         update_partitions, run_available)
 
 
 def _recode_stream(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     bad = read_log(spark, quarantine_dir, SCHEMAS["segment_snapshots"] + ", reason STRING")
     new_bad = bad.where(F.col("batch_id") > folded)
     if not spark.catalog.tableExists(quarantine_table) or new_bad.limit(1).count() > 0:
-        replace_partitions(new_bad, quarantine_table, "batch_id")
+        update_partitions(new_bad, quarantine_table, "batch_id")
     return fold_into(spark, log_dir, table)
 
 
@@ -85,14 +85,10 @@ def fold_into(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     twice changes nothing, so a stop between the upsert and the bookkeeping
     is harmless.
     """
-    folded = folded_through(spark, table, log_dir)
-    log = read_log(spark, log_dir, SCHEMAS["segment_snapshots"]).where(F.col("batch_id") > folded)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.table(table).select(*SNAPSHOT_COLUMNS)
-    out = upsert_latest(log.drop("batch_id"), table, ["entity_id", "reporting_date"], LATEST_ORDER,
-                        "reporting_date")
-    mark_folded(spark, table, log_dir, last)
+    out, _, last = fold_log(spark, log_dir, SCHEMAS["segment_snapshots"], table, ["entity_id", "reporting_date"],
+                            "reporting_date", order=LATEST_ORDER)
+    if last is not None:
+        mark_folded(spark, table, log_dir, last)
     return out.select(*SNAPSHOT_COLUMNS)
 
 
@@ -138,6 +134,6 @@ def count_logged(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
         wide = pivot_states(grain.join(sized_broadcast(near), "reporting_date", "left_semi"), MONTHS)
         counts = (consecutive_pairs(wide, MONTHS).groupBy("source_state", "target_state", "month")
                   .agg(F.count(F.lit(1)).alias("customers")))
-        replace_partitions(counts.select("source_state", "target_state", "customers", "month"), table, "month")
+        update_partitions(counts.select("source_state", "target_state", "customers", "month"), table, "month")
         mark_folded(spark, states, log_dir, last)
     return spark.table(table).select("month", "source_state", "target_state", "customers")

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortflow.sources.catalog import save_table
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming import activity, snapshots
 from cohortflow.streaming.common import fold_log
@@ -191,3 +193,27 @@ def test_days_follow_the_session_time_zone(spark, scratch_dir):
             assert sorted((r.day.day, r.events, r.customers) for r in rows.collect()) == [(1, 1, 1), (2, 2, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_streams_leave_other_tables_alone(spark, scratch_dir):
+    save_table(spark.range(5), "kept_table")
+    _deliver(spark, f"{scratch_dir}/src", [[_event(1, 10, 0)]])
+    with pytest.raises(ValueError, match="kept_table"):
+        activity.payment_totals(spark, f"{scratch_dir}/src", f"{scratch_dir}/log", f"{scratch_dir}/ck", table="kept_table")
+    assert spark.table("kept_table").count() == 5
+
+
+def test_streams_without_results_give_empty_tables(spark, scratch_dir):
+    rules = spark.createDataFrame([], SCHEMAS["recode_rules"])
+    catalog = spark.createDataFrame([("A", 0, None, False, "a")], SCHEMAS["segment_catalog"])
+    bad = (1, dt.date(2024, 1, 15), "A", None, "B1", 1.0, dt.datetime(2024, 12, 1), "f.csv")
+    _deliver(spark, f"{scratch_dir}/events", [[_event(1, 10, 0)]])
+    _deliver(spark, f"{scratch_dir}/snap", [[bad]], table="segment_snapshots")
+    for _ in range(2):
+        assert activity.payment_totals(spark, f"{scratch_dir}/events", f"{scratch_dir}/log", f"{scratch_dir}/ck",
+                                       table="no_payments").count() == 0
+        assert snapshots.ingest(spark, f"{scratch_dir}/snap", rules, catalog, f"{scratch_dir}/slog", f"{scratch_dir}/q",
+                                f"{scratch_dir}/sck", table="no_snapshots", quarantine_table="only_bad").count() == 0
+        assert spark.table("only_bad").count() == 1
+        assert snapshots.transition_counts(spark, f"{scratch_dir}/snap", rules, f"{scratch_dir}/tlog", f"{scratch_dir}/tck",
+                                           table="no_transitions").count() == 0

@@ -50,35 +50,64 @@ def test_delete_compact_text_days(spark):
     assert got == [1, 4, 5, 6]
 
 
-def test_restart_before_the_overwrite_keeps_new_rows(spark):
-    _table(spark, "late_delete", False)
-    staging = C.staging_name("late_delete", "d", "2024-03-01", "2024-06-01")
-    C.stage(spark.table("late_delete").where("id = 1"), staging)  # a run that stopped after staging
-    spark.createDataFrame([(9, dt.date(2024, 7, 1), "new")], "id long, d date, v string").write.insertInto("late_delete")
-    got = J.delete_date_range(spark, "late_delete", "d", "2024-03-01", "2024-06-01")
-    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5, 9]
+class Stopped(Exception):
+    pass
 
 
-def test_restart_during_the_overwrite_finishes_from_staging(spark):
+def _stop_at(monkeypatch, spark, start):
+    """Make the next statement that begins with ``start`` stop the job instead of running."""
+    run = type(spark).sql
+
+    def sql(self, query, *args, **kwargs):
+        if query.startswith(start):
+            raise Stopped(query)
+        return run(self, query, *args, **kwargs)
+    monkeypatch.setattr(type(spark), "sql", sql)
+
+
+def test_stopped_delete_then_another_one_then_the_first_again(spark, monkeypatch):
+    _table(spark, "stopped_delete", False)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, spark, "ALTER TABLE stopped_delete SET LOCATION")
+        with pytest.raises(Stopped):
+            J.delete_date_range(spark, "stopped_delete", "d", "2024-03-01", "2024-04-01")
+    assert sorted(r.id for r in spark.table("stopped_delete").collect()) == [1, 2, 3, 4, 4, 5]
+    spark.createDataFrame([(9, dt.date(2024, 7, 1), "new")], "id long, d date, v string").write.insertInto("stopped_delete")
+    other = J.delete_date_range(spark, "stopped_delete", "d", "2024-04-01", "2024-05-01")
+    assert sorted(r.id for r in other.collect()) == [1, 2, 4, 4, 5, 9]
+    again = J.delete_date_range(spark, "stopped_delete", "d", "2024-03-01", "2024-04-01")
+    assert sorted(r.id for r in again.collect()) == [1, 4, 4, 5, 9]
+
+
+def test_stopped_write_leaves_the_table(spark, monkeypatch):
     _table(spark, "half_delete", False)
-    staging = C.staging_name("half_delete", "d", "2024-03-01", "2024-06-01")
-    C.stage(spark.table("half_delete").where("id in (1, 4, 5)"), staging)
-    C.set_table_property(spark, "half_delete", J._OVERWRITING, staging)
-    spark.table("half_delete").limit(0).write.mode("overwrite").format("parquet").save(f"{C.table_location(spark, 'half_delete')}")
-    spark.catalog.refreshTable("half_delete")
-    got = J.delete_date_range(spark, "half_delete", "d", "2024-03-01", "2024-06-01")
-    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5]
-
-
-def test_restart_after_stop_reuses_complete_staging(spark):
-    _table(spark, "restart_delete", False)
-    staging = C.staging_name("restart_delete", "d", "2024-03-01", "2024-06-01")
-    survivors = spark.table("restart_delete").where((F.col("d") < "2024-03-01") | (F.col("d") >= "2024-06-01")
-                                                     | F.col("d").isNull())
-    C.stage(survivors, staging)  # a run that stopped right after staging
-    got = J.delete_date_range(spark, "restart_delete", "d", "2024-03-01", "2024-06-01")
-    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5]
-    assert not spark.catalog.tableExists(staging)
+    before = C.version_of(spark, "half_delete")
+    bad = spark.table("half_delete").withColumn("id", F.when(F.col("id") == 4, F.raise_error("stopped")).otherwise(F.col("id")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        save_table(bad, "half_delete")
+    assert C.version_of(spark, "half_delete") == before
+    assert spark.table("half_delete").count() == len(ROWS)
+
+
+def test_delete_in_a_table_with_other_partitions(spark, monkeypatch):
+    # Made-up partition values: a quote, a slash, an equals sign and none at all.
+    rows = [(i, day, part) for i, part in enumerate(["a'b", "c/d=e", None, "gone", "untouched"]) for day in ("20240301", "20240501")]
+    rows = [r for r in rows if r[1:] not in (("20240501", "gone"), ("20240301", "untouched"))]
+    save_table(spark.createDataFrame(rows, "id long, day string, part string"), "other_parts", partition_by=["part"])
+    with monkeypatch.context() as patch:
+        _stop_at(patch, spark, "ALTER TABLE other_parts DROP")
+        with pytest.raises(Stopped):
+            J.delete_date_range(spark, "other_parts", "day", "20240301", "20240401")
+    for _ in range(2):
+        got = J.delete_date_range(spark, "other_parts", "day", "20240301", "20240401")
+        assert sorted((r.id, r.day) for r in got.collect()) == [(i, "20240501") for i in (0, 1, 2, 4)]
+    assert len(spark.sql("SHOW PARTITIONS other_parts").collect()) == 4
+
+
+def test_replaced_table_may_get_other_columns(spark):
+    save_table(spark.range(3), "new_columns")
+    assert save_table(spark.table("new_columns").selectExpr("id", "id * 2 as twice"), "new_columns").columns == ["id", "twice"]
+    assert save_table(spark.table("new_columns").where("id > 0"), "new_columns").count() == 2
 
 
 def test_reload_collapses_repeats_and_is_rerunnable(spark):
