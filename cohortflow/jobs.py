@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import approx, dates, flow, markov, models, monthly, paths, quality
+from cohortflow.plans import approx, dates, flow, markov, models, monthly, moves, paths, quality, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +83,13 @@ JOBS: dict[str, Job] = {
     # models
     "next_segment_model": models.next_segment_model,
     "churn_propensity": models.churn_propensity,
+    # moves and versions
+    "population_flow_chart": paths.population_flow_chart,
+    "last_activity_before_move": moves.last_activity_before_move,
+    "dwell_before_exit": moves.dwell_before_exit,
+    "segment_survival": moves.segment_survival,
+    "customer_month_panel": moves.customer_month_panel,
+    "restatement_impact": versions.restatement_impact,
+    "segment_versions": versions.segment_versions,
+    "export_reconciliation": versions.export_reconciliation,
 }

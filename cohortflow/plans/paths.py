@@ -148,3 +148,23 @@ def segment_flow_report(spark: SparkSession, data_dir: str, prefix: str = "segme
                        f"{prefix}_links")
     save_table(node_values(links), f"{prefix}_nodes")
     return links
+
+
+def population_flow_chart(spark: SparkSession, data_dir: str, prefix: str = "population_flow") -> DataFrame:
+    """Nodes of the flow of all customers, ready to draw: value, label, color and position.
+
+    Writes the tables ``{prefix}_nodes`` and ``{prefix}_links`` (without hidden
+    links), each replaced on a rerun, and returns the nodes.
+    """
+    from cohortflow.operators import nodes as N
+    from cohortflow.operators.graph import FlowSettings, graph_of_links
+    from cohortflow.sources.tables import PATH_STAGE_NAMES
+    catalog = read_table(spark, data_dir, "segment_catalog")
+    paths = recode_columns(P.population_paths(_snapshots(spark, data_dir), FLOW_MONTHS), FLOW_STAGES,
+                           read_table(spark, data_dir, "recode_rules"))
+    links, nodes = graph_of_links(T.link_values(paths, FLOW_STAGES, "weight", "sum"), PATH_STAGE_NAMES, FlowSettings(
+        state_order=catalog, hidden_links=read_table(spark, data_dir, "hidden_links")))
+    places = N.node_offsets(nodes, len(FLOW_STAGES)).select("node_id", "x", "y")
+    save_table(links.select("stage_idx", "source_id", "target_id", "value", "link_pct"), f"{prefix}_links")
+    return save_table(N.with_colors(nodes, catalog).join(places, "node_id").select(
+        "node_id", "stage_idx", "stage", "state", "value", "pct", "label", "color", "x", "y"), f"{prefix}_nodes")

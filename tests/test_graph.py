@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+
 import pandas as pd
 import pytest
 from pyspark.sql.functions import pandas_udf
 
 from cohortflow.operators.graph import build_flow_graph, distinct_nodes
+from cohortflow.operators.nodes import DEFAULT_PALETTE
 from cohortflow.operators.transitions import link_values
+from cohortflow.plans.paths import population_flow_chart
+from cohortflow.plans.sql import oracle_queries
+from tests.oracle import duck
 
 ROWS = [("A", "A", "B", 10, 1.0), ("A", "B", "B", 5, 3.0), ("B", "B", None, 1, None), ("A", "A", "B", 4, 5.0)]
 STAGES = {"m1": "JAN", "m2": "FEB", "m3": "MAR"}
@@ -89,3 +96,39 @@ def test_named_aggregates(spark, name, expected):
     links = link_values(spark.createDataFrame(rows, "m1 string, m2 string, x int, at int"), ["m1", "m2"], "x", name,
                         order="at")
     assert links.first().value == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_population_chart(spark, data_root, folder):
+    data = str(data_root / folder)
+    rows = population_flow_chart(spark, data, prefix=f"chart_{folder[:2]}").collect()
+    con = duck(data)
+    renames = dict(con.execute("SELECT raw_value, arg_min(canonical_value, rule_id) FROM recode_rules WHERE active GROUP BY 1").fetchall())
+    catalog = {r[0]: r[1:] for r in con.execute("SELECT segment, priority, color FROM segment_catalog").fetchall()}
+    values, links = Counter(), Counter()
+    for *states, weight in con.execute(oracle_queries()["population_paths"]).fetchall():
+        states = [renames.get(s, s) for s in states]
+        values.update({(i, s): weight for i, s in enumerate(states)})
+        links.update({(i, *pair): weight for i, pair in enumerate(pairwise(states))})
+
+    def order(state):
+        return state is None, catalog.get(state, (10 ** 9,))[0], state or ""
+    slots = {s: i for i, s in enumerate(sorted({s for _, s in values}, key=order))}
+    total, ids = sum(n for (i, _), n in values.items() if i == 0), {}
+    got = {(r.stage_idx, r.state): r for r in rows}
+    assert len(rows) == len(values) == len(got)
+    above = Counter()
+    for node_id, (stage, state) in enumerate(sorted(values, key=lambda node: (node[0], order(node[1])))):
+        row, value = got[stage, state], values[stage, state]
+        ids[stage, state] = node_id
+        rank = node_id - min(ids[s] for s in ids if s[0] == stage) + 1
+        y = 0.001 + above[stage] / total + 0.12 * max(rank - 2, 0)
+        assert (row.node_id, row.value, row.stage) == (node_id, value, ["JUN", "JUL", "AUG", "SEP", "OCT", "NOV"][stage])
+        assert row.color == (catalog.get(state, (0, None))[1] or DEFAULT_PALETTE[slots[state] % len(DEFAULT_PALETTE)])
+        assert row.x == pytest.approx(0.999 if stage == 5 else 0.001 + stage * 0.999 / 5)
+        assert row.y == pytest.approx(0.99 if rank >= 3 and y >= 1 else y)
+        assert row.pct == pytest.approx(100 * value / total, abs=0.0051)
+        above[stage] += value
+    hidden = set(con.execute("SELECT stage_idx, source_state, target_state FROM hidden_links").fetchall())
+    assert {(r.stage_idx, r.source_id, r.target_id, r.value) for r in spark.table(f"chart_{folder[:2]}_links").collect()} == {
+        (i, ids[i, a], ids[i + 1, b], n) for (i, a, b), n in links.items() if (i, a, b) not in hidden}
