@@ -3,7 +3,12 @@
 Every run of ``min_words`` words is a window, and a word goes if a window that
 covers it stands in an earlier place. To compare few windows, some short word
 groups, chosen by their content, serve as anchors. A window with an anchor that
-stands nowhere else cannot repeat; all others are compared.
+stands nowhere else cannot repeat.
+
+The windows left are winnowed: a hash that is the smallest far and wide is a
+fingerprint, and text is cut there, so that a repeated passage is cut alike
+wherever it stands. Equal cuts are joined by position. Where a cut matches
+nothing as a whole, the match beside it is extended window by window.
 """
 
 from __future__ import annotations
@@ -19,6 +24,10 @@ MIN_WORDS = 50
 # Words of an anchor, and one in how many word groups is one.
 ANCHOR_WORDS = 12
 ANCHOR_EVERY = 8
+# A fingerprint is the smallest hash of this many windows on both sides.
+WINNOW_REACH = 12
+# A key with more than one in this many rows is joined by broadcast; there are no more such keys than that.
+HOT_SHARE = 1_000
 _BLANK = " \\t-\\r"
 
 
@@ -52,6 +61,30 @@ def _spans(found: DataFrame, firsts: DataFrame, size: int, min_words: int) -> Da
     return firsts.join(single, "body", "left").select("first.doc", spans.alias("spans")).where(F.size("spans") > 0)
 
 
+def _cuts(hashes: Column) -> Column:
+    """Where the windows' hashes are cut: at the first one and at each fingerprint."""
+    def smallest(h: Column, i: Column) -> Column:
+        before = F.array_min(F.slice(hashes, F.greatest(i - WINNOW_REACH, F.lit(0)) + 1, F.least(i, F.lit(WINNOW_REACH))))
+        after = F.array_min(F.slice(hashes, i + 2, F.lit(WINNOW_REACH)))
+        return (i == 0) | ((h < before) & (F.coalesce(h <= after, F.lit(True))))
+
+    return F.array_compact(F.transform(hashes, lambda h, i: F.when(smallest(h, i), i)))
+
+
+def _with_earliest(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in several places, with the earliest one as ``kept``.
+
+    A key that very many rows share would meet in one task, so those few are broadcast.
+    """
+    place = F.struct("id", "doc", "at")
+    earliest = saved(rows.groupBy(key).agg(F.min(place).alias("kept"), F.max(place).alias("latest"), F.count("*").alias("rows"))
+                     .where("kept <> latest").select(key, "kept", "rows"), "earliest")
+    hot = F.col("rows") > F.lit(rows.count() / HOT_SHARE)
+    common = F.broadcast(earliest.where(hot).drop("rows"))
+    return rows.join(common, key).unionByName(
+        rows.join(common, key, "left_anti").join(earliest.where(~hot).drop("rows"), key))
+
+
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that lose words: the hash of id and text, and the ``runs`` lost, from word ``a`` up to before ``b``."""
@@ -63,20 +96,32 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   .select("id", "doc", "body", "made.*"), "anchors")
     firsts = found.groupBy("body", "n").agg(F.min(F.struct("id", "doc")).alias("first"))
 
-    hashed = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: F.transform(
-        F.sequence(span.a, span.b), lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(words, at + 1, F.lit(min_words))).alias("content"))))))
-    windows = saved(texts.join(_spans(found, firsts, size, min_words), "doc")
-                    .select("id", "doc", F.explode(hashed).alias("window")).select("id", "doc", "window.*"), "windows")
-    place = F.struct("id", "doc", "at")
-    earliest = (windows.groupBy("content").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
-                .where("kept <> latest").select("content", "kept"))
+    def pieces(start: Column, hashes: Column) -> Column:
+        return _with(_cuts(hashes), lambda cuts: F.transform(cuts, lambda cut, i: F.struct(
+            (start + cut).alias("at"),
+            F.slice(hashes, cut + 1, F.coalesce(F.get(cuts, i + 1), F.size(hashes)) - cut).alias("hashes"))))
+
+    cut = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: _with(
+        F.transform(F.sequence(span.a, span.b), lambda at: F.xxhash64(F.slice(words, at + 1, F.lit(min_words)))),
+        lambda hashes: pieces(span.a, hashes)))))
+    winnowed = saved(texts.join(_spans(found, firsts, size, min_words), "doc")
+                     .select("id", "doc", F.explode(cut).alias("piece")).select("id", "doc", "piece.*")
+                     .withColumn("content", F.xxhash64("hashes")), "winnowed")
+
     # A loop of words overlaps itself: its first window stays.
-    later = (windows.join(earliest, "content").where((F.col("doc") != F.col("kept.doc")) | (F.col("at") - F.col("kept.at") >= min_words))
-             .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lost")))
-    begins = F.filter("lost", lambda at, i: (i == 0) | (at - F.get("lost", i - 1) > min_words))
-    ends = F.filter("lost", lambda at, i: F.coalesce(F.get("lost", i + 1) - at > min_words, F.lit(True)))
-    runs = later.select("doc", F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("a"), (b + min_words).alias("b"))).alias("runs"))
+    again = (F.col("doc") != F.col("kept.doc")) | (F.col("at") - F.col("kept.at") >= min_words)
+    matched = saved(_with_earliest(winnowed.select("id", "doc", "at", F.size("hashes").alias("n"), "content"), "content")
+                    .where(again).select("doc", "at", "n"), "matched")
+    windows = saved(winnowed.join(matched, ["doc", "at"], "left_anti").select("id", "doc", "at", F.posexplode("hashes").alias("i", "content"))
+                    .select("id", "doc", (F.col("at") + F.col("i")).alias("at"), "content"), "windows")
+    extended = _with_earliest(windows, "content").where(again).select("doc", "at", F.lit(1).alias("n"))
+
+    later = matched.union(extended).groupBy("doc").agg(F.array_sort(F.collect_set(
+        F.struct(F.col("at").alias("a"), (F.col("at") + F.col("n") - 1).alias("b")))).alias("lost"))
+    begins = F.filter("lost", lambda span, i: (i == 0) | (span["a"] - F.get("lost", i - 1)["b"] > min_words))
+    ends = F.filter("lost", lambda span, i: F.coalesce(F.get("lost", i + 1)["a"] - span["b"] > min_words, F.lit(True)))
+    runs = later.select("doc", F.zip_with(begins, ends, lambda a, b: F.struct(
+        a["a"].alias("a"), (b["b"] + min_words).alias("b"))).alias("runs"))
     copies = (found.join(firsts.select("body", "first"), "body").where("doc <> first.doc").select("doc", "n").distinct()
               .select("doc", F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b"))).alias("runs")))
     return runs.union(copies)
