@@ -61,6 +61,11 @@ class Vocabulary:
         tokens = sorted(ranks, key=ranks.__getitem__)
         if [ranks[t] for t in tokens] != list(range(len(tokens))):
             raise ValueError(f"{path} has gaps or repeats among its ids")
+        return cls.of(tokens)
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Vocabulary:
+        """The vocabulary of these tokens, in the order of their ids."""
         keys = _keys(tokens)
         index = PerfectHash.build(keys)
         ids = np.zeros(len(tokens), np.int32)
@@ -198,7 +203,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = known.value.encoder
+        encoder = worker_vocabulary(known).encoder
         for texts in batches:
             yield id_lists((t.as_py() for t in texts), encoder)
 
@@ -211,7 +216,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, starts = _tokens(known.value)
+        data, starts = _tokens(worker_vocabulary(known))
         for lists in batches:
             yield pa.array([None if x.values is None else _join(x.values.to_numpy(zero_copy_only=False), data, starts)
                             for x in lists], pa.binary())
@@ -229,9 +234,16 @@ def _join(ids: np.ndarray, data: np.ndarray, starts: np.ndarray) -> bytes:
     return data[np.arange(ends[-1]) + np.repeat(starts[ids] - (ends - sizes), sizes)].tobytes()
 
 
-def shared(vocabulary: Vocabulary) -> Broadcast[Vocabulary]:
-    """Send the vocabulary to each executor once; its file's size is bounded when it is read."""
-    return SparkSession.active().sparkContext.broadcast(vocabulary)
+def shared(vocabulary: Vocabulary) -> Broadcast[dict]:
+    """Send the vocabulary's plain tokens to each executor once; their file's size is bounded when it is read."""
+    return SparkSession.active().sparkContext.broadcast({"tokens": vocabulary.tokens})
+
+
+def worker_vocabulary(known: Broadcast[dict]) -> Vocabulary:
+    """The vocabulary as this worker process made it, kept with its encoder for later tasks."""
+    if "vocabulary" not in known.value:
+        known.value["vocabulary"] = Vocabulary.of(known.value["tokens"])
+    return known.value["vocabulary"]
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",

@@ -24,6 +24,7 @@ MIN_WORDS = 50
 # Words of an anchor, and one in how many word groups is one.
 ANCHOR_WORDS = 12
 ANCHOR_EVERY = 8
+PART_WORDS = 10
 # A fingerprint is the smallest hash of this many windows on both sides.
 WINNOW_REACH = 12
 # A key with more than one in this many rows is joined by broadcast; there are no more such keys than that.
@@ -101,9 +102,16 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             (start + cut).alias("at"),
             F.slice(hashes, cut + 1, F.coalesce(F.get(cuts, i + 1), F.size(hashes)) - cut).alias("hashes"))))
 
-    cut = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: _with(
-        F.transform(F.sequence(span.a, span.b), lambda at: F.xxhash64(F.slice(words, at + 1, F.lit(min_words)))),
-        lambda hashes: pieces(span.a, hashes)))))
+    # A window's hash is made of those of its parts, which neighbouring windows share.
+    part = PART_WORDS if min_words % PART_WORDS == 0 else min_words
+
+    def window_hashes(parts: Column, span: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), span.b - span.a),
+                           lambda i: F.xxhash64(*[F.get(parts, i + j) for j in range(0, min_words, part)]))
+
+    cut = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: _with(_with(
+        F.transform(F.sequence(span.a, span.b + min_words - part), lambda at: F.xxhash64(F.slice(words, at + 1, F.lit(part)))),
+        lambda parts: window_hashes(parts, span)), lambda hashes: pieces(span.a, hashes)))))
     winnowed = saved(texts.join(_spans(found, firsts, size, min_words), "doc")
                      .select("id", "doc", F.explode(cut).alias("piece")).select("id", "doc", "piece.*")
                      .withColumn("content", F.xxhash64("hashes")), "winnowed")

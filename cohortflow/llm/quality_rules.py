@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.bpe import Vocabulary, load_vocabulary, shared
+from cohortflow.llm.bpe import Vocabulary, load_vocabulary, shared, worker_vocabulary
 from cohortflow.llm.words import SPACE, Block, blocks, shingles
 
 MIN_WORDS = 50
@@ -121,8 +121,8 @@ def measure(text: Column, lang: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf(f"struct<{_TYPE}>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = broadcast.value.encoder
-        partial = np.array([_is_partial(t) for t in broadcast.value.tokens])
+        known = worker_vocabulary(broadcast)
+        encoder, partial = known.encoder, np.array([_is_partial(t) for t in known.tokens])
         for texts, langs in batches:
             counts = (c for _, block in blocks(texts) for c in base_counts(block))
             lengths = pc.fill_null(pc.utf8_length(texts), 0).to_pylist()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.bpe import Vocabulary, load_vocabulary, shared
+from cohortflow.llm.bpe import Vocabulary, load_vocabulary, shared, worker_vocabulary
 
 
 def token_starts(text: str, ids: np.ndarray, lengths: np.ndarray, blanks: np.ndarray) -> np.ndarray:
@@ -52,7 +52,8 @@ def section_tokens(text: Column, sections: Column, vocabulary: Vocabulary) -> Co
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder, tokens = known.value.encoder, known.value.tokens
+        vocabulary = worker_vocabulary(known)
+        encoder, tokens = vocabulary.encoder, vocabulary.tokens
         lengths = np.array([len(t) for t in tokens])
         blanks = np.array([len(t) - len(t.lstrip(b" ")) if t.strip(b" ") else 0 for t in tokens])
         for texts, spans in batches:

@@ -17,14 +17,10 @@ in the manifest and are never read.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,110 +30,19 @@ from tokenizers import Tokenizer
 
 from cohortflow.llm.frames import open_folder, shared_folder
 from cohortflow.llm.perfect_hash import PerfectHash
+from cohortflow.llm.tokenizer import shared_definition, worker_encoder
 from cohortflow.llm.words import mix
 
 SHARD_IDS = 64 << 20
-KNOWN_WORDS = 600_000
-LINE_WORDS = 100
-MARKS = frozenset(".,;:!?")
-GROUP_CHARS = 1 << 20
+# Documents that lie this close together are read at once, up to so many bytes.
+NEAR_BYTES = 1 << 16
+READ_BYTES = 8 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 _MANIFEST = "shard string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint, id_bytes int"
 
 
-@dataclass
-class Definition:
-    """A tokenizer's JSON, and the encoder that a worker process makes from it once."""
-
-    text: str
-
-    @cached_property
-    def encoder(self) -> WordEncoder:
-        return WordEncoder(self.text)
-
-    def id_bytes(self, end_id: int | None) -> int:
-        """Bytes that hold every id."""
-        return 2 if max(Tokenizer.from_str(self.text).get_vocab_size(), (end_id or 0) + 1) <= 1 << 16 else 4
-
-
-def of_letters(word: str) -> bool:
-    """Whether a word has letters alone, also when it is normalised and in lower case."""
-    return word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha())
-
-
-class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens span neither a blank nor the border of letters and marks.
-
-    Texts are cut at spaces and line feeds. A word is encoded once and then
-    remembered, for about ``KNOWN_WORDS`` different words at most: when the
-    newer half is full it becomes the older one, whose words are forgotten
-    unless they are used again.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-
-    def encode(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
-        group: list[list[str]] = []
-        size = 0
-        for text in texts:
-            group.append(text.replace("\n", " ").split(" "))
-            size += len(text)
-            if size >= GROUP_CHARS:
-                yield from self._encode(group)
-                group, size = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        wanted = set().union(*group)
-        if len(self.known) + len(wanted.difference(self.known)) > KNOWN_WORDS // 2:
-            self.known, self.older = {}, self.known
-        new = self._unknown(wanted)
-        marked = {word for word in new if word[-1:] in MARKS and of_letters(word[:-1])}
-        parts = new - marked | {word[:-1] for word in marked} | {word[-1] for word in marked}
-        self._learn(self._unknown(parts))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        for words in group:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-
-    def _unknown(self, words: set[str]) -> set[str]:
-        """The words that are not remembered; those in the older half move to the newer one."""
-        missing = words.difference(self.known)
-        again = {word: self.older[word] for word in missing if word in self.older}
-        self.known.update(again)
-        return missing.difference(again)
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words. Words of letters go in lines, whose ids are cut where a word ends."""
-        letters = list(filter(of_letters, words))
-        single = list(words.difference(letters))
-        lines = [letters[i:i + LINE_WORDS] for i in range(0, len(letters), LINE_WORDS)]
-        for line, found in zip(lines, self._ids(map(" ".join, lines)), strict=True):
-            ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) != len(line):
-                single += line
-                continue
-            data, start = found.tobytes(), 0
-            for word, end in zip(line, (found.itemsize * ends).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end
-        for word, found in zip(single, self._ids(single), strict=True):
-            self.known[word] = found.tobytes()
-
-    def _ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        for found in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False):
-            yield np.array(found.ids, "<u4")
-
-
 class _Shard:
     """One shard while it is written."""
 
@@ -184,11 +89,11 @@ def write_store(docs: DataFrame, folder: str, definition: str, key_col: str = "d
     without a key raise an error, rows that repeat a key are all kept, in the
     order of a hash of their texts. An empty table gives a store without shards.
     """
-    known = docs.sparkSession.sparkContext.broadcast(Definition(definition))
-    id_bytes = known.value.id_bytes(end_id)
+    known = shared_definition(definition)
+    id_bytes = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), (end_id or 0) + 1) <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, made = known.value.encoder, None, []
+        encoder, shard, made = worker_encoder(known), None, []
         end = np.array([] if end_id is None else [end_id], np.uint32)
         for batch in batches:
             texts = (text.as_py() or "" for text in batch.column(1))
@@ -228,11 +133,25 @@ def find(folder: str, shard: str, keys: np.ndarray) -> Iterator[tuple[int, int,
             yield i, int(parts["offsets"][doc]), int(parts["offsets"][doc + 1])
 
 
+def together(places: Iterable[tuple[int, int, int]], width: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Stored documents in the order of their places, grouped so that each group takes one read."""
+    group: list[tuple[int, int, int]] = []
+    for place in sorted(places, key=lambda p: p[1:]):
+        if group and (width * (place[1] - group[-1][2]) > NEAR_BYTES or width * (place[2] - group[0][1]) > READ_BYTES):
+            yield group
+            group = []
+        group.append(place)
+    if group:
+        yield group
+
+
 def read_documents(keys: DataFrame, folder: str, take: Callable[[np.ndarray], int], key_col: str = "doc_id") -> DataFrame:
     """Look up documents by key: (key, ``start``, ``n_tokens``, ``value``), one row per stored document.
 
     ``start`` counts all ids stored before the document, and ``value`` is what
-    ``take`` makes of its ids. Keys that are not stored give no row.
+    ``take`` makes of its ids. Keys that are not stored give no row. Keys are
+    cut into as many ranges as the store has shards, so that there are more
+    tasks the more ids are stored.
     """
     spark = keys.sparkSession
     # One row per shard, each of up to SHARD_IDS ids or one task's documents.
@@ -252,15 +171,18 @@ def read_documents(keys: DataFrame, folder: str, take: Callable[[np.ndarray], in
                 near = wanted[(wanted >= first[i]) & (wanted <= last[i])]
                 rows, width = [], widths[i]
                 with files.open_input_file(f"{path}/{names[i]}.bin") as source:
-                    for k, start, end in find(folder, names[i], near):
-                        ids = np.frombuffer(source.read_at(width * (end - start), width * start), f"<u{width}")
-                        rows.append((int(near[k]), int(base[i]) + start, end - start, take(ids)))
+                    for group in together(find(folder, names[i], near), width):
+                        first_id = group[0][1]
+                        data = source.read_at(width * (group[-1][2] - first_id), width * first_id)
+                        for k, start, end in group:
+                            ids = np.frombuffer(data, f"<u{width}", end - start, width * (start - first_id))
+                            rows.append((int(near[k]), int(base[i]) + start, end - start, take(ids)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
                                                      names=["key", "start", "n_tokens", "value"])
 
     return (keys.select(F.col(key_col).cast("bigint").alias("key")).where("key is not null").distinct()
-            .repartitionByRange("key").sortWithinPartitions("key")
+            .repartitionByRange(max(len(shards), 1), "key").sortWithinPartitions("key")
             .mapInArrow(run, "key bigint, start bigint, n_tokens bigint, value bigint")
             .withColumnRenamed("key", key_col))
 

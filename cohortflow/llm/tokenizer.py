@@ -73,7 +73,7 @@ class TextEncoder:
             if token not in self.added:
                 end = self.has_word_ends and token.endswith(WORD_END)
                 ranks[bytes(code[c] for c in (token[:-len(WORD_END)] if end else token)) + _END.encode() * end] = i
-        return tiktoken.Encoding("definition", pat_str=rf"[^\s{_END}]+{_END}" if self.has_word_ends else BYTE_LEVEL_PATTERN,
+        return tiktoken.Encoding("definition", pat_str=rf"[^{_END}]+{_END}" if self.has_word_ends else BYTE_LEVEL_PATTERN,
                                  mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
@@ -82,7 +82,7 @@ class TextEncoder:
             if self.merges is None or any(token in text for token in self.added) or (self.has_word_ends and not _PLAIN(text)):
                 yield np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
             else:
-                ready = _WORDS.sub(rf"\g<0>{_END}", text.lower()) if self.has_word_ends else text
+                ready = _END.join([*_WORDS.findall(text.lower()), ""]) if self.has_word_ends else text
                 yield self.merges.encode_to_numpy(ready, disallowed_special=())
 
 

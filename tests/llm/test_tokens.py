@@ -6,8 +6,11 @@ import base64
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -103,17 +106,52 @@ def judge(url, rules):
     return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
 
 
-def test_word_encoder_agrees_with_the_library(monkeypatch):
+@pytest.mark.parametrize("name", [token_store.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_stored_ids_are_the_library_s(spark, monkeypatch, name):
     # Made-up words: letters that change when normalised, marks in and after words, special tokens.
     odd = ["a.b ab. Ab? x.. ... .", "\u0915\u093c. \u0958 \u0958. \u0130, \u0130", "it's 12. caf\u00e9; cafe\u0301!", "", " \n ",
-           "<|endoftext|>. <|endoftext|>", "ab ab. ab, AB"]
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE), encoding="utf-8") as source:
+           "<|endoftext|>. <|endoftext|>", "ab ab. ab, AB", "a  b   c"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as source:
         definition = source.read()
-    monkeypatch.setattr(token_store, "KNOWN_WORDS", 5)
-    monkeypatch.setattr(token_store, "GROUP_CHARS", 8)
-    found = token_store.WordEncoder(definition).encode(iter(odd * 2))
     library = Tokenizer.from_str(definition)
-    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in odd * 2]
+    monkeypatch.setattr(token_store, "SHARD_IDS", 40)
+    monkeypatch.setattr(token_store, "NEAR_BYTES", 8)
+    folder = shared_folder(spark, "odd-store")
+    docs = spark.createDataFrame(list(enumerate(odd * 4)), "doc_id int, text string")
+    token_store.write_store(docs, folder, definition)
+    wanted = docs.where("doc_id % 3 <> 1")
+    found = token_store.read_documents(wanted, folder, token_store.checksum)
+    assert {r.doc_id: r.value for r in found.collect()} == {
+        i: zlib.crc32(np.array([*library.encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes())
+        for i, t in enumerate(odd * 4) if i % 3 != 1}
+    assert found.rdd.getNumPartitions() > 3
+
+
+WITHOUT_PACKAGE = """
+import sys
+sys.path.append(sys.argv[1])
+from pyspark.sql import SparkSession, functions as F
+from cohortflow.llm import bpe, packing, quality_rules, token_counts, token_store
+from cohortflow.llm.frames import shared_folder
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
+docs = spark.createDataFrame([(1, "one text", "en"), (2, None, None)], "doc_id bigint, text string, lang string")
+known, definition = bpe.load_vocabulary(), open(sys.argv[3], encoding="utf-8").read()
+assert bpe.with_token_ids(docs, known).select(bpe.decode(F.col("token_ids"), known)).count() == 2
+assert quality_rules.keep_good(docs, known).count() == 0
+assert len(token_counts.section_token_counts(docs, known, token_counts.line_sections(F.col("text"))).collect()) == 1
+folder = shared_folder(spark, "store")
+token_store.write_store(docs, folder, definition)
+assert len(token_store.read_documents(docs, folder, token_store.checksum).collect()) == 2
+assert packing.pack(docs, definition).select("doc_id").distinct().count() == 2
+"""
+
+
+def test_workers_need_no_package(scratch_dir):
+    root = Path(token_store.__file__).resolve().parents[2]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", WITHOUT_PACKAGE, str(root), scratch_dir, path], cwd=scratch_dir, check=True, env=environment)
 
 
 def test_url_rules(spark, sf001):
