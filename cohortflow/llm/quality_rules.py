@@ -3,7 +3,7 @@
 A public vocabulary was fitted to ordinary text, so it shows what a text is
 made of: prose needs few tokens for its characters, rarely falls back to
 single bytes, and spreads its tokens widely. Symbol noise, shouted words,
-tables of loose words and loops fall outside the band of their language.
+tables of loose words and loops fall outside the band of their language or script.
 """
 
 from __future__ import annotations
@@ -49,8 +49,18 @@ BANDS = {
     "es": Band(2.1, 8.0, 0.08, 4.9),
     "fr": Band(1.95, 8.0, 0.08, 4.95),
 }
-# Other and unknown languages; scripts with three bytes a character need several tokens for one.
-OTHER_LANGUAGES = Band(0.3, 12.0, 0.9, 4.0)
+# Where the language is unknown or not listed, the script that most letters belong to decides: its bytes
+# in UTF-8 that begin a letter, and a band well below what ordinary prose in it measures.
+SCRIPT_BANDS = {
+    "Latin": ((range(0x41, 0x5B), range(0x61, 0x7B), range(0xC3, 0xCA)), Band(1.95, 8.0, 0.08, 4.9)),
+    "Greek": ((range(0xCE, 0xD0),), Band(1.2, 8.0, 0.15, 4.5)),
+    "Cyrillic": ((range(0xD0, 0xD5),), Band(1.7, 8.0, 0.08, 4.5)),
+    "Arabic": ((range(0xD8, 0xDC),), Band(1.1, 8.0, 0.15, 4.5)),
+    "Indic": ((range(0xE0, 0xE1),), Band(0.4, 6.0, 0.85, 3.3)),
+    "Chinese and Japanese": ((range(0xE3, 0xEA),), Band(0.6, 6.0, 0.5, 4.5)),
+    "Korean": ((range(0xEA, 0xEE),), Band(1.0, 6.0, 0.25, 4.5)),
+}
+OTHER_SCRIPTS = Band(0.3, 12.0, 0.9, 4.0)
 
 FIELDS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
           "n_repeat_words": pa.int64(), "chars_per_token": pa.float64(), "fallback_share": pa.float64(),
@@ -102,6 +112,13 @@ def fertility(ids: np.ndarray, n_chars: int, partial: np.ndarray) -> tuple[float
     return n_chars / len(ids), float(partial[ids].mean()), float(-np.log2((shares ** 2).sum())) + 0.0
 
 
+def script_band(text: str | None) -> Band:
+    """The band of a text's main script."""
+    counts = np.bincount(np.frombuffer((text or "").encode(), np.uint8), minlength=256)
+    letters = [sum(int(counts[part.start:part.stop].sum()) for part in parts) for parts, _ in SCRIPT_BANDS.values()]
+    return list(SCRIPT_BANDS.values())[int(np.argmax(letters))][1] if max(letters) else OTHER_SCRIPTS
+
+
 def _is_partial(token: bytes) -> bool:
     try:
         token.decode()
@@ -114,8 +131,9 @@ def measure(text: Column, lang: Column, vocabulary: Vocabulary) -> Column:
     """A struct of all measures and verdicts of a text (``FIELDS``).
 
     ``base_failed``: fewer than 50 words, or over half of the words repeated.
-    ``kept``: not ``base_failed``, and within the band of its language. A null
-    text counts as empty; a null or unlisted language has the widest band.
+    ``kept``: not ``base_failed``, and within the band of its language, or of
+    its main script if the language is null or not listed. A null text counts
+    as empty.
     """
     broadcast = shared(vocabulary)
 
@@ -128,10 +146,10 @@ def measure(text: Column, lang: Column, vocabulary: Vocabulary) -> Column:
             lengths = pc.fill_null(pc.utf8_length(texts), 0).to_pylist()
             encoded = encoder.encode(t.as_py() or "" for t in texts)
             rows = []
-            for ids, count, length, lang in zip(encoded, counts, lengths, langs.to_pylist(), strict=True):
+            for text, ids, count, length, lang in zip(texts, encoded, counts, lengths, langs.to_pylist(), strict=True):
                 n_words, repeats = count[0], count[4]
                 measured = fertility(ids, length, partial)
-                band = BANDS.get(lang, OTHER_LANGUAGES)
+                band = BANDS.get(lang) or script_band(text.as_py())
                 failed = n_words < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n_words
                 rows.append((*count, *measured, failed, not failed and within(band, *measured)))
             columns = list(zip(*rows, strict=True)) or [()] * len(FIELDS)
