@@ -17,6 +17,8 @@ from cohortflow.llm.frames import free_name, saved
 # A Poisson count of a larger mean is the sum of several counts of at most this mean.
 MAX_MEAN = 8.0
 _TERMS = 64
+# Copies that one row makes; a document with more is first spread over several rows.
+MAX_COPIES = 1_000
 
 
 def _uniform(*columns: Column | str) -> Column:
@@ -77,11 +79,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
         return count + F.size(F.filter(steps, lambda step: step <= u))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0), draw)
-    copies = F.when(count > 0, F.sequence(F.lit(1), count))
-    return (docs.withColumn(key, F.xxhash64(id_col, text_col))
-            .join(rates, F.col(source_col).eqNullSafe(F.col(source)))
-            .withColumn(place, F.explode(copies))
-            .withColumn(place, F.xxhash64(key, F.lit(seed), place))
+    drawn = (docs.withColumn(key, F.xxhash64(id_col, text_col))
+             .join(rates, F.col(source_col).eqNullSafe(F.col(source)))
+             .withColumn(place, count).where(F.col(place) > 0).drop(source, rate, parts, steps))
+    # Documents with very many copies, those of tiny sources, are dealt over all tasks before they are copied.
+    many = (drawn.where(F.col(place) > MAX_COPIES)
+            .withColumn(parts, F.explode(F.sequence(F.lit(0), F.col(place) - 1, F.lit(MAX_COPIES))))
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, parts)
+            .withColumn(place, F.explode(F.sequence(F.col(parts) + 1, F.least(F.col(parts) + MAX_COPIES, place)))).drop(parts))
+    few = drawn.where(F.col(place) <= MAX_COPIES).withColumn(place, F.explode(F.sequence(F.lit(1), place)))
+    return (few.unionByName(many).withColumn(place, F.xxhash64(key, F.lit(seed), place))
             .repartition(place).sortWithinPartitions(place).select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
