@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm.frames import open_folder, saved
 
 FILE_BYTES = 1 << 30
+BATCH_BYTES = 8 << 20
 # Offsets of a range agree but for their last bits: 1 MiB, 64 MiB, 4 GiB, the file.
 RANGE_BITS = (20, 26, 32, 62)
 
@@ -84,18 +85,28 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
 def read_payloads(index: DataFrame, folder: str) -> DataFrame:
     """``url`` and ``payload`` of the records that ``index`` names, with their place."""
+    schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()),
+                        ("payload", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for place, data in _stored(batches, folder):
             fields, payload = parse_record(gzip.decompress(data))
-            yield pa.RecordBatch.from_pylist([{**place, "url": fields["WARC-Target-URI"], "payload": payload}],
-                                             pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()),
-                                                        ("url", pa.string()), ("payload", pa.binary())]))
+            rows.append({**place, "url": fields["WARC-Target-URI"], "payload": payload})
+            size += len(payload) + 1_000
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return index.select("file", "offset", "length").mapInArrow(run, f"{_INDEX}, url string, payload binary")
 
 
 def _stored(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[dict, bytes]]:
-    """Place and stored bytes of each record; a record that is gone or cut short gives what is left of it."""
+    """Place and stored bytes of each record; a record that is gone or cut short gives what is left of it.
+
+    A place of negative length stands for all that follows, and gives its size in words.
+    """
     files, path = open_folder(folder)
     name, source, size = None, None, 0
     for batch in batches:
@@ -104,12 +115,19 @@ def _stored(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[di
                 name = place["file"]
                 size = files.get_file_info(f"{path}/{name}").size or 0
                 source = files.open_input_file(f"{path}/{name}") if size else None
-            left = max(0, min(place["length"], size - place["offset"]))
-            yield place, source.read_at(left, place["offset"]) if left else b""
+            left = max(0, size - place["offset"])
+            if place["length"] < 0:
+                yield place, f"{left} more bytes".encode()
+            else:
+                left = min(left, place["length"])
+                yield place, source.read_at(left, place["offset"]) if left else b""
 
 
 def record_digests(index: DataFrame, folder: str) -> DataFrame:
-    """SHA-256 of every record's bytes as a replica stores them: ``file``, ``offset``, ``digest``."""
+    """SHA-256 of every record's bytes as a replica stores them: ``file``, ``offset``, ``digest``.
+
+    Each file has one more row, behind its last record, for the number of bytes that follow.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for place, data in _stored(batches, folder):
@@ -120,8 +138,9 @@ def record_digests(index: DataFrame, folder: str) -> DataFrame:
         if rows:
             yield _digests(rows)
 
-    return saved(index.select("file", "offset", "length").mapInArrow(run, "file string, offset bigint, digest string"),
-                 "warc-digests")
+    ends = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("offset"), F.lit(-1).cast("long").alias("length"))
+    places = index.select("file", "offset", "length").unionByName(ends)
+    return saved(places.mapInArrow(run, "file string, offset bigint, digest string"), "warc-digests")
 
 
 def _digests(rows: list[tuple[str, int, str]]) -> pa.RecordBatch:
@@ -153,7 +172,8 @@ def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Takes the replicas' ``record_digests`` and returns ``file``, ``offset``,
     ``first_digest`` and ``second_digest``; a digest is null where the replica
-    has no such record. Equal replicas give no rows.
+    has no such record. Bytes added to a file's end show as a record behind
+    its last one. Equal replicas give no rows.
     """
     trees = [[digests, *hash_tree(digests)] for digests in (first, second)]
     suspects = None
@@ -164,8 +184,8 @@ def damaged_records(first: DataFrame, second: DataFrame) -> DataFrame:
             a, b = (side.withColumn("above", F.shiftleft(_range(bits), bits))
                     .join(suspects.withColumnRenamed("offset", "above"), ["file", "above"], "left_semi").drop("above")
                     for side in (a, b))
-        differ = (a.withColumnRenamed("digest", "first_digest")
-                  .join(b.withColumnRenamed("digest", "second_digest"), ["file", "offset"], "full")
-                  .where(~F.col("first_digest").eqNullSafe(F.col("second_digest"))))
+        differ = saved(a.withColumnRenamed("digest", "first_digest")
+                       .join(b.withColumnRenamed("digest", "second_digest"), ["file", "offset"], "full")
+                       .where(~F.col("first_digest").eqNullSafe(F.col("second_digest"))), "warc-suspects")
         suspects = differ.select("file", "offset")
     return differ

@@ -184,8 +184,35 @@ def test_quality_verdicts_agree_with_labels(spark, data_root, vocabulary):
     assert right >= 0.98 * len(rows)
 
 
+def test_quality_verdicts_without_a_language(spark, data_root, vocabulary):
+    docs, labels = (spark.read.parquet(str(data_root / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    own, none = (quality_rules.measure(F.col("text"), lang, vocabulary) for lang in (F.col("lang"), F.lit(None).cast("string")))
+    rows = docs.join(labels, "doc_id").select("quality", own.alias("own"), none.alias("none")).where("not own.base_failed").collect()
+    bad = [r for r in rows if not r.quality and not r.own.kept]
+    assert len(bad) > 20
+    assert sum(r.none.kept for r in bad) <= 0.05 * len(bad)
+    assert sum(r.none.kept != r.own.kept for r in rows) <= 0.01 * len(rows)
+
+
+def test_main_script():
+    # Made-up texts: one main script each, with a few letters of another.
+    texts = {"Latin": "Ein schöner Tag, да", "Cyrillic": "добрый день OK", "Greek": "καλημέρα abc", "Korean": "안녕하세요 ok",
+             "Chinese and Japanese": "今日はとても良い日です ok", "Arabic": "مرحبا بكم ab", "Indic": "नमस्ते दुनिया ab"}
+    for script, text in texts.items():
+        assert quality_rules.script_band(text) is quality_rules.SCRIPT_BANDS[script][1]
+    assert quality_rules.script_band(None) is quality_rules.script_band("12 !") is quality_rules.OTHER_SCRIPTS
+
+
 # ------------------------------------------------------------- mixing
 
+def test_copies_of_a_tiny_source_come_from_many_rows(spark, monkeypatch):
+    docs = spark.range(8_000).selectExpr("id as doc_id", "if(id = 7, 'tiny', 'large') as source", "'x' as text")
+    plain = counted(mixing.mix_sources(docs, smoothing=0.0, seed=3))
+    monkeypatch.setattr(mixing, "MAX_COPIES", 50)
+    assert counted(mixing.mix_sources(docs, smoothing=0.0, seed=3)) == plain
+    assert 3_500 < sum(n for row, n in plain.items() if row[1] == "tiny") < 4_500
+
+
 def test_mixing_meets_weights_and_repeats_itself(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "if(id < 18000, 'large', 'small') as source", "cast(id as string) as text")
     mixed = mixing.mix_sources(docs, {"large": 1, "small": 3}, seed=7)

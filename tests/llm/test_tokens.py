@@ -184,5 +184,12 @@ def test_archive_round_trip_and_audit(spark):
         out.write(bytes(data))
     found = warc.damaged_records(sound, warc.record_digests(index, folder)).collect()
     assert [(r.file, r.offset) for r in found] == [(spot.file, spot.offset)]
+    other = next(r.file for r in index.collect() if r.file != spot.file)
+    with files.open_input_file(f"{path}/{other}") as source:
+        longer = source.read() + b"more"
+    with files.open_output_stream(f"{path}/{other}", compression=None) as out:
+        out.write(longer)
+    found = warc.damaged_records(sound, warc.record_digests(index, folder)).collect()
+    assert sorted((r.file, r.offset) for r in found) == sorted([(spot.file, spot.offset), (other, len(longer) - 4)])
     shorter = sound.where(~((F.col("file") == spot.file) & (F.col("offset") == spot.offset)))
     assert [r.second_digest for r in warc.damaged_records(sound, shorter).collect()] == [None]
