@@ -2,8 +2,9 @@
 
 Sets of shingles are put in one global order, rare shingles first. Two sets
 that are similar enough must share a shingle within a short prefix of that
-order, so only prefixes are joined. Filters on length, position and the rest
-of the set then drop most pairs before a pair's whole sets are compared, once.
+order, so only prefixes are joined. Filters on length, position and the suffix,
+what is left of both sets behind the shingle, then drop most pairs before a
+pair's whole sets are compared, once.
 
 Copies are collapsed first: equal sets form one class. Sets with too many
 shingles of their own cannot have a partner and leave early. Within a hot
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import components
-from cohortflow.llm.frames import saved
+from cohortflow.llm.frames import free_name, saved
 from cohortflow.llm.words import blocks, mix, shingles
 
 # Sets are first searched for shingles of their own in a part of the hash range:
@@ -30,6 +31,9 @@ from cohortflow.llm.words import blocks, mix, shingles
 SCREEN_MARGIN = 0.12
 # Parts of the hash range whose sizes outline a set.
 _PARTS = 32
+# Parts by which suffixes are compared; their sizes share one number, so larger sets skip that filter.
+_SUFFIX_PARTS = 4
+_SUFFIX_BITS = 15
 
 
 def _needed(total: Column, percent: int) -> Column:
@@ -75,27 +79,34 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, keep:
         run, f"id {kind}, n bigint, key bigint, outline array<int>, shingles array<bigint>")
 
 
-def _candidates(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Whole sets of all classes that may have a partner.
 
     A set that alone owns as many shingles as a prefix is long shares too
     little with any other, and part of the hash range is enough to see it.
     """
-    part = shingle_sets(docs, id_col, text_col, words, 1 - percent / 100 + SCREEN_MARGIN)
+    part = shingle_sets(docs, "row", "text", words, 1 - percent / 100 + SCREEN_MARGIN)
     filled = sets.where("key is not null")
     own = (part.select("key", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other"))
            .where("key = other").groupBy("key").agg(F.count("*").alias("own")))
-    chosen = (filled.groupBy("key", "n").agg(F.min("id").alias("id")).join(own, "key", "left")
-              .where(F.coalesce("own", F.lit(0)) < _prefix(F.col("n"), percent)).select("key", "id"))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-             .withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "key", "copy"]))
-    # Rows that repeat an id may have another text than the class's.
-    return shingle_sets(texts, "key", "text", words).where("id = key").drop("id")
+    chosen = (filled.groupBy("key", "n").agg(F.min("id.doc").alias("doc")).join(own, "key", "left")
+              .where(F.coalesce("own", F.lit(0)) < _prefix(F.col("n"), percent)).select("key", "doc"))
+    texts = docs.select("row.doc", "text").join(chosen, "doc").dropDuplicates(["doc"])
+    return shingle_sets(texts, "key", "text", words).drop("id")
+
+
+def _suffix(items: Column) -> Column:
+    """How many of ``items`` lie in each part, one number with ``_SUFFIX_BITS`` bits a part; 0 for large sets."""
+    def one(item: Column) -> Column:
+        return F.pow(F.lit(2.0), _SUFFIX_BITS * F.pmod(item["shingle"], F.lit(_SUFFIX_PARTS))).cast("long")
+
+    return F.when(F.col("n") < 1 << _SUFFIX_BITS, F.aggregate(
+        items, F.lit(0).cast("long"), lambda total, item: total + one(item))).otherwise(0)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each shared shingle in a set's prefix, with its position ``at``.
+    """A row for each shared shingle in a set's prefix, with its position ``at`` and the ``suffix`` behind it.
 
     Shingles of a single set come first in the order but meet nothing, so only
     their number (``own``) counts.
@@ -106,18 +117,37 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ordered = (split.join(counts, "shingle").groupBy("key", "n")
                .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
                .withColumn("own", F.col("n") - F.size("shared")).where(F.col("own") < prefix))
-    first = F.slice("shared", 1, (prefix - F.col("own")).cast("int"))
-    return (ordered.select("key", "n", "own", F.posexplode(first).alias("at", "item"))
-            .select("key", "n", "own", (F.col("own") + F.col("at")).alias("at"), "item.shingle"))
+    length = (prefix - F.col("own")).cast("int")
+    ordered = ordered.select("key", "n", "own", F.slice("shared", 1, length).alias("first"), _suffix(
+        F.slice("shared", F.least(length, F.size("shared")) + 1, F.size("shared"))).alias("behind"))
+    items = F.transform("first", lambda item, i: F.struct(
+        (F.col("own") + i).alias("at"), item["shingle"].alias("shingle"),
+        (F.col("behind") + _suffix(F.slice("first", i + 2, F.size("first")))).alias("suffix")))
+    return ordered.select("key", "n", "own", F.inline(items))
+
+
+def _may_overlap(needed: Column) -> Column:
+    """Whether two sets ``a`` and ``b`` that meet in a shingle can share ``needed`` ones.
+
+    Before it they share no more than the shorter of both has there, and
+    behind it no more than the smaller of both in each part of the suffix.
+    """
+    def part(side: str, i: int) -> Column:
+        return F.shiftright(f"{side}.suffix", _SUFFIX_BITS * i).bitwiseAND(F.lit((1 << _SUFFIX_BITS) - 1))
+
+    shared = F.least(F.col("a.at") - F.col("a.own"), F.col("b.at") - F.col("b.own")) + 1
+    for i in range(_SUFFIX_PARTS):
+        shared = shared + F.least(part("a", i), part("b", i))
+    return (F.greatest("a.n", "b.n") >= 1 << _SUFFIX_BITS) | (shared >= needed)
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, apart: Column) -> DataFrame:
-    """Pairs of sets meeting in a shingle that pass the length and the position filter, once each."""
+    """Pairs of sets meeting in a shingle that pass the filters on length, position and suffix, once each."""
     a, b = left.alias("a"), right.alias("b")
     needed = _needed(F.col("a.n") + F.col("b.n"), percent)
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart
                  & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-                 & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed))
+                 & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed) & _may_overlap(needed))
     return met.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
 
 
@@ -136,8 +166,8 @@ def _linked_classes(sets: DataFrame, percent: int) -> DataFrame:
     """Components (``node``, ``root``) of all classes that have a link."""
     prefixes = saved(_prefixes(sets, percent), "prefixes")
     central = prefixes.groupBy("shingle").agg(
-        F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "key", "n", "at")).alias("c"))
-    central = central.select("shingle", "c.key", "c.n", "c.at")
+        F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "key", "n", "own", "at", "suffix")).alias("c"))
+    central = central.select("shingle", "c.*").drop("share")
     links = saved(_links(_pairs(prefixes, central, percent, F.col("a.key") != F.col("b.key")), sets, percent), "links")
     found = components(links)
 
@@ -151,6 +181,25 @@ def _linked_classes(sets: DataFrame, percent: int) -> DataFrame:
     return found if rest.isEmpty() else components(links.union(rest))
 
 
+def _with_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row``, by which rows are told apart and ordered, and ``text``: rows without an id come last."""
+    return docs.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                F.xxhash64(id_col, text_col).alias("doc")).alias("row"), F.col(text_col).alias("text"))
+
+
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id`` (the row), ``n`` and ``component`` (its first row) of every row; no component for sets without shingles."""
+    sets = saved(shingle_sets(docs, "row", "text", words, 0).select("id", "n", "key"), "shingle-sets")
+    candidates = saved(_candidates(docs, sets, words, percent), "candidates")
+    roots = _linked_classes(candidates, percent).toDF("key", "root")
+    classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
+    linked = roots.join(classes, "key")
+    names = linked.groupBy("root").agg(F.min("first").alias("component"))
+    named = (classes.join(linked.select("key", "root").join(names, "root").select("key", "component"), "key", "left")
+             .select("key", F.coalesce("component", "first").alias("component")))
+    return sets.join(named, "key", "left").select("id", "n", "component")
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                        percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles``, and ``component_id``.
@@ -161,28 +210,27 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     included, are linked with nothing. A row without an id links others but
     gives no component its name. Rows that repeat an id stand for themselves.
     """
-    sets = saved(shingle_sets(docs, id_col, text_col, words, 0).select("id", "n", "key"), "shingle-sets")
-    candidates = saved(_candidates(docs, sets, id_col, text_col, words, percent), "candidates")
-    roots = _linked_classes(candidates, percent).toDF("key", "root")
-    classes = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
-    linked = roots.join(classes, "key")
-    names = linked.groupBy("root").agg(F.min("first").alias("component"))
-    named = (classes.join(linked.select("key", "root").join(names, "root").select("key", "component"), "key", "left")
-             .select("key", F.coalesce("component", "first").alias("component")))
-    return sets.select("id", "n", "key").join(named, "key", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    found = _components(_with_rows(docs, id_col, text_col), words, percent)
+    return found.select(F.col("id.id").alias(id_col), F.col("n").alias("n_shingles"),
+                        F.coalesce("component.id", "id.id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                      percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of linked documents, the one with the smallest id.
 
-    Columns stay as they are. Of rows that repeat an id, one stays; rows
-    without an id go.
+    Columns stay as they are. What makes a copy is the text: different texts
+    under one id both stay, and so do texts without an id unless they are
+    linked to another. Rows without words are copies of nothing and all stay.
     """
-    first = (jaccard_components(docs, id_col, text_col, words, percent)
-             .where(F.col(id_col) == F.col("component_id")).select(id_col).distinct())
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    doc, lone = free_name(docs, "doc_key"), free_name(docs, "lone_row")
+    found = _components(_with_rows(docs, id_col, text_col), words, percent)
+    kept = (found.where("component is null or id = component")
+            .select(F.col("id.doc").alias(doc), F.col("component").isNull().alias(lone)).distinct())
+    # One of equal rows stays, but of those without words all do.
+    number = F.when(F.col(lone), F.monotonically_increasing_id()).otherwise(-1)
+    return (docs.withColumn(doc, F.xxhash64(id_col, text_col)).join(kept, doc).withColumn(lone, number)
+            .dropDuplicates([doc, lone]).drop(doc, lone))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,23 @@ def test_components_of_odd_rows(odd_rows):
     assert sum(got.values()) == len(ODD)
     kept = jaccard_join.drop_near_copies(odd_rows)
     assert kept.columns == odd_rows.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 8, 9]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 8, 9]
+
+
+def test_near_copies_are_told_by_their_texts(spark):
+    # Made-up rows: different texts under one id, a row without an id that links two others, rows without words.
+    base = [f"w{i}" for i in range(100)]
+    middle, other = [*base[:93], *[f"x{i}" for i in range(7)]], [f"y{i}" for i in range(100)]
+    far = [*[f"z{i}" for i in range(7)], *middle[7:]]
+    rows = [(5, base, "b"), (None, middle, "m"), (6, far, "f"), (5, other, "o"), (None, other[:50], "p"), (None, other[:50], "p"),
+            (7, [], "e"), (7, [], "e"), (None, [], "n")]
+    docs = spark.createDataFrame([(i, " ".join(w), tag) for i, w, tag in rows], "doc_id bigint, text string, doc_key string")
+    groups = counted(jaccard_join.jaccard_components(docs))
+    assert groups[(6, 96, 5)] == groups[(None, 96, 5)] == 1
+    assert groups[(None, 46, None)] == 2
+    kept = jaccard_join.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_key for r in kept.collect()) == ["b", "e", "e", "n", "o", "p"]
 
 
 def test_empty_tables(odd_rows, vocabulary):
