@@ -1,65 +1,38 @@
-"""Frequent items with a bounded error (Misra-Gries summaries).
+"""Frequent items with a bounded error, from Spark's frequent-items sketch.
 
-Each Spark task keeps at most ``capacity`` weighted counters over the rows of
-its partition. When a new batch pushes the summary past the capacity, every
-counter is lowered by the (capacity + 1)-th largest count and non-positive
-counters are dropped. A counter then under-counts its item by at most
-n_p / (capacity + 1), n_p being the partition's row count. Summaries of all
-partitions are summed by an ordinary (distributed) aggregation, so the final
-estimate of an item under-counts it by at most N / (capacity + 1) and never
-over-counts it.
+Each task summarises its rows in a sketch of fixed size, and the sketches are
+merged, so neither memory nor the shuffle grows with the number of distinct
+items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from cohortflow.session import reuse
+# A sketch with room for m items is off by at most this over m, as a share of all rows.
+_SKETCH_ERROR = 3.5
 
-_NULL_KEY = "\x00<null>"
 
+def frequent_items(df: DataFrame, columns: Sequence[str], min_share: float, max_error: float) -> DataFrame:
+    """Items (value tuples of ``columns``, NULL included) whose estimated count
+    reaches ``min_share`` of all rows, with the estimate as ``weight``.
 
-def _summarise(columns: Sequence[str], capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            if b.empty:
-                continue
-            total += len(b)
-            vc = b[list(columns)].fillna(_NULL_KEY).value_counts()
-            counts = counts.add(vc, fill_value=0) if len(counts) else vc.astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        rows = []
-        for key, n in counts.items():
-            key = key if isinstance(key, tuple) else (key,)
-            rows.append([None if k == _NULL_KEY else k for k in key] + [int(n), 0])
-        rows.append([None] * len(columns) + [0, int(total)])
-        yield pd.DataFrame(rows, columns=[*columns, "__count", "__rows"])
-    return run
-
-
-def frequent_items(df: DataFrame, columns: Sequence[str], min_share: float, capacity: int) -> DataFrame:
-    """Items (value tuples of ``columns``) whose estimated count reaches
-    ``min_share`` of all rows, with the estimate as ``weight``.
-
-    With ``capacity`` counters per task the estimate is at most
-    N / (capacity + 1) below the true count, and never above it.
+    An estimate is never below the true count, and above it by at most
+    ``max_error`` of all rows, which must be less than half of ``min_share``.
     """
-    fields = [df.schema[c] for c in columns]
-    schema = StructType([StructField(f.name, f.dataType, True) for f in fields]
-                        + [StructField("__count", LongType()), StructField("__rows", LongType())])
-    # At most ``capacity`` rows per task: small, computed once for both uses.
-    summaries = reuse(df.select(*columns).mapInPandas(_summarise(columns, capacity), schema))
-    marker = F.col("__rows") > 0
-    total = summaries.where(marker).agg(F.sum("__rows")).scalar()
-    items = summaries.where(~marker).groupBy(*columns).agg(F.sum("__count").alias("weight"))
-    return items.where(F.col("weight") >= total * F.lit(min_share)).select(*columns, "weight")
+    if not 0 < 2 * max_error < min_share:
+        raise ValueError("max_error must be above 0 and less than half of min_share")
+    tracked = math.ceil(_SKETCH_ERROR / max_error)
+    # No more items than this can reach the share, even with estimates that are too high.
+    most = math.ceil(1 / (min_share - max_error))
+    # JSON leaves NULL fields out, so it tells NULL from every text.
+    found = df.select(F.to_json(F.struct(*columns)).alias("item")).agg(
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("items"), F.count(F.lit(1)).alias("rows"))
+    fields = df.select(*columns).schema
+    return (found.select("rows", F.inline("items").alias("item", "weight"))
+            .where(F.col("weight") >= F.col("rows") * F.lit(min_share))
+            .select(F.from_json("item", fields).alias("item"), "weight").select("item.*", "weight"))

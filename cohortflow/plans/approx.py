@@ -39,11 +39,11 @@ def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str, min_share: float = 0.0075,
-                     capacity: int = 2_000) -> DataFrame:
+                     max_error: float = 0.0005) -> DataFrame:
     """Frequent full-year raw histories without counting every history.
 
-    With 2,000 counters per task each estimate is within N/2001 (< 0.0005 N)
-    below the true weight. Reporting estimates of at least 0.75% of N keeps
-    every history of 1% or more and none under 0.5%.
+    Each estimate is at most 0.05% of all customers above the true weight.
+    Reporting estimates of at least 0.75% of them keeps every history of 1%
+    or more and none under 0.5%.
     """
-    return frequent_items(pivot_snapshots(spark, data_dir), YEAR_STAGES, min_share, capacity)
+    return frequent_items(pivot_snapshots(spark, data_dir), YEAR_STAGES, min_share, max_error)

@@ -25,8 +25,8 @@ from cohortflow.streaming.common import (fold_log, folded_through, mark_folded,
 
 def _recode_stream(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Stream-static join with the active renames (a small, fixed table)."""
-    r = F.broadcast(active_renames(rules).select(F.col("raw_value").alias("__raw"),
-                                                 F.col("canonical_value").alias("__canon")))
+    r = sized_broadcast(active_renames(rules).select(F.col("raw_value").alias("__raw"),
+                                                     F.col("canonical_value").alias("__canon")))
     return (rows.join(r, rows["segment"] == r["__raw"], "left")
             .withColumn("segment", F.coalesce(F.col("__canon"), F.col("segment")))
             .drop("__raw", "__canon"))
@@ -44,7 +44,7 @@ def ingest(spark: SparkSession, source_dir: str, rules: DataFrame, catalog: Data
     its invalid rows with a reason. Since the best row is a maximum, the
     curated table is the maximum over the log, whatever the batch order.
     """
-    states = F.broadcast(catalog.where(~F.col("is_gap_label")).select(F.col("segment").alias("__state")))
+    states = sized_broadcast(catalog.where(~F.col("is_gap_label")).select(F.col("segment").alias("__state")))
     rows = _recode_stream(read_stream(spark, source_dir, "segment_snapshots", files_per_batch), rules)
     checked = rows.join(states, rows["segment"] == states["__state"], "left")
     on_grid = F.col("reporting_date").isin(MONTHS)

@@ -59,6 +59,18 @@ def test_mean_is_not_collapsed(paths):
     assert got[(1, "B", None)] is None
 
 
+def test_first_and_last_go_by_the_order_column(paths):
+    for agg, expected in (("first", 5.0), ("last", 1.0)):
+        links, _ = build_flow_graph(paths, STAGES, "bal", agg, order="n")
+        got = {(r.stage_idx, r.source_state, r.target_state): r.value for r in links.collect()}
+        assert got[(0, "A", "A")] == expected  # 5.0 stands at 4, 1.0 at 10
+        assert got[(1, "B", None)] is None
+    with pytest.raises(ValueError):
+        build_flow_graph(paths, STAGES, "bal", "first")
+    with pytest.raises(ValueError):
+        build_flow_graph(paths, STAGES, "bal", "first", order="missing")
+
+
 def test_pandas_udf_aggregate(paths):
     @pandas_udf("long")
     def spread(v: pd.Series) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators.heavy_hitters import frequent_items
@@ -27,13 +28,23 @@ def test_frequent_items_bounds_against_brute_force(spark):
     exact = {}
     for r in rows:
         exact[r] = exact.get(r, 0) + 1
-    got = {(r.a, r.b): r.weight for r in frequent_items(df, ["a", "b"], 0.0075, 200).collect()}
+    got = {(r.a, r.b): r.weight for r in frequent_items(df, ["a", "b"], 0.0075, 0.002).collect()}
     for item, w in exact.items():
         if w >= 0.01 * n:
             assert item in got
     for item, w in got.items():
         assert exact[item] >= 0.005 * n
-        assert exact[item] - n / 201 <= w <= exact[item]
+        assert exact[item] <= w <= exact[item] + 0.002 * n
+
+
+def test_frequent_items_tell_null_from_text(spark):
+    rows = [(None, None)] * 3 + [("", None)] * 2 + [('"null"', "\\n")] * 2 + [(None, "null")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = {(r.a, r.b): r.weight for r in frequent_items(df, ["a", "b"], 0.1, 0.001).collect()}
+    assert got == {(None, None): 3, ("", None): 2, ('"null"', "\\n"): 2, (None, "null"): 1}
+    assert frequent_items(df.limit(0), ["a", "b"], 0.1, 0.001).count() == 0
+    with pytest.raises(ValueError):
+        frequent_items(df, ["a"], 0.1, 0.05)
 
 
 def test_approx_top_paths_bounds(spark, sf001):
