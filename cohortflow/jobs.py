@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import approx, dates, flow, markov, models, monthly, moves, paths, quality, versions
+from cohortflow.plans import approx, dates, drivers, flow, markov, models, monthly, moves, paths, quality, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +89,10 @@ JOBS: dict[str, Job] = {
     "dwell_before_exit": moves.dwell_before_exit,
     "segment_survival": moves.segment_survival,
     "customer_month_panel": moves.customer_month_panel,
+    # traits, offers and counts
+    "exit_drivers": drivers.exit_drivers,
+    "offer_response": drivers.offer_response,
+    "segment_cube": drivers.segment_cube,
     "restatement_impact": versions.restatement_impact,
     "segment_versions": versions.segment_versions,
     "export_reconciliation": versions.export_reconciliation,
