@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans import approx, dates, drivers, flow, markov, models, monthly, moves, paths, quality, versions
+from cohortflow.plans import approx, dates, drivers, flow, journeys, markov, models, monthly, moves, paths, quality, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -93,6 +93,7 @@ JOBS: dict[str, Job] = {
     "exit_drivers": drivers.exit_drivers,
     "offer_response": drivers.offer_response,
     "segment_cube": drivers.segment_cube,
+    "journey_types": journeys.journey_types,
     "restatement_impact": versions.restatement_impact,
     "segment_versions": versions.segment_versions,
     "export_reconciliation": versions.export_reconciliation,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.dates import outside_range
 from cohortflow.operators.recode import replace_values
-from cohortflow.sources.catalog import partition_columns, refresh_table, replace_partitions, replace_rows, save_table
+from cohortflow.sources.catalog import add_new_rows, partition_columns, refresh_table, replace_partitions, replace_rows, save_table
 from cohortflow.sources.csv import read_csv, write_csv
 from cohortflow.sources.jdbc import read_jdbc
 from cohortflow.sources.tables import SCHEMAS
@@ -101,6 +101,19 @@ def reload_date_range(spark: SparkSession, table: str, source: DataFrame, column
     return _without_range(spark, table, column, start, end, fresh.select(*spark.table(table).columns))
 
 
+def load_activity(delivery: DataFrame, table: str) -> DataFrame:
+    """Add a delivery of the activity log to ``table``, which files each event once, under its day.
+
+    The day is that of the event's time as ``yyyyMMdd``, so late events join
+    their own day; without a time it is the delivered day. Events that an
+    earlier delivery brought change nothing. A stop leaves the table as before
+    or as after the load. Returns its scan; a filter on ``event_day`` reads that day only.
+    """
+    delivered_day = F.nullif(F.replace("event_day", F.lit("-"), F.lit("")), F.lit(""))
+    day = F.coalesce(F.date_format("event_ts", "yyyyMMdd"), delivered_day)
+    return add_new_rows(delivery.withColumn("event_day", day), table, "event_id", "event_day")
+
+
 def refresh_snapshot_table(spark: SparkSession, table: str) -> DataFrame:
     """Refresh the catalog's view of ``table`` and return a scan of it."""
     return refresh_table(spark, table)

@@ -160,3 +160,39 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[s
     touched = sized_broadcast(updates.select(partition_col).distinct())
     current = spark.table(table).select(*columns).join(touched, partition_col, "left_semi")
     return replace_partitions(latest_rows(current.unionByName(updates), keys, order, columns), table)
+
+
+def add_new_rows(rows: DataFrame, name: str, key: str, partition_by: str) -> DataFrame:
+    """Add the rows whose ``key`` view ``name`` doesn't hold yet, all at once, and return its scan.
+
+    The view reads a table partitioned by ``partition_by``. Each call makes a
+    new table: partitions that ``rows`` fall into are written again, the others
+    are taken over as the files they are. Then the view is pointed at it with a
+    single change, so a stop leaves all old rows or all new ones. Rows with the
+    same key must be copies of each other. The first call creates the view.
+    """
+    spark = rows.sparkSession
+    made, columns = f"{name}__{uuid.uuid4().hex[:10]}", rows.columns
+    old = table_property(spark, name, "rows_in") if spark.catalog.tableExists(name) else None
+    if old is not None:
+        # One value per partition, as the catalog lists them; as literals they prune the scan.
+        values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+        touched = F.col(partition_by).isin([v for v in values if v is not None])
+        if None in values:
+            touched = touched | F.col(partition_by).isNull()
+        rows = rows.unionByName(spark.table(old).where(touched))
+    (rows.dropDuplicates([key]).hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by)
+     .option("path", new_version(spark, name)).saveAsTable(made))
+    if old is not None:
+        written = _partitions(spark, made)
+        for folder, sql in _partitions(spark, old).items():
+            if folder not in written:
+                # The partition's own folder is listed before that of the table.
+                about = spark.sql(f"DESCRIBE TABLE EXTENDED {old} {sql}").collect()
+                files = next(r["data_type"] for r in about if r["col_name"] == "Location")
+                spark.sql(f"ALTER TABLE {made} ADD {sql} LOCATION '{files}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('rows_in' = '{made}') AS "
+              f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {made}")
+    if old is not None:
+        drop_table(spark, old)
+    return refresh_table(spark, name)

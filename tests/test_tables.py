@@ -141,3 +141,49 @@ def test_refresh_sees_added_files(spark, scratch_dir):
     spark.range(5, 8).write.mode("append").parquet(folder)
     assert J.refresh_snapshot_table(spark, "refresh_probe").count() == 8
     assert os.path.isdir(folder)
+
+
+def _deliver(spark, events):
+    """Made-up events ``(id, time, delivered day)`` as an activity delivery."""
+    return spark.createDataFrame(events, "event_id long, event_ts string, event_day string").selectExpr(
+        "event_id", "cast(event_ts as timestamp_ntz) as event_ts", "event_day", "concat('note ', event_id) as note")
+
+
+EVENTS = [(1, "2024-03-01 10:00:00", "20240301"), (1, "2024-03-01 10:00:00", "20240301"), (2, "2024-03-01 23:59:59", "2024-03-01"),
+          (3, "2024-03-02 00:00:00", None), (4, None, "2024-03-02"), (5, None, None), (6, "2024-03-09 08:00:00", "20240309")]
+DAYS = {1: "20240301", 2: "20240301", 3: "20240302", 4: "20240302", 5: None, 6: "20240309"}
+
+
+def _days(df):
+    rows = df.collect()
+    assert len({r.event_id for r in rows}) == len(rows) and all(r.note == f"note {r.event_id}" for r in rows)
+    return {r.event_id: r.event_day for r in rows}
+
+
+def test_activity_deliveries_add_up_to_one_load(spark):
+    assert _days(J.load_activity(_deliver(spark, EVENTS), "events_at_once")) == DAYS
+    for part in (EVENTS[:3], EVENTS[5:], EVENTS[1:5], EVENTS[:0], EVENTS):
+        got = J.load_activity(_deliver(spark, part), "events_in_parts")
+    assert _days(got) == DAYS and got.columns == ["event_id", "event_ts", "event_day", "note"]
+    plan = got.where("event_day = '20240301'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_day" in plan
+
+
+def test_untouched_days_keep_their_files(spark):
+    J.load_activity(_deliver(spark, EVENTS), "kept_days")
+    files = {r.event_id: r.f for r in spark.table("kept_days").select("event_id", F.input_file_name().alias("f")).collect()}
+    J.load_activity(_deliver(spark, [(7, "2024-03-02 09:00:00", None)]), "kept_days")
+    after = {r.event_id: r.f for r in spark.table("kept_days").select("event_id", F.input_file_name().alias("f")).collect()}
+    assert {i for i in files if files[i] == after[i]} == {1, 2, 5, 6} and set(after) == {*files, 7}
+
+
+@pytest.mark.parametrize("statement", ["ALTER TABLE stopped_load", "CREATE OR REPLACE VIEW stopped_load"])
+def test_stopped_load_changes_nothing(spark, monkeypatch, statement):
+    spark.sql("DROP VIEW IF EXISTS stopped_load")
+    J.load_activity(_deliver(spark, EVENTS[:4]), "stopped_load")
+    with monkeypatch.context() as patch:
+        _stop_at(patch, spark, statement)
+        with pytest.raises(Stopped):
+            J.load_activity(_deliver(spark, EVENTS[4:]), "stopped_load")
+    assert _days(spark.table("stopped_load")) == {i: DAYS[i] for i in (1, 2, 3)}
+    assert _days(J.load_activity(_deliver(spark, EVENTS[4:]), "stopped_load")) == DAYS
