@@ -44,7 +44,11 @@ def _bounds(spark: SparkSession, table: str, column: str, start, end) -> tuple[C
 
 
 def _without_range(spark: SparkSession, table: str, column: str, start, end, fresh: DataFrame | None = None) -> DataFrame:
-    """Remove a range from ``table``, and add the rows of ``fresh`` in the same step."""
+    """Remove a range from ``table``, and add the rows of ``fresh`` in the same step.
+
+    The partitions to write again are broadcast, being few enough for the catalog
+    to list. A shuffle would put all rows of a partition into one task.
+    """
     lo, hi = _bounds(spark, table, column, start, end)
     rows, parts = spark.table(table), partition_columns(spark, table)
     kept = rows.where(F.col(column).isNull() | outside_range(column, lo, hi))
@@ -55,7 +59,7 @@ def _without_range(spark: SparkSession, table: str, column: str, start, end, fre
         touched = touched.union(fresh.select(*parts))
     touched = touched.distinct()
     same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"touched.{c}")) for c in parts]
-    kept = kept.alias("kept").join(touched.alias("touched"), same, "left_semi")
+    kept = kept.alias("kept").join(F.broadcast(touched.alias("touched")), same, "left_semi")
     return replace_partitions(kept if fresh is None else kept.unionByName(fresh), table, touched)
 
 

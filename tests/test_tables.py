@@ -123,6 +123,20 @@ def test_reload_collapses_repeats_and_is_rerunnable(spark):
     assert ids == [1, 4, 4, 5, 7, 8]
 
 
+def test_reload_moves_no_kept_rows_between_tasks(spark, monkeypatch):
+    _table(spark, "unmoved_target", True)
+    source = spark.createDataFrame([(7, dt.date(2024, 3, 2), "x")], "id long, d date, v string")
+    plans = []
+    monkeypatch.setattr(J, "replace_partitions", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    # Tables of any size are planned as large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        J.reload_date_range(spark, "unmoved_target", source, "d", "2024-03-01", "2024-06-01")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch_dir):
     # Made-up rows: padded, empty and missing text cells.
     df = spark.createDataFrame([(1, " a ", None), (2, "", "1-Active Customer"), (3, "b", "1-Active Customer ")],
