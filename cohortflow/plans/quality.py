@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.latest import latest_rows
-from cohortflow.operators.lookup import active_renames, sized_broadcast
+from cohortflow.operators.lookup import active_renames, estimated_bytes, sized_broadcast
 from cohortflow.operators.recode import recode_columns
 from cohortflow.plans.monthly import MONTHS, distinct_events
 from cohortflow.sources.tables import read_table
 
 # Customer id used for records that could not be matched to a customer.
 PLACEHOLDER_ID = 9000000001
+# Bytes of snapshot files whose customer-dates one task compares.
+TASK_BYTES = 8 * 1024 * 1024
 
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +27,13 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer-dates whose rows disagree on the segment, with the value kept.
 
     Rows are first counted per (customer, date, segment), which collapses
-    repeated loads before the second, per-(customer, date) aggregation.
+    repeated loads before the second, per-(customer, date) aggregation. That
+    one sorts its rows, so its tasks grow in number with the table, not in size.
     """
     snaps = read_table(spark, data_dir, "segment_snapshots")
     per_value = snaps.groupBy("entity_id", "reporting_date", "segment").agg(F.count(F.lit(1)).alias("__n"))
-    return (per_value.groupBy("entity_id", "reporting_date")
+    tasks = 1 + estimated_bytes(snaps) // TASK_BYTES
+    return (per_value.repartition(tasks, "entity_id", "reporting_date").groupBy("entity_id", "reporting_date")
             .agg(F.sum("__n").alias("rows"), F.count("segment").alias("segments"), F.max("segment").alias("kept"))
             .where(F.col("segments") >= 2))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortflow.plans import flow, markov, monthly, paths
+from cohortflow.plans import flow, markov, monthly, paths, quality
 
 
 def _plan(df) -> str:
@@ -53,3 +53,12 @@ def test_snapshots_are_scanned_once(spark, sf001, job):
 
 def test_only_the_two_ends_of_links_are_renamed(spark, sf001):
     assert _plan(flow.recoded_links(spark, sf001)).count("BroadcastHashJoin") == 2
+
+
+def test_conflict_tasks_grow_in_number_with_the_table(spark, scratch_dir, monkeypatch):
+    rows = spark.range(4000).selectExpr("id % 2000 as entity_id", "date'2024-01-01' as reporting_date", "if(id < 2100, 'a', 'b') as segment")
+    rows.write.parquet(f"{scratch_dir}/segment_snapshots.parquet")
+    monkeypatch.setattr(quality, "TASK_BYTES", 500)
+    df = quality.snapshot_conflicts(spark, scratch_dir)
+    assert df.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.entity_id, r.rows, r.segments, r.kept) for r in df.collect()} == {(i, 2, 2, "b") for i in range(100, 2000)}
