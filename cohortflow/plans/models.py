@@ -44,13 +44,14 @@ def _november_main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_stages() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in CATEGORICAL]
+    """Text columns as indicators beside scaled numbers; one pass over the examples learns all text columns."""
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in CATEGORICAL],
                         outputCols=[f"{c}__v" for c in CATEGORICAL], handleInvalid="keep")
     num = VectorAssembler(inputCols=NUMERIC, outputCol="__num", handleInvalid="keep")
     scale = StandardScaler(inputCol="__num", outputCol="__num_s")
     both = VectorAssembler(inputCols=[f"{c}__v" for c in CATEGORICAL] + ["__num_s"], outputCol="features")
-    return [*idx, enc, num, scale, both]
+    return [idx, enc, num, scale, both]
 
 
 def next_segment_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 
-from cohortflow.plans import flow, markov, monthly, paths, quality
+from cohortflow.plans import flow, markov, models, monthly, paths, quality
 
 
 def _plan(df) -> str:
@@ -62,3 +63,7 @@ def test_conflict_tasks_grow_in_number_with_the_table(spark, scratch_dir, monkey
     df = quality.snapshot_conflicts(spark, scratch_dir)
     assert df.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {(r.entity_id, r.rows, r.segments, r.kept) for r in df.collect()} == {(i, 2, 2, "b") for i in range(100, 2000)}
+
+
+def test_text_features_are_learned_in_one_pass(spark):
+    assert sum(isinstance(stage, StringIndexer) for stage in models._feature_stages()) == 1
