@@ -24,7 +24,7 @@ MIN_WORDS = 50
 # Words of an anchor, and one in how many word groups is one.
 ANCHOR_WORDS = 12
 ANCHOR_EVERY = 8
-PART_WORDS = 10
+PART_WORDS = 5
 # A fingerprint is the smallest hash of this many windows on both sides.
 WINNOW_REACH = 12
 # A key with more than one in this many rows is joined by broadcast; there are no more such keys than that.
@@ -38,38 +38,49 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(text, f"[{_BLANK}]+"), lambda word: word != "")
+    return F.array_remove(F.split(text, f"[{_BLANK}]+"), "")
 
 
-def _anchors(words: Column, size: int) -> Column:
-    """Place and hash of each anchor: the word groups that begin with a low hash."""
-    places = F.array_compact(F.transform(words, lambda word, i: F.when(
-        (F.xxhash64(word, *[F.get(words, i + 1)][:size - 1]) % ANCHOR_EVERY == 0) & (i <= F.size(words) - size), i)))
-    return F.transform(places, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice(words, at + 1, F.lit(size))).alias("hash")))
+def _anchors(texts: DataFrame, size: int) -> DataFrame:
+    """Place and hash of each anchor: the word groups that begin with a low hash.
+
+    Each text's first place has a row in any case, without a hash if no anchor is there.
+    """
+    group = [F.get("words", F.col("at") + i) for i in range(size)]
+    low = F.xxhash64(*group[:2]) % ANCHOR_EVERY == 0
+    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("at"))
+    return places.where(low | (F.col("at") == 0)).select(
+        "id", "doc", "body", F.size("words").alias("n"), "at", F.when(low, F.xxhash64(*group)).alias("hash"))
 
 
 def _spans(found: DataFrame, firsts: DataFrame, size: int, min_words: int) -> DataFrame:
     """Where windows without an anchor of their own begin, for the first document of each text."""
-    single = (found.select("body", F.explode("anchors").alias("anchor")).groupBy("anchor.hash")
-              .agg(F.min("body").alias("body"), F.max("body").alias("other"),
-                   F.min("anchor.at").alias("at"), F.max("anchor.at").alias("last"))
+    single = (found.where("hash is not null").groupBy("hash")
+              .agg(F.min("body").alias("body"), F.max("body").alias("other"), F.min("at").alias("at"), F.max("at").alias("last"))
               .where("body = other and at = last")
               .groupBy("body").agg(F.sort_array(F.collect_list("at")).alias("single")))
     marks = F.concat(F.array(F.lit(-1)), F.coalesce("single", F.array().cast("array<int>")), F.array(F.col("n") - size + 1))
-    spans = _with(marks, lambda m: F.filter(F.zip_with(m, F.slice(m, F.lit(2), F.size(m)), lambda p, q: F.struct(
-        (p + 1).alias("a"), (q - min_words + size - 1).alias("b"))), lambda span: span.a <= span.b))
-    return firsts.join(single, "body", "left").select("first.doc", spans.alias("spans")).where(F.size("spans") > 0)
+
+    def spans(m: Column) -> Column:
+        wide = F.filter(F.sequence(F.lit(1), F.size(m) - 1), lambda i: F.get(m, i) - F.get(m, i - 1) > min_words - size + 1)
+        return F.transform(wide, lambda i: F.struct(
+            (F.get(m, i - 1) + 1).alias("a"), (F.get(m, i) - min_words + size - 1).alias("b")))
+
+    return (firsts.join(single, "body", "left").select("first.doc", F.explode(F.array(_with(marks, spans))).alias("spans"))
+            .where(F.size("spans") > 0))
 
 
 def _cuts(hashes: Column) -> Column:
     """Where the windows' hashes are cut: at the first one and at each fingerprint."""
-    def smallest(h: Column, i: Column) -> Column:
+    def smallest(i: Column) -> Column:
+        h = F.get(hashes, i)
+        # Most hashes are ruled out by their neighbours.
+        near = (h < F.get(hashes, i - 1)) & F.coalesce(h <= F.get(hashes, i + 1), F.lit(True))
         before = F.array_min(F.slice(hashes, F.greatest(i - WINNOW_REACH, F.lit(0)) + 1, F.least(i, F.lit(WINNOW_REACH))))
         after = F.array_min(F.slice(hashes, i + 2, F.lit(WINNOW_REACH)))
-        return (i == 0) | ((h < before) & (F.coalesce(h <= after, F.lit(True))))
+        return (i == 0) | (near & (h < before) & F.coalesce(h <= after, F.lit(True)))
 
-    return F.array_compact(F.transform(hashes, lambda h, i: F.when(smallest(h, i), i)))
+    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), smallest)
 
 
 def _with_earliest(rows: DataFrame, key: str) -> DataFrame:
@@ -91,11 +102,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Documents that lose words: the hash of id and text, and the ``runs`` lost, from word ``a`` up to before ``b``."""
     size = min(ANCHOR_WORDS, min_words)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    made = F.transform(F.filter(F.array(_words("text")), lambda words: F.size(words) >= min_words), lambda words: F.struct(
-        F.size(words).alias("n"), _anchors(words, size).alias("anchors")))
-    found = saved(texts.select("id", "doc", F.xxhash64("text").alias("body"), F.explode(made).alias("made"))
-                  .select("id", "doc", "body", "made.*"), "anchors")
-    firsts = found.groupBy("body", "n").agg(F.min(F.struct("id", "doc")).alias("first"))
+    # Exploding an array of one value computes the words once a row.
+    split = texts.select("id", "doc", F.xxhash64("text").alias("body"), F.explode(F.array(_words("text"))).alias("words"))
+    found = saved(_anchors(split.where(F.size("words") >= min_words), size), "anchors")
+    long_texts = saved(found.where("at = 0").select("id", "doc", "body", "n"), "long-texts")
+    firsts = long_texts.groupBy("body", "n").agg(F.min(F.struct("id", "doc")).alias("first"))
 
     def pieces(start: Column, hashes: Column) -> Column:
         return _with(_cuts(hashes), lambda cuts: F.transform(cuts, lambda cut, i: F.struct(
@@ -103,15 +114,18 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             F.slice(hashes, cut + 1, F.coalesce(F.get(cuts, i + 1), F.size(hashes)) - cut).alias("hashes"))))
 
     # A window's hash is made of those of its parts, which neighbouring windows share.
-    part = PART_WORDS if min_words % PART_WORDS == 0 else min_words
+    part = min(PART_WORDS, min_words)
+    offsets = [*range(0, min_words - part, part), min_words - part]
+
+    def part_hashes(words: Column, span: Column) -> Column:
+        return F.transform(F.sequence(span.a, span.b + min_words - part),
+                           lambda at: F.xxhash64(*[F.get(words, at + j) for j in range(part)]))
 
     def window_hashes(parts: Column, span: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), span.b - span.a),
-                           lambda i: F.xxhash64(*[F.get(parts, i + j) for j in range(0, min_words, part)]))
+        return F.transform(F.sequence(F.lit(0), span.b - span.a), lambda i: F.xxhash64(*[F.get(parts, i + j) for j in offsets]))
 
     cut = _with(_words("text"), lambda words: F.flatten(F.transform("spans", lambda span: _with(_with(
-        F.transform(F.sequence(span.a, span.b + min_words - part), lambda at: F.xxhash64(F.slice(words, at + 1, F.lit(part)))),
-        lambda parts: window_hashes(parts, span)), lambda hashes: pieces(span.a, hashes)))))
+        part_hashes(words, span), lambda parts: window_hashes(parts, span)), lambda hashes: pieces(span.a, hashes)))))
     winnowed = saved(texts.join(_spans(found, firsts, size, min_words), "doc")
                      .select("id", "doc", F.explode(cut).alias("piece")).select("id", "doc", "piece.*")
                      .withColumn("content", F.xxhash64("hashes")), "winnowed")
@@ -130,7 +144,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ends = F.filter("lost", lambda span, i: F.coalesce(F.get("lost", i + 1)["a"] - span["b"] > min_words, F.lit(True)))
     runs = later.select("doc", F.zip_with(begins, ends, lambda a, b: F.struct(
         a["a"].alias("a"), (b["b"] + min_words).alias("b"))).alias("runs"))
-    copies = (found.join(firsts.select("body", "first"), "body").where("doc <> first.doc").select("doc", "n").distinct()
+    copies = (long_texts.join(firsts.select("body", "first"), "body").where("doc <> first.doc").select("doc", "n").distinct()
               .select("doc", F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b"))).alias("runs")))
     return runs.union(copies)
 

@@ -152,6 +152,24 @@ def test_line_dedup_matches_brute_force(documents):
     assert got == expected
 
 
+@pytest.mark.parametrize("min_words", [3, 23])
+def test_line_dedup_of_other_lengths(documents, min_words):
+    some = documents.where("doc_id % 4 = 0")
+    expected = without_repeats([(r.doc_id, r.text) for r in some.collect()], min_words)
+    got = {r.doc_id: WORD.findall(r.text or "") for r in line_dedup.drop_repeated_lines(some, min_words=min_words).collect()}
+    assert got == expected
+
+
+def test_anchors_are_found_without_lambda_functions(documents, capsys):
+    # Spark generates no code for lambda functions, and this step visits every word.
+    texts = documents.selectExpr("doc_id as id", "doc_id as doc", "doc_id as body", "text").select(
+        "id", "doc", "body", F.explode(F.array(line_dedup._words("text"))).alias("words"))
+    line_dedup._anchors(texts.where("size(words) >= 50"), 12).explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64" in plan
+    assert "lambda" not in plan
+
+
 def test_line_dedup_inside_lines(spark):
     # Made up for this test: one passage, broken into lines in different places.
     passage = [f"w{i}" for i in range(60)]
