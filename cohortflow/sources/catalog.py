@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.session import warehouse_root
+from cohortflow.session import held, warehouse_root
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -141,14 +141,28 @@ def replace_partitions(df: DataFrame, name: str, recomputed: DataFrame | None =
     return refresh_table(spark, name)
 
 
+def pruned(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """``rows`` of a partitioned table, read only where a join with the few partition ``values`` can find any.
+
+    The values of each column become literals, by which Spark selects partitions before it lists their files.
+    """
+    found = values.select(*[F.col(c).cast("string") for c in values.columns]).collect()
+    for i, column in enumerate(values.columns):
+        some = {r[i] for r in found}
+        known = [F.lit(v).cast(rows.schema[column].dataType) for v in some if v is not None]
+        rows = rows.where(F.col(column).isin(known) | (F.lit(None in some) & F.col(column).isNull()))
+    return rows
+
+
 def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[str], partition_col: str,
-                  properties: Mapping[str, str] | None = None) -> DataFrame:
+                  properties: Mapping[str, str] | None = None, touched: DataFrame | None = None) -> DataFrame:
     """Merge ``updates`` into ``table`` by ``keys``, keeping the greatest row by
     ``order`` (NULL lowest).
 
     Only the partitions (values of ``partition_col``) that the updates touch
     are read and rewritten. Keeping the greatest row is idempotent, so a rerun
     after a stop at any point gives the same table. ``properties`` are set on a new table.
+    A caller that knows which partitions the updates touch gives their values as ``touched``.
     """
     from cohortflow.operators.latest import latest_rows
     from cohortflow.operators.lookup import sized_broadcast
@@ -157,8 +171,9 @@ def upsert_latest(updates: DataFrame, table: str, keys: list[str], order: list[s
     if not spark.catalog.tableExists(table):
         latest = latest_rows(updates, keys, order, columns).select(*columns)
         return save_table(latest, table, partition_by=[partition_col], properties=properties)
-    touched = sized_broadcast(updates.select(partition_col).distinct())
-    current = spark.table(table).select(*columns).join(touched, partition_col, "left_semi")
+    if touched is None:
+        touched = held(updates.select(partition_col).distinct())
+    current = pruned(spark.table(table).select(*columns), touched).join(sized_broadcast(touched), partition_col, "left_semi")
     return replace_partitions(latest_rows(current.unionByName(updates), keys, order, columns), table)
 
 

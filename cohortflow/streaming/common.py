@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.session import held
 from cohortflow.sources.catalog import (drop_table, replace_partitions, save_table, set_table_property, table_properties,
                                         upsert_latest)
 from cohortflow.sources.tables import SCHEMAS
@@ -105,11 +106,13 @@ def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: l
     """
     folded = folded_through(spark, table, log_dir, derived)
     new = read_log(spark, log_dir, schema).where(F.col("batch_id") > folded)
-    last = new.agg(F.max("batch_id")).first()[0]
+    # One pass over the new batches finds both the last of them and the partitions they touch.
+    seen = held(new.groupBy(partition_col).agg(F.max("batch_id").alias("last")))
+    last = seen.agg(F.max("last")).first()[0]
     if last is None and spark.catalog.tableExists(table):
         return spark.table(table), None, None
     rows = new if "batch_id" in order else new.drop("batch_id")
-    merged = upsert_latest(rows, table, keys, list(order), partition_col, MADE_BY_STREAM)
+    merged = upsert_latest(rows, table, keys, list(order), partition_col, MADE_BY_STREAM, seen.select(partition_col))
     return merged, new.select(partition_col).distinct(), folded if last is None else last
 
 

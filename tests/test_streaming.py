@@ -9,10 +9,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cohortflow.sources import catalog as C
 from cohortflow.sources.catalog import save_table
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming import activity, snapshots
-from cohortflow.streaming.common import fold_log
+from cohortflow.streaming.common import fold_log, mark_folded
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 
@@ -170,6 +171,34 @@ def test_transitions_are_counted_once(spark, scratch_dir):
                                                    (8, "B", "A", 1), (11, "A", "B", 1)]
 
 
+def _plans(monkeypatch, module, name):
+    """The plans of the rows that later calls of a table function write."""
+    found, write = [], getattr(module, name)
+
+    def written(df, *args, **kwargs):
+        found.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **kwargs)
+    monkeypatch.setattr(module, name, written)
+    return found
+
+
+def test_new_batches_are_read_once_to_merge_them(spark, scratch_dir, monkeypatch):
+    log, keys = f"{scratch_dir}/log", ["entity_id", "reporting_date"]
+
+    def fold():
+        return fold_log(spark, log, snapshots._STATE_SCHEMA, "merged_once", keys, "reporting_date", order=["segment"])
+    _log_states(spark, log, 0, [(1, 1, "A"), (1, 2, "B"), (2, 3, "A")])
+    mark_folded(spark, "merged_once", log, fold()[2])
+    _log_states(spark, log, 3, [(1, 2, "C"), (2, 2, "A"), (2, 2, "A"), (3, 4, "B")])
+    plans = _plans(monkeypatch, C, "replace_partitions")
+    merged, touched, last = fold()
+    assert plans[0].count(scratch_dir + "/log") == 1
+    assert "PartitionFilters: [reporting_date" in plans[0] and "dynamicpruning" not in plans[0]
+    assert last == 3 and sorted(r[0].month for r in touched.collect()) == [2, 4]
+    assert sorted((r.entity_id, r.reporting_date.month, r.segment) for r in merged.collect()) == [
+        (1, 1, "A"), (1, 2, "C"), (2, 2, "A"), (2, 3, "A"), (3, 4, "B")]
+
+
 def test_streams_into_the_same_table_stay_apart(spark, scratch_dir):
     for n, events in enumerate(([_event(i, 10, i) for i in range(7)], [_event(i, 11, i) for i in range(2)])):
         folder = f"{scratch_dir}/{n}"
