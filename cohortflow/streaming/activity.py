@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.expressions import ntz_literal
 from cohortflow.operators.lookup import sized_broadcast
+from cohortflow.session import held
+from cohortflow.sources.catalog import pruned
 from cohortflow.streaming.common import (batch_log_writer, fold_log, mark_folded, read_stream, update_partitions,
                                          run_available, with_event_time)
 
@@ -53,7 +55,8 @@ def daily_counts(spark: SparkSession, source_dir: str, log_dir: str, checkpoint:
     grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_customer",
                                     ["day", "span", "event_type", "entity_id"], "day", [table])
     if touched is not None:
-        rows = (grain.join(sized_broadcast(touched), "day", "left_semi").groupBy("event_type", "day", "entity_id")
+        rows = (pruned(grain, touched).join(sized_broadcast(touched), "day", "left_semi")
+                .groupBy("event_type", "day", "entity_id")
                 .agg(F.sum("events").alias("events"), F.sum("amount").alias("amount")))
         result = rows.groupBy("event_type", "day").agg(
             F.sum("events").alias("events"), F.count(F.lit(1)).alias("customers"),
@@ -83,8 +86,9 @@ def payment_totals(spark: SparkSession, source_dir: str, log_dir: str, checkpoin
     grain, touched, last = fold_log(spark, log_dir, schema, f"{table}_by_day", ["day", "span", "entity_id"], "day",
                                     [table])
     if touched is not None:
-        months = touched.select(F.trunc("day", "month").alias("month")).distinct()
-        rows = grain.withColumn("month", F.trunc("day", "month")).join(sized_broadcast(months), "month", "left_semi")
+        months = held(touched.select(F.trunc("day", "month").alias("month")).distinct())
+        by_month = grain.withColumn("month", F.trunc("day", "month"))
+        rows = pruned(by_month, months).join(sized_broadcast(months), "month", "left_semi")
         result = rows.groupBy("entity_id", "month").agg(F.sum("payments").alias("payments"),
                                                         F.sum("amount").alias("amount"))
         update_partitions(result.select("entity_id", "payments", "amount", "month"), table, "month")

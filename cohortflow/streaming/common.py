@@ -98,8 +98,8 @@ def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: l
 
     ``table`` keeps, per ``keys``, the greatest row by ``order`` (by default
     that of the latest batch), partitioned by ``partition_col``; only partitions touched by new batches
-    are rewritten. Returns the table, the distinct touched partition values
-    (None if nothing was new) and the last new batch id. Call ``mark_folded``
+    are rewritten. Returns the table, the distinct touched partition values, held as local rows
+    (None if nothing was new), and the last new batch id. Call ``mark_folded``
     after the ``derived`` tables are updated; folding a batch twice changes
     nothing, so a stop in between is harmless. A log without rows gives an
     empty table.
@@ -113,7 +113,7 @@ def fold_log(spark: SparkSession, log_dir: str, schema: str, table: str, keys: l
         return spark.table(table), None, None
     rows = new if "batch_id" in order else new.drop("batch_id")
     merged = upsert_latest(rows, table, keys, list(order), partition_col, MADE_BY_STREAM, seen.select(partition_col))
-    return merged, new.select(partition_col).distinct(), folded if last is None else last
+    return merged, seen.select(partition_col), folded if last is None else last
 
 
 def mark_folded(spark: SparkSession, table: str, log_dir: str, last: int) -> None:

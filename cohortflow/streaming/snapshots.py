@@ -17,7 +17,8 @@ from cohortflow.operators.paths import pivot_states
 from cohortflow.plans.monthly import MONTHS
 from cohortflow.operators.latest import latest_rows
 from cohortflow.plans.quality import LATEST_ORDER, SNAPSHOT_COLUMNS
-from cohortflow.sources.catalog import upsert_latest
+from cohortflow.session import held
+from cohortflow.sources.catalog import pruned
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming.common import (fold_log, folded_through, mark_folded, read_log, read_stream,
                                          update_partitions, run_available)
@@ -129,9 +130,9 @@ def count_logged(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
     grain, touched, last = fold_log(spark, log_dir, _STATE_SCHEMA, states, ["entity_id", "reporting_date"],
                                     "reporting_date", [table], order=["segment"])
     if touched is not None:
-        near = touched.select(F.explode(F.array(*[F.add_months("reporting_date", i) for i in (-1, 0, 1)]))
-                              .alias("reporting_date")).distinct()
-        wide = pivot_states(grain.join(sized_broadcast(near), "reporting_date", "left_semi"), MONTHS)
+        near = held(touched.select(F.explode(F.array(*[F.add_months("reporting_date", i) for i in (-1, 0, 1)]))
+                                   .alias("reporting_date")).distinct())
+        wide = pivot_states(pruned(grain, near).join(sized_broadcast(near), "reporting_date", "left_semi"), MONTHS)
         counts = (consecutive_pairs(wide, MONTHS).groupBy("source_state", "target_state", "month")
                   .agg(F.count(F.lit(1)).alias("customers")))
         update_partitions(counts.select("source_state", "target_state", "customers", "month"), table, "month")

@@ -199,6 +199,35 @@ def test_new_batches_are_read_once_to_merge_them(spark, scratch_dir, monkeypatch
         (1, 1, "A"), (1, 2, "C"), (2, 2, "A"), (2, 3, "A"), (3, 4, "B")]
 
 
+def test_recounting_reads_near_months_and_no_log(spark, scratch_dir, monkeypatch):
+    log = f"{scratch_dir}/log"
+    _log_states(spark, log, 0, [(e, month, "A") for e in (1, 2) for month in range(1, 13)])
+    _counted(spark, log, "near_probe")
+    _log_states(spark, log, 1, [(1, 6, "B"), (2, 6, "A"), (3, 6, "C")])
+    plans = _plans(monkeypatch, snapshots, "update_partitions")
+    expected = [(m, "A", "A", 2) for m in range(1, 12) if m not in (5, 6)]
+    expected += [(5, "A", "A", 1), (5, "A", "B", 1), (6, "A", "A", 1), (6, "B", "A", 1)]
+    assert _counted(spark, log, "near_probe") == sorted(expected)
+    assert log not in plans[0] and "InMemoryFileIndex(3 paths)" in plans[0]
+
+
+def test_daily_and_monthly_sums_read_touched_days_only(spark, scratch_dir, monkeypatch):
+    # Made-up payments: one on the last day of February and on three days in March, then another on 2 March.
+    days = [-1, 0, 1, 2]
+    _deliver(spark, f"{scratch_dir}/src", [[_event(i, 10, 24 * 60 * d, "PAYMENT", 1.0) for i, d in enumerate(days)]])
+    _deliver(spark, f"{scratch_dir}/late", [[_event(9, 10, 24 * 60 + 5, "PAYMENT", 2.0)]])
+    plans = _plans(monkeypatch, activity, "update_partitions")
+    jobs = {"pruned_days": activity.daily_counts, "pruned_months": activity.payment_totals}
+
+    def totals(name):
+        rows = jobs[name](spark, f"{scratch_dir}/src", f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ck", table=name)
+        return sorted(r[-1] for r in rows.collect())
+    assert [totals(name) for name in jobs] == [[1.0, 1.0, 1.0, 1.0], [1.0, 3.0]]
+    os.rename(f"{scratch_dir}/late/part-000.parquet", f"{scratch_dir}/src/late.parquet")
+    assert [totals(name) for name in jobs] == [[1.0, 1.0, 1.0, 3.0], [1.0, 5.0]]
+    assert "InMemoryFileIndex(1 paths)" in plans[2] and "InMemoryFileIndex(3 paths)" in plans[3]
+
+
 def test_streams_into_the_same_table_stay_apart(spark, scratch_dir):
     for n, events in enumerate(([_event(i, 10, i) for i in range(7)], [_event(i, 11, i) for i in range(2)])):
         folder = f"{scratch_dir}/{n}"
