reload_date_range: read only the partitions that a reload writes

Symptom: Replacing one month read the whole table for rows to keep, though no other month shares its partition, and removed repeats from the fresh rows twice.
Evidence: Over 0.07 GB of snapshots each reload read 4.1 million rows of other months and shuffled the fresh ones twice, 13.6 MB each time; the job, which reloads twice, read 21,625,763 rows and shuffled 54 MB.
Fix: The touched partitions are found once and go into the scan as literals. Fresh rows are asked for their partitions only where rows that stay can share them. Which partitions became empty is now read from the catalog, not from the written rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 720 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.72 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2828 -> 2180 s, shuffle 3.31 -> 1.66 GB, spill 8.91 -> 9.60 GB, read 20.61 -> 10.28 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 770 -> 652 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.70 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.dates import outside_range
 from cohortflow.operators.recode import replace_values
-from cohortflow.sources.catalog import add_new_rows, partition_columns, refresh_table, replace_partitions, replace_rows, save_table
+from cohortflow.session import held
+from cohortflow.sources.catalog import (add_new_rows, partition_columns, pruned, refresh_table, replace_partitions,
+                                        replace_rows, save_table)
 from cohortflow.sources.csv import read_csv, write_csv
 from cohortflow.sources.jdbc import read_jdbc
 from cohortflow.sources.tables import SCHEMAS
@@ -46,8 +48,8 @@ def _bounds(spark: SparkSession, table: str, column: str, start, end) -> tuple[C
 def _without_range(spark: SparkSession, table: str, column: str, start, end, fresh: DataFrame | None = None) -> DataFrame:
     """Remove a range from ``table``, and add the rows of ``fresh`` in the same step.
 
-    The partitions to write again are broadcast, being few enough for the catalog
-    to list. A shuffle would put all rows of a partition into one task.
+    Only the partitions to write again are read. They are found once and broadcast, being few
+    enough for the catalog to list. A shuffle would put all rows of a partition into one task.
     """
     lo, hi = _bounds(spark, table, column, start, end)
     rows, parts = spark.table(table), partition_columns(spark, table)
@@ -55,11 +57,12 @@ def _without_range(spark: SparkSession, table: str, column: str, start, end, fre
     if not parts:
         return replace_rows(kept if fresh is None else kept.unionByName(fresh), table)
     touched = rows.where((F.col(column) >= lo) & (F.col(column) < hi)).select(*parts)
-    if fresh is not None:
+    if fresh is not None and column not in parts:
+        # Partitioned by the range's own column, no fresh row shares a partition with a row that stays.
         touched = touched.union(fresh.select(*parts))
-    touched = touched.distinct()
+    touched = held(touched.distinct())
     same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"touched.{c}")) for c in parts]
-    kept = kept.alias("kept").join(F.broadcast(touched.alias("touched")), same, "left_semi")
+    kept = pruned(kept, touched).alias("kept").join(F.broadcast(touched.alias("touched")), same, "left_semi")
     return replace_partitions(kept if fresh is None else kept.unionByName(fresh), table, touched)
 
 

@@ -125,18 +125,15 @@ def replace_partitions(df: DataFrame, name: str, recomputed: DataFrame | None =
     folder, made = new_version(spark, name), f"{name}__{uuid.uuid4().hex[:10]}"
     (df.select(*spark.table(name).columns).write.format(_described(spark, name)["Provider"]).partitionBy(*columns)
      .option("path", folder).saveAsTable(made))
-    emptied = []
+    known, written, emptied = _partitions(spark, name), _partitions(spark, made), set()
     if recomputed is not None:
-        present = spark.table(made).select(*[F.col(c).alias(f"in_{c}") for c in columns]).distinct()
-        same = [F.col(c).eqNullSafe(F.col(f"in_{c}")) for c in columns]
-        emptied = recomputed.select(*[F.col(c).cast("string") for c in columns]).distinct().join(
-            present.select(*[F.col(c).cast("string") for c in present.columns]), same, "left_anti").collect()
-    known = _partitions(spark, name)
-    for part, sql in _partitions(spark, made).items():
+        values = recomputed.select(*[F.col(c).cast("string") for c in columns]).distinct().collect()
+        emptied = {_partition(row.asDict()) for row in values} - set(written.values())
+    for part, sql in written.items():
         change = f"{sql} SET LOCATION" if part in known else f"ADD {sql} LOCATION"
         spark.sql(f"ALTER TABLE {name} {change} '{folder}/{part}'")
-    for row in emptied:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(row.asDict())}")
+    for sql in emptied:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {sql}")
     drop_table(spark, made)
     return refresh_table(spark, name)
 

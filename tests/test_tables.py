@@ -137,6 +137,29 @@ def test_reload_moves_no_kept_rows_between_tasks(spark, monkeypatch):
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
 
 
+def test_reload_reads_only_partitions_that_it_writes(spark, monkeypatch):
+    plans, write = [], J.replace_partitions
+
+    def written(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *rest)
+    monkeypatch.setattr(J, "replace_partitions", written)
+    _table(spark, "read_by_day", True)
+    days = [(7, dt.date(2024, 3, 2), "x"), (7, dt.date(2024, 3, 2), "x"), (8, dt.date(2024, 4, 15), None)]
+    source = spark.createDataFrame(days, "id long, d date, v string")
+    got = J.reload_date_range(spark, "read_by_day", source, "d", "2024-03-01", "2024-06-01")
+    assert sorted(r.id for r in got.collect()) == [1, 4, 4, 5, 7, 8]
+    assert "InMemoryFileIndex(0 paths)" in plans[0]
+    # Partitions "b" and "c" lose rows, "x" and the one without a value get some; "a", "d" and "e" aren't read.
+    save_table(spark.createDataFrame([*ROWS, (6, None, None), (10, dt.date(2024, 7, 1), "b")], "id long, d date, v string"),
+               "read_by_text", partition_by=["v"])
+    got = J.reload_date_range(spark, "read_by_text", source, "d", "2024-03-01", "2024-06-01")
+    assert sorted((r.id, r.v or "") for r in got.collect()) == [
+        (1, "a"), (4, "d"), (4, "d"), (5, "e"), (6, ""), (7, "x"), (8, ""), (10, "b")]
+    assert "InMemoryFileIndex(3 paths)" in plans[1]
+    assert len(spark.sql("SHOW PARTITIONS read_by_text").collect()) == 6
+
+
 def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch_dir):
     # Made-up rows: padded, empty and missing text cells.
     df = spark.createDataFrame([(1, " a ", None), (2, "", "1-Active Customer"), (3, "b", "1-Active Customer ")],
